@@ -1,0 +1,25 @@
+"""Size-checked broadcasting.
+
+A side is broadcast only after counting at most ``max_rows + 1`` of its rows
+(a bounded job, it stops early). Beyond the bound the side is returned as is,
+so the join falls back to a shuffled sort-merge join, where AQE splits skewed
+partitions.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Default bound for narrow key tables (a few columns): about 100 MB at most.
+DEFAULT_MAX_ROWS = 2_000_000
+
+
+def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows; reads no more than ``max_rows + 1``."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast when its row count is within ``max_rows``."""
+    return F.broadcast(df) if row_count_at_most(df, max_rows) else df
