@@ -86,7 +86,9 @@ def artist_daily_plays(spark: SparkSession, base: str) -> DataFrame:
     """Build and store the artist daily play table, partitioned by day; a rerun replaces it.
     Returns the stored table."""
     path = output_path(spark, "artist_daily_plays", path_tag(base))
-    write_table(act.artist_daily_plays(_activity(spark, base)), path, partition_by=["ds"])
+    # Rebalance by day: AQE sizes the write tasks, splitting heavy days, merging light ones.
+    write_table(act.artist_daily_plays(_activity(spark, base)).hint("rebalance", "ds"), path,
+                partition_by=["ds"])
     return read_table_at(spark, path, ARTIST_DAILY_PLAYS_SCHEMA)
 
 
