@@ -270,3 +270,18 @@ WITH s AS ({_scored_baseline_sql()})
 SELECT artist_id, ds, gender, y AS actual, (p - y)::BIGINT AS error FROM s
 WHERE (y <> 0 AND ((p - y) / y::DOUBLE) ^ 2 >= 1) OR (y = 0 AND p <> 0)
 """
+
+
+def tail_holdout(spark: SparkSession, base: str, n: int = 1300) -> DataFrame:
+    """The May-June matrix keys tagged ``test`` for the last ``n`` rows in the order
+    (ds, artist_id, gender), ``train`` for the others."""
+    mj, _ = matrices(spark, base)
+    return ml.tail_holdout(mj.select(*KEYS), list(KEYS), n)
+
+
+TAIL_HOLDOUT_SQL = f"""
+WITH m AS ({music.TRAINING_MATRIX_MAY_JUNE_SQL}),
+r AS (SELECT ds, artist_id, gender,
+             row_number() OVER (ORDER BY ds DESC, artist_id DESC, gender DESC) AS rn FROM m)
+SELECT ds, artist_id, gender, CASE WHEN rn <= 1300 THEN 'test' ELSE 'train' END AS split FROM r
+"""
