@@ -8,17 +8,18 @@ Distances and dot products are native array expressions, so no Python runs per r
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
 def _lit_array(values: Sequence[float]) -> Column:
-    return F.array(*[F.lit(float(v)) for v in values])
+    """A constant ``ARRAY<DOUBLE>``. It is folded into one literal at planning time,
+    so the generated code does not change (and is not recompiled) between rounds."""
+    return F.from_json(F.lit(json.dumps([float(v) for v in values])), "array<double>")
 
 
 def squared_distance(col: str, center: Sequence[float]) -> Column:
@@ -49,15 +50,16 @@ def kmeans(points: DataFrame, centers: Sequence[Sequence[float]], threshold: flo
     round whose summed squared centre moves are at most ``threshold``, or after
     ``max_rounds``; at least one round runs.
     """
-    pts = points.select(col, array_to_vector(F.col(col)).alias("fv")).persist(StorageLevel.MEMORY_AND_DISK)
+    pts = points.select(col).persist(StorageLevel.MEMORY_AND_DISK)
     current = [list(map(float, c)) for c in centers]
     for _ in range(max_rounds):
-        means = (pts.select(nearest(col, current).alias("cluster"), "fv")
-                 .groupBy("cluster").agg(vector_to_array(Summarizer.mean(F.col("fv"))).alias("m"))
+        means = (pts.select(nearest(col, current).alias("cluster"), col)
+                 .select("cluster", F.posexplode(col).alias("dim", "x"))
+                 .groupBy("cluster", "dim").agg(F.avg("x").alias("m"))
                  .collect())
         moved = [list(c) for c in current]
         for r in means:
-            moved[r["cluster"]] = list(r["m"])
+            moved[r["cluster"]][r["dim"]] = r["m"]
         shift = sum(sum((a - b) ** 2 for a, b in zip(old, new)) for old, new in zip(current, moved))
         current = moved
         if shift <= threshold:
@@ -84,9 +86,13 @@ def logistic_gradient_descent(points: DataFrame, rounds: int = 10, dims: int | N
         wl = _lit_array(w)
         dot = F.aggregate(F.zip_with(F.col(col), wl, lambda a, b: a * b), F.lit(0.0), lambda s, v: s + v)
         coef = F.col("y") * (F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("y") * dot)) - F.lit(1.0))
-        scaled = F.transform(F.col(col), lambda x: x * coef)
-        grad = (pts.select(array_to_vector(scaled).alias("g"))
-                .agg(vector_to_array(Summarizer.sum(F.col("g"))).alias("s")).first()["s"])
-        w = [wi - gi for wi, gi in zip(w, grad)]
+        # The per-row coefficient is projected before the explode, so it is computed
+        # once per row; the sum per dimension is partially aggregated in each task.
+        grad = (pts.select(col, coef.alias("c"))
+                .select("c", F.posexplode(col).alias("dim", "x"))
+                .groupBy("dim").agg(F.sum(F.col("x") * F.col("c")).alias("g"))
+                .collect())
+        for r in grad:
+            w[r["dim"]] -= r["g"]
     pts.unpersist()
     return w

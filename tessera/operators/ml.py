@@ -113,11 +113,18 @@ def to_vector(df: DataFrame, col: str = "features", out: str = "fv") -> DataFram
     return df.withColumn(out, array_to_vector(F.col(col)))
 
 
-def stable_layout(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Hash-partition by ``keys`` into the cluster's default parallelism and sort each
-    partition, so seeded estimators (bootstrap samples, feature subsets) see the same
-    rows in the same place whatever the layout of the input."""
-    n = df.sparkSession.sparkContext.defaultParallelism
+# Training rows per partition handed to an estimator.
+ROWS_PER_PARTITION = 200_000
+
+
+def stable_layout(df: DataFrame, keys: Sequence[str],
+                  rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
+    """Hash-partition by ``keys`` into a number of partitions set by the row count
+    alone, and sort each partition. Seeded estimators (bootstrap samples, feature
+    subsets) then see the same rows in the same place whatever the layout of the
+    input or the size of the cluster, and small training sets do not pay for many
+    near-empty tasks in every iteration."""
+    n = max(1, -(-df.count() // rows_per_partition))
     return df.repartition(n, *keys).sortWithinPartitions(*keys)
 
 
