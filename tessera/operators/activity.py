@@ -10,6 +10,7 @@ so the shuffled join sees one row per song-day instead of one per action.
 
 from __future__ import annotations
 
+import datetime as _dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -44,13 +45,15 @@ def _sum_counts() -> list:
 
 
 def artist_day_activity(actions: DataFrame, songs: DataFrame,
-                        max_broadcast_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
-    """Plays, downloads and collects per artist and log day.
+                        max_broadcast_rows: int = DEFAULT_MAX_ROWS,
+                        start: str | None = None, end: str | None = None) -> DataFrame:
+    """Plays, downloads and collects per artist and log day (within ``start``..``end``
+    when given).
 
     Counts valid actions on catalog songs; actions on unknown songs are dropped,
     identical repeats count. One row per (artist_id, ds) with at least one action.
     """
-    acts = valid_actions(actions).select("song_id", "ds", "action_type")
+    acts = valid_actions(actions, start, end).select("song_id", "ds", "action_type")
     mapping = song_artists(songs)
     if row_count_at_most(mapping, max_broadcast_rows):
         joined = acts.join(F.broadcast(mapping), "song_id")
@@ -160,8 +163,8 @@ def user_song_history(actions: DataFrame, before: str = "2015-05-01",
                       holidays=HOLIDAYS_2015, night_until: int = 700) -> DataFrame:
     """Six counts per user and song over valid actions logged before ``before``:
     plays, downloads, collects, and plays on holidays, in rest hours and at night."""
-    acts = (valid_actions(actions)
-            .where(F.col("ds") < F.lit(before).cast("date"))
+    day_before = (_dt.date.fromisoformat(before) - _dt.timedelta(days=1)).isoformat()
+    acts = (valid_actions(actions, end=day_before)
             .select("user_id", "song_id", "action_type",
                     *action_time_flags(holidays=holidays, night_until=night_until)))
     play = F.col("action_type") == PLAY

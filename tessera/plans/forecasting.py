@@ -18,7 +18,7 @@ from tessera.operators import evaluation as ev
 from tessera.operators import ml
 from tessera.operators.features import FEATURE_COLS
 from tessera.plans import music
-from tessera.session import output_path, path_tag
+from tessera.session import ensure_checkpoint_dir, output_path, path_tag
 from tessera.sources.sinks import read_delimited, write_delimited, write_table
 
 KEYS = ("ds", "artist_id", "gender")
@@ -38,10 +38,18 @@ def _inputs(spark: SparkSession, base: str):
 
 
 def matrices(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
-    """May-June and July-August training matrices, sharing one activity pass."""
-    actions, songs, calendar, activity = _inputs(spark, base)
-    mj = music.training_matrix_may_june(actions, songs, calendar, activity)
-    ja = music.training_matrix_july_august(actions, songs, calendar, activity)
+    """May-June and July-August training matrices, sharing one pass over March-August
+    actions. Both are checkpointed: models read them many times, and the checkpoint
+    cuts the lineage back to the log."""
+    ensure_checkpoint_dir(spark)
+    actions = music._actions(spark, base)
+    songs = music._songs(spark, base)
+    calendar = music._calendar(spark, base)
+    activity = act.artist_day_activity(actions, songs, start=music.MARCH_APRIL.start,
+                                       end=music.JULY_AUGUST.end).persist(StorageLevel.MEMORY_AND_DISK)
+    mj = music.training_matrix_may_june(actions, songs, calendar, activity).checkpoint(eager=True)
+    ja = music.training_matrix_july_august(actions, songs, calendar, activity).checkpoint(eager=True)
+    activity.unpersist()
     return mj, ja
 
 
@@ -200,9 +208,10 @@ def play_forecast(spark: SparkSession, base: str) -> DataFrame:
     """Forest on both training periods; forecast of September-October written as one
     CSV file sorted by artist and day."""
     actions, songs, calendar, activity = _inputs(spark, base)
-    mj = music.training_matrix_may_june(actions, songs, calendar, activity)
-    ja = music.training_matrix_july_august(actions, songs, calendar, activity)
-    fm = music.forecast_matrix_september_october(actions, songs, calendar, activity)
+    mj = music.training_matrix_may_june(actions, songs, calendar, activity).checkpoint(eager=True)
+    ja = music.training_matrix_july_august(actions, songs, calendar, activity).checkpoint(eager=True)
+    fm = music.forecast_matrix_september_october(actions, songs, calendar, activity).checkpoint(eager=True)
+    activity.unpersist()
     return _write_forecast(spark, forecast_plays(mj.unionByName(ja), fm), "play_forecast", base)
 
 

@@ -3,6 +3,7 @@ activity counts, trends, history profiles and the forecast feature matrices."""
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -150,17 +151,20 @@ def action_feature_table(spark: SparkSession, base: str) -> DataFrame:
 
 def weekday_profile(spark: SparkSession, base: str) -> DataFrame:
     """Per artist and weekday: plays, downloads, collects over March-April 2015."""
-    return feat.weekday_profile(_activity(spark, base), _calendar(spark, base), MARCH_APRIL)
+    activity = _span_activity(_actions(spark, base), _songs(spark, base), MARCH_APRIL, MARCH_APRIL)
+    return feat.weekday_profile(activity, _calendar(spark, base), MARCH_APRIL)
 
 
 def holiday_profile(spark: SparkSession, base: str) -> DataFrame:
     """Per artist and holiday flag: plays, downloads, collects over March-April 2015."""
-    return feat.holiday_profile(_activity(spark, base), _calendar(spark, base), MARCH_APRIL)
+    activity = _span_activity(_actions(spark, base), _songs(spark, base), MARCH_APRIL, MARCH_APRIL)
+    return feat.holiday_profile(activity, _calendar(spark, base), MARCH_APRIL)
 
 
 def day_of_month_profile(spark: SparkSession, base: str) -> DataFrame:
     """Per artist and day of month: mean plays over played days of March-April 2015."""
-    return feat.day_of_month_profile(_activity(spark, base), MARCH_APRIL)
+    activity = _span_activity(_actions(spark, base), _songs(spark, base), MARCH_APRIL, MARCH_APRIL)
+    return feat.day_of_month_profile(activity, MARCH_APRIL)
 
 
 def new_releases(spark: SparkSession, base: str) -> DataFrame:
@@ -194,15 +198,24 @@ def matrix_schema(with_label: bool) -> StructType:
     return StructType(fields)
 
 
+def _span_activity(actions: DataFrame, songs: DataFrame, first: feat.Period,
+                   last: feat.Period) -> DataFrame:
+    return act.artist_day_activity(actions, songs, start=first.start, end=last.end)
+
+
 def training_matrix_may_june(actions: DataFrame, songs: DataFrame, calendar: DataFrame,
                              activity: DataFrame | None = None) -> DataFrame:
-    activity = activity if activity is not None else act.artist_day_activity(actions, songs)
+    """May-June rows, March-April history. Without a shared ``activity`` only
+    March-June actions are read."""
+    activity = activity if activity is not None else _span_activity(actions, songs, MARCH_APRIL, MAY_JUNE)
     return feat.training_matrix(activity, calendar, songs, MARCH_APRIL, MARCH_APRIL, MAY_JUNE)
 
 
 def training_matrix_july_august(actions: DataFrame, songs: DataFrame, calendar: DataFrame,
                                 activity: DataFrame | None = None) -> DataFrame:
-    activity = activity if activity is not None else act.artist_day_activity(actions, songs)
+    """July-August rows, May-June history. Without a shared ``activity`` only
+    May-August actions are read."""
+    activity = activity if activity is not None else _span_activity(actions, songs, MAY_JUNE, JULY_AUGUST)
     return feat.training_matrix(activity, calendar, songs, MAY_JUNE, MAY_JUNE, JULY_AUGUST)
 
 
@@ -220,23 +233,36 @@ def _write_matrix(spark: SparkSession, df: DataFrame, name: str, base: str,
     return read_delimited(spark, path, matrix_schema(with_label))
 
 
+def _matrix_job(spark: SparkSession, base: str, build, activity: DataFrame, name: str,
+                with_label: bool) -> DataFrame:
+    # The artist-day activity (small next to the log) feeds both the rows and the
+    # history profiles; keeping it avoids a second pass over the log.
+    activity = activity.persist(StorageLevel.MEMORY_AND_DISK)
+    df = build(_actions(spark, base), _songs(spark, base), _calendar(spark, base), activity)
+    out = _write_matrix(spark, df, name, base, with_label)
+    activity.unpersist()
+    return out
+
+
 def artist_training_matrix_may_june(spark: SparkSession, base: str) -> DataFrame:
     """Write and return the May-June training matrix (history March-April)."""
-    df = training_matrix_may_june(_actions(spark, base), _songs(spark, base), _calendar(spark, base))
-    return _write_matrix(spark, df, "artist_training_matrix_may_june", base, True)
+    activity = _span_activity(_actions(spark, base), _songs(spark, base), MARCH_APRIL, MAY_JUNE)
+    return _matrix_job(spark, base, training_matrix_may_june, activity,
+                       "artist_training_matrix_may_june", True)
 
 
 def artist_training_matrix_july_august(spark: SparkSession, base: str) -> DataFrame:
     """Write and return the July-August training matrix (history May-June)."""
-    df = training_matrix_july_august(_actions(spark, base), _songs(spark, base), _calendar(spark, base))
-    return _write_matrix(spark, df, "artist_training_matrix_july_august", base, True)
+    activity = _span_activity(_actions(spark, base), _songs(spark, base), MAY_JUNE, JULY_AUGUST)
+    return _matrix_job(spark, base, training_matrix_july_august, activity,
+                       "artist_training_matrix_july_august", True)
 
 
 def artist_forecast_matrix(spark: SparkSession, base: str) -> DataFrame:
-    """Write and return the September-October forecast matrix (history July-August)."""
-    df = forecast_matrix_september_october(_actions(spark, base), _songs(spark, base),
-                                           _calendar(spark, base))
-    return _write_matrix(spark, df, "artist_forecast_matrix", base, False)
+    """Write and return the September-October forecast matrix (history July-August).
+    Artists come from the whole log, so the whole log is read."""
+    return _matrix_job(spark, base, forecast_matrix_september_october, _activity(spark, base),
+                       "artist_forecast_matrix", False)
 
 
 # ------------------------------------------------ DuckDB statements of the results

@@ -24,11 +24,31 @@ def with_log_day(actions: DataFrame) -> DataFrame:
     return actions.withColumn("ds", parse_compact_date("ds"))
 
 
-def valid_actions(actions: DataFrame) -> DataFrame:
+def compact(day: str) -> str:
+    """``yyyy-MM-dd`` to the log's ``yyyyMMdd`` text."""
+    return day.replace("-", "")
+
+
+def log_day_between(start: str | None, end: str | None) -> F.Column:
+    """A predicate on the raw ``ds`` text keeping days from ``start`` to ``end``
+    (``yyyy-MM-dd``, inclusive, either may be None). Eight-digit day texts order
+    like the dates they name, so the predicate reaches the Parquet scan and skips
+    row groups outside the range; rows it keeps are still parsed and checked."""
+    cond = F.lit(True)
+    if start:
+        cond = cond & (F.col("ds") >= F.lit(compact(start)))
+    if end:
+        cond = cond & (F.col("ds") <= F.lit(compact(end)))
+    return cond
+
+
+def valid_actions(actions: DataFrame, start: str | None = None, end: str | None = None) -> DataFrame:
     """Actions that can be counted: a song, a known action type (1 play, 2 download,
-    3 collect) and a real log day. Identical repeated rows are kept: each counts."""
+    3 collect) and a real log day, optionally within ``start``..``end``. Identical
+    repeated rows are kept: each counts."""
+    raw = actions.where(log_day_between(start, end)) if (start or end) else actions
     return (
-        with_log_day(actions)
+        with_log_day(raw)
         .where(F.col("song_id").isNotNull()
                & F.col("action_type").isin(*ACTION_TYPES)
                & F.col("ds").isNotNull())
