@@ -116,7 +116,8 @@ def _score(scored: DataFrame) -> DataFrame:
 
 
 def _baseline_scored(spark: SparkSession, base: str) -> DataFrame:
-    _, ja = matrices(spark, base)
+    ja = music.training_matrix_july_august(music._actions(spark, base), music._songs(spark, base),
+                                           music._calendar(spark, base))
     return ja.select(*KEYS, F.col("label").alias("actual"),
                      F.col("dom_mean_plays").cast("long").alias("prediction"))
 
