@@ -173,6 +173,12 @@ def seeded_uniform(seed: int, key: Column | str) -> Column:
     return F.conv(head, 16, 10).cast("double") / F.lit(float(2**32))
 
 
+def fill_default(c: Column | str, value) -> Column:
+    """NULL replaced by ``value`` (0 for a missing count, 1 where a missing label
+    means one play)."""
+    return F.coalesce(_col(c), F.lit(value))
+
+
 def tokens(line: Column | str) -> Column:
     """Maximal runs of non-whitespace characters, as an array (empty for a blank line)."""
     return F.regexp_extract_all(_col(line), F.lit(r"\S+"), 0)

@@ -44,3 +44,16 @@ def _sign_sql() -> str:
 GUEST_ZODIAC_SIGNS_SQL = f"SELECT record_id, name, birthday, {_sign_sql()} AS sign FROM guest_register"
 GUEST_ZODIAC_HISTOGRAM_SQL = f"SELECT {_sign_sql()} AS sign, count(*) AS n FROM guest_register GROUP BY 1"
 GUEST_COUNT_SQL = "SELECT count(*) AS n FROM guest_register"
+
+
+def guest_zodiac_histogram_sql(spark: SparkSession, base: str) -> DataFrame:
+    """The zodiac histogram written in Spark SQL with the registered column functions."""
+    from tessera.functions.sql import register_functions, register_tables
+
+    register_functions(spark)
+    register_tables({"guest_register": _register(spark, base)})
+    return spark.sql("SELECT zodiac_sign(birthday) AS sign, count(*) AS n "
+                     "FROM guest_register GROUP BY zodiac_sign(birthday)")
+
+
+

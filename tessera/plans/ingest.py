@@ -94,3 +94,37 @@ FROM (SELECT DISTINCT user_id, song_id, gmt_create, action_type, ds FROM song_ac
       WHERE song_id IS NOT NULL AND action_type IN (1, 2, 3)
         AND regexp_full_match(ds, '[0-9]{8}') AND try_strptime(ds, '%Y%m%d') IS NOT NULL)
 """
+
+
+def action_rejection_reasons(spark: SparkSession, base: str) -> DataFrame:
+    """Data-quality report of the raw action log: rejected rows per reason."""
+    _, rejected = split_actions(read_table(spark, base, "song_actions"))
+    return rejected.groupBy("reason").agg(F.count(F.lit(1)).alias("n"))
+
+
+def late_actions_by_day(spark: SparkSession, base: str) -> DataFrame:
+    """Logging delay per log day: distinct valid actions, those logged after their
+    UTC+8 day, and the late share."""
+    valid, _ = split_actions(read_table(spark, base, "song_actions"))
+    return (valid.groupBy("ds")
+            .agg(F.count(F.lit(1)).alias("actions"), F.count_if("is_late").alias("late"))
+            .withColumn("late_share", F.col("late") / F.col("actions")))
+
+
+ACTION_REJECTION_REASONS_SQL = """
+WITH r AS (
+  SELECT CASE WHEN song_id IS NULL THEN 'song_id is null'
+              WHEN action_type IS NULL THEN 'action_type is null'
+              WHEN action_type NOT IN (1, 2, 3) THEN 'unknown action_type'
+              WHEN ds IS NULL THEN 'ds is null'
+              WHEN NOT regexp_full_match(ds, '[0-9]{8}') OR try_strptime(ds, '%Y%m%d') IS NULL
+                THEN 'ds is not a yyyyMMdd date' END AS reason
+  FROM song_actions)
+SELECT reason, count(*) AS n FROM r WHERE reason IS NOT NULL GROUP BY reason
+"""
+
+LATE_ACTIONS_BY_DAY_SQL = f"""
+SELECT ds, count(*) AS actions, count(*) FILTER (WHERE is_late) AS late,
+       (count(*) FILTER (WHERE is_late))::DOUBLE / count(*) AS late_share
+FROM ({ACTION_LOG_INGEST_SQL}) GROUP BY ds
+"""
