@@ -15,6 +15,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.operators.sizing import DEFAULT_MAX_ROWS, row_count_at_most
 from tessera.session import ensure_checkpoint_dir
 
 DAMPING = 0.85
@@ -47,7 +48,8 @@ def _cut(df: DataFrame, round_no: int, every: int) -> DataFrame:
     return df
 
 
-def pagerank_fixed(edges: DataFrame, rounds: int = 10, checkpoint_every: int = 5) -> DataFrame:
+def pagerank_fixed(edges: DataFrame, rounds: int = 10, checkpoint_every: int = 5,
+                   broadcast_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
     """Simple PageRank for a fixed number of rounds.
 
     Sources start with rank 1. Each round every ranked vertex with out-edges sends
@@ -58,8 +60,11 @@ def pagerank_fixed(edges: DataFrame, rounds: int = 10, checkpoint_every: int = 5
     ensure_checkpoint_dir(edges.sparkSession)
     w = _weighted_edges(edges).persist(StorageLevel.MEMORY_AND_DISK)
     ranks = w.select(F.col("src").alias("id")).distinct().withColumn("rank", F.lit(1.0))
+    small = row_count_at_most(ranks, broadcast_rows)
     for i in range(1, rounds + 1):
-        contrib = (w.join(ranks, w.src == ranks.id)
+        # The rank set only shrinks, so a set that fits a broadcast once always does.
+        side = F.broadcast(ranks) if small else ranks
+        contrib = (w.join(side, w.src == side.id)
                    .groupBy(F.col("dst").alias("id"))
                    .agg(F.sum(F.col("rank") * F.col("w")).alias("s")))
         ranks = contrib.select("id", (F.lit(BASE_RANK) + F.lit(DAMPING) * F.col("s")).alias("rank"))
@@ -67,7 +72,8 @@ def pagerank_fixed(edges: DataFrame, rounds: int = 10, checkpoint_every: int = 5
     return ranks
 
 
-def pagerank_converged(edges: DataFrame, tol: float = 1e-5, max_rounds: int = 200) -> DataFrame:
+def pagerank_converged(edges: DataFrame, tol: float = 1e-5, max_rounds: int = 200,
+                       broadcast_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
     """Unnormalised PageRank: the solution of ``r(v) = 0.15 + 0.85 * sum r(u) / outdeg(u)``
     over every vertex of the graph, ranks at vertices without out-edges not redistributed.
 
@@ -86,8 +92,13 @@ def pagerank_converged(edges: DataFrame, tol: float = 1e-5, max_rounds: int = 20
     received = []
     for _ in range(max_rounds):
         active = delta.where(F.col("delta") > tol)
-        if active.isEmpty():
+        # One bounded count decides both whether to go on and how to join: a small
+        # active set is broadcast, so the edges are not shuffled in that round.
+        n_active = active.limit(broadcast_rows + 1).count()
+        if n_active == 0:
             break
+        if n_active <= broadcast_rows:
+            active = F.broadcast(active)
         delta = (w.join(active, w.src == active.id)
                  .groupBy(F.col("dst").alias("id"))
                  .agg((F.lit(DAMPING) * F.sum(F.col("delta") * F.col("w"))).alias("delta"))

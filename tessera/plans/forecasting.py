@@ -53,14 +53,25 @@ def matrices(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
     return mj, ja
 
 
-def fit_predict(train: DataFrame, test: DataFrame, estimator, drop_last: int = 0) -> DataFrame:
-    """Standardize with train statistics, fit on train, predict test.
-
-    Returns the test rows with ``prediction`` truncated toward zero (BIGINT).
+def fit_predict(train: DataFrame, test: DataFrame, estimator, drop_last: int = 0,
+                fit_on: str = "train") -> DataFrame:
+    """Standardize, fit on train, predict test.
+
+    ``fit_on`` picks the rows the scaler is fitted on: ``train`` (the default),
+    ``all`` (train and test together) or ``each`` (each side with its own
+    statistics). ``drop_last`` leaves out the last features. Returns the test rows
+    with ``prediction`` truncated toward zero (BIGINT).
     """
     train = train.withColumn("features", ml.assemble(FEATURE_COLS, drop_last))
     test = test.withColumn("features", ml.assemble(FEATURE_COLS, drop_last))
-    scaler = ml.fit_scaler(train)
+    if fit_on == "train":
+        scaler = test_scaler = ml.fit_scaler(train)
+    elif fit_on == "all":
+        scaler = test_scaler = ml.fit_scaler(train.select("features").unionByName(test.select("features")))
+    elif fit_on == "each":
+        scaler, test_scaler = ml.fit_scaler(train), ml.fit_scaler(test)
+    else:
+        raise ValueError(f"fit_on must be train, all or each, not {fit_on!r}")
     fit_rows = (ml.stable_layout(ml.to_vector(scaler.transform(train)), KEYS)
                 .withColumn("y", F.col("label").cast("double"))
                 .select("fv", "y").persist(StorageLevel.MEMORY_AND_DISK))
@@ -70,7 +81,7 @@ def fit_predict(train: DataFrame, test: DataFrame, estimator, drop_last: int = 0
         return test.withColumn("prediction", F.lit(0).cast("long"))
     model = estimator.fit(fit_rows)
     fit_rows.unpersist()
-    scored = model.transform(ml.to_vector(scaler.transform(test)))
+    scored = model.transform(ml.to_vector(test_scaler.transform(test)))
     return scored.withColumn("prediction", ev.truncate_toward_zero(F.col("prediction")))
 
 

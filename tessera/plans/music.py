@@ -27,7 +27,7 @@ from tessera.plans._sql import (
     compact_date,
 )
 from tessera.session import output_path, path_tag
-from tessera.sources.music import typed_calendar, typed_songs
+from tessera.sources.music import log_day_between, typed_calendar, typed_songs
 from tessera.sources.sinks import read_delimited, read_table_at, write_delimited, write_table
 from tessera.sources.tables import read_table
 
@@ -125,7 +125,8 @@ def action_features(actions: DataFrame, songs: DataFrame, target: feat.Period =
     """One feature row per action logged in ``target`` (any type, NULL songs included):
     the action, its time flags, the user-song counts before the period and the song's
     typed attributes (NULL when the song is unknown)."""
-    rows = (act.with_log_day(actions).where(target.contains("ds"))
+    rows = (act.with_log_day(actions.where(log_day_between(target.start, target.end)))
+            .where(target.contains("ds"))
             .select("user_id", "song_id", "gmt_create", "action_type", "ds",
                     *act.action_time_flags()))
     history = act.user_song_history(actions, before=target.start)

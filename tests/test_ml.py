@@ -136,3 +136,13 @@ def test_forest_beats_mean_prediction(spark):
     err = pred.agg(F.avg(F.abs(F.col("prediction") - F.col("actual"))).alias("m"),
                    F.avg(F.abs(F.lit(mean) - F.col("actual"))).alias("b")).first()
     assert err.m < err.b
+
+
+def test_scaler_fit_choices(spark):
+    base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    mj, ja = forecasting.matrices(spark, base)
+    for fit_on in ("train", "all", "each"):
+        pred = forecasting.fit_predict(mj, ja, ml.linear_regressor(), fit_on=fit_on)
+        assert pred.count() == ja.count()
+    with pytest.raises(ValueError):
+        forecasting.fit_predict(mj, ja, ml.linear_regressor(), fit_on="other")
