@@ -22,6 +22,8 @@ DEFAULT_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Checkpoint files of iterations are removed once nothing refers to them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streaming state (per-day and per-artist-day counts) kept in RocksDB, off the JVM heap.
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
@@ -66,8 +68,11 @@ def work_dir(spark: SparkSession) -> str:
 
 
 def output_path(spark: SparkSession, *parts: str) -> str:
-    """A path for a job's output under ``<work dir>/tessera``."""
-    return "/".join([work_dir(spark), "tessera", *parts])
+    """A path for a job's output under ``<work dir>/tessera-<version>``; a new
+    version of the jobs never resumes progress or reads tables of an older one."""
+    from tessera import __version__
+
+    return "/".join([work_dir(spark), f"tessera-{__version__}", *parts])
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
