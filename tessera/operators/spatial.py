@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.operators.sizing import broadcast_if_small
+from tessera.operators.sizing import DEFAULT_MAX_ROWS
 
 BOX_COLS = ("xmin", "ymin", "xmax", "ymax")
 
@@ -31,7 +31,8 @@ def _overlaps(l: str, r: str) -> F.Column:
 
 
 def overlap_pairs(boxes: DataFrame, by: str = "scene", key: str = "box_id",
-                  cell: int | None = None, max_cells: int = 1024) -> DataFrame:
+                  cell: int | None = None, max_cells: int = 1024,
+                  max_broadcast_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
     """Every ordered pair ``(left_id, right_id)`` of rectangles of the same ``by`` group
     whose closed rectangles intersect, self-pairs and both orders included."""
     cell = cell or choose_cell_size(boxes)
@@ -57,16 +58,21 @@ def overlap_pairs(boxes: DataFrame, by: str = "scene", key: str = "box_id",
                   .select(F.col(f"l.{by}").alias(by), F.col(f"l.{key}").alias("left_id"),
                           F.col(f"r.{key}").alias("right_id")))
 
-    big_side = broadcast_if_small(big.drop("span")).alias("g")
+    n_big = big.limit(max_broadcast_rows + 1).count()
+    if n_big == 0:
+        return grid_pairs
+    big_side = (F.broadcast(big) if n_big <= max_broadcast_rows else big).alias("g")
     every = b.alias("a")
     on = [F.col(f"g.{by}") == F.col(f"a.{by}"), _overlaps("g", "a")]
-    big_any = every.join(big_side, on)
-    big_left = big_any.select(F.col(f"g.{by}").alias(by), F.col(f"g.{key}").alias("left_id"),
-                              F.col(f"a.{key}").alias("right_id"))
-    small_left = (big_any.where(F.col("a.span") <= max_cells)
-                  .select(F.col(f"a.{by}").alias(by), F.col(f"a.{key}").alias("left_id"),
-                          F.col(f"g.{key}").alias("right_id")))
-    return grid_pairs.unionByName(big_left).unionByName(small_left)
+    # One join gives both orders: (big, any) always, and (small, big) when the other
+    # box is small (a big-big pair is already produced from its left big box).
+    big_first = F.struct(F.col(f"g.{key}").alias("l"), F.col(f"a.{key}").alias("r"))
+    small_first = F.struct(F.col(f"a.{key}").alias("l"), F.col(f"g.{key}").alias("r"))
+    both = F.when(F.col("a.span") <= max_cells, F.array(big_first, small_first)).otherwise(F.array(big_first))
+    big_pairs = (every.join(big_side, on)
+                 .select(F.col(f"g.{by}").alias(by), F.explode(both).alias("p"))
+                 .select(by, F.col("p.l").alias("left_id"), F.col("p.r").alias("right_id")))
+    return grid_pairs.unionByName(big_pairs)
 
 
 def mean_overlaps(boxes: DataFrame, pairs: DataFrame, by: str = "scene") -> DataFrame:
