@@ -4,7 +4,6 @@ logistic-regression gradient descent."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tessera.operators import iterative as it
 from tessera.sources.tables import read_table
