@@ -239,8 +239,8 @@ def forecast_from_raw_actions(spark: SparkSession, base: str) -> DataFrame:
     songs = music._songs(spark, base)
     calendar = music._calendar(spark, base)
     activity = act.artist_day_activity(actions, songs).persist(StorageLevel.MEMORY_AND_DISK)
-    write_table(act.artist_daily_plays(activity), output_path(spark, "pipeline", tag, "artist_daily_plays"),
-                partition_by=["ds"])
+    write_table(act.artist_daily_plays(activity).hint("rebalance", "ds"),
+                output_path(spark, "pipeline", tag, "artist_daily_plays"), partition_by=["ds"])
     outputs = {
         "may_june": (music.training_matrix_may_june(actions, songs, calendar, activity), True),
         "july_august": (music.training_matrix_july_august(actions, songs, calendar, activity), True),
