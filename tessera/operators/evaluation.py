@@ -29,7 +29,9 @@ def entity_error(scored: DataFrame, key: str = "artist_id", day: str = "ds",
                  actual: str = "actual", prediction: str = "prediction") -> DataFrame:
     """Per entity: ``sigma = sqrt(sum((p - y) / y)^2 over rows with y != 0) / N)``,
     ``weight = sqrt(sum y)`` and the number of rows with ``y = 0``."""
-    n_days = scored.agg(F.countDistinct(day).alias("n")).first()["n"]
+    # N as a scalar subquery of the same plan: the result stays lazy and no row
+    # passes through the driver.
+    n_days = scored.select(F.countDistinct(day)).scalar()
     per = scored.groupBy(key).agg(
         F.coalesce(F.sum(_rel_sq(actual, prediction)), F.lit(0.0)).alias("sq"),
         F.sum(F.col(actual).cast("double")).alias("total"),
@@ -37,7 +39,7 @@ def entity_error(scored: DataFrame, key: str = "artist_id", day: str = "ds",
     )
     return per.select(
         key,
-        F.sqrt(F.col("sq") / F.lit(float(n_days or 1))).alias("sigma"),
+        F.sqrt(F.col("sq") / n_days.cast("double")).alias("sigma"),
         F.sqrt("total").alias("weight"),
         "zero_rows",
     )

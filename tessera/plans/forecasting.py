@@ -127,8 +127,13 @@ def _score(scored: DataFrame) -> DataFrame:
 
 
 def _baseline_scored(spark: SparkSession, base: str) -> DataFrame:
-    ja = music.training_matrix_july_august(music._actions(spark, base), music._songs(spark, base),
-                                           music._calendar(spark, base))
+    ensure_checkpoint_dir(spark)
+    actions, songs = music._actions(spark, base), music._songs(spark, base)
+    # The artist-day aggregate feeds both the rows and the history profiles; a
+    # checkpoint of it (small next to the log) saves a second pass over the log.
+    activity = act.artist_day_activity(actions, songs, start=music.MAY_JUNE.start,
+                                       end=music.JULY_AUGUST.end).checkpoint(eager=True)
+    ja = music.training_matrix_july_august(actions, songs, music._calendar(spark, base), activity)
     return ja.select(*KEYS, F.col("label").alias("actual"),
                      F.col("dom_mean_plays").cast("long").alias("prediction"))
 
