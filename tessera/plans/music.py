@@ -130,7 +130,8 @@ def action_features(actions: DataFrame, songs: DataFrame, target: feat.Period =
             .select("user_id", "song_id", "gmt_create", "action_type", "ds",
                     *act.action_time_flags()))
     history = act.user_song_history(actions, before=target.start)
-    catalog = broadcast_if_small(typed_songs(songs))
+    # Six columns per song: a tighter bound than for narrow key tables.
+    catalog = broadcast_if_small(typed_songs(songs), 500_000)
     joined = (rows.join(history, ["user_id", "song_id"], "left")
               .join(catalog, "song_id", "left"))
     return joined.select(
