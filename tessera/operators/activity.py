@@ -26,6 +26,7 @@ from tessera.functions.columns import (
     local_hhmm,
 )
 from tessera.operators.sizing import DEFAULT_MAX_ROWS, broadcast_if_small, row_count_at_most
+from tessera.session import ensure_checkpoint_dir
 from tessera.sources.music import COLLECT, DOWNLOAD, PLAY, song_artists, valid_actions, with_log_day
 
 COUNT_COLS = ("plays", "downloads", "collects")
@@ -136,7 +137,11 @@ def artist_trend(actions: DataFrame, songs: DataFrame,
     """
     activity = artist_day_activity(actions, songs)
     artists = song_artists(songs).select("artist_id").distinct()
-    grid = entity_day_grid(artists, observed_days(actions))
+    ensure_checkpoint_dir(actions.sparkSession)
+    # The day list (one row per day) is read three times below; keep it once
+    # instead of scanning the log's day column each time.
+    days = observed_days(actions).checkpoint(eager=True)
+    grid = entity_day_grid(artists, days)
     zeros = grid.select("artist_id", "ds", *[F.lit(0).cast("long").alias(c) for c in COUNT_COLS])
     daily = (activity.unionByName(zeros)
              .repartition("artist_id")
