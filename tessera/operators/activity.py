@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tessera.functions.columns import (
     HOLIDAYS_2015,
     flag,
+    int_or_default,
     is_holiday,
     is_night,
     is_rest_time,
@@ -125,16 +126,19 @@ def entity_day_grid(entities: DataFrame, days: DataFrame, key: str = "artist_id"
     return grid.join(broadcast_if_small(days.select("ds"), max_broadcast_rows), "ds").select(key, "ds")
 
 
-def artist_trend(actions: DataFrame, songs: DataFrame,
-                 window_days: int = 7) -> DataFrame:
+def artist_trend(actions: DataFrame, songs: DataFrame, window_days: int = 7,
+                 artist: str | None = None, song: str | None = None) -> DataFrame:
     """Per artist and observed log day: daily counts, running totals and trailing
     totals over the last ``window_days`` observed days.
 
     Days are the distinct valid log days of the whole log; an artist's idle day
     counts 0, a date absent from the log is skipped. Count rows and zero grid rows
     are unioned and reduced in one aggregate partitioned by artist, and both
-    windows then reuse that partitioning.
+    windows then reuse that partitioning. ``artist`` limits the report to one
+    artist; ``song`` adds that song's initial plays (``song_init_plays``) to each row.
     """
+    if artist is not None:
+        songs = songs.where(F.col("artist_id") == F.lit(artist))
     activity = artist_day_activity(actions, songs)
     artists = song_artists(songs).select("artist_id").distinct()
     ensure_checkpoint_dir(actions.sparkSession)
@@ -147,7 +151,13 @@ def artist_trend(actions: DataFrame, songs: DataFrame,
              .repartition("artist_id")
              .groupBy("artist_id", "ds").agg(*_sum_counts()))
     with_cum = running_totals(daily, ["artist_id"], "ds", COUNT_COLS)
-    return trailing_totals(with_cum, ["artist_id"], "ds", COUNT_COLS, n=window_days)
+    trend = trailing_totals(with_cum, ["artist_id"], "ds", COUNT_COLS, n=window_days)
+    if song is None:
+        return trend
+    # One song's attribute, as a scalar subquery (copies of the song agree on it).
+    init = (songs.where(F.col("song_id") == F.lit(song))
+            .select(F.max(int_or_default("song_init_plays"))).scalar())
+    return trend.withColumn("song_init_plays", init)
 
 
 def action_time_flags(epoch_col: str = "gmt_create", holidays=HOLIDAYS_2015,

@@ -114,3 +114,14 @@ def test_history_features_ignore_target_period_actions(spark, small_dir):
     base_m = music.training_matrix_may_june(actions, songs, cal).drop("label")
     more_m = music.training_matrix_may_june(actions.unionByName(extra), songs, cal).drop("label")
     assert sorted(base_m.collect()) == sorted(more_m.collect())
+
+
+def test_trend_for_one_artist_with_a_song(spark):
+    t = 1425139200
+    rows = [("u", "s1", t, 1, "20150301"), ("u", "s2", t, 1, "20150302")]
+    songs = spark.createDataFrame([("s1", "a", "12"), ("s2", "b", " 7"), ("s2", "b", " 7")],
+                                  "song_id string, artist_id string, song_init_plays string")
+    out = act.artist_trend(_actions(spark, rows), songs, artist="a", song="s1").orderBy("ds").collect()
+    assert [(r.artist_id, r.ds.day, r.plays, r.song_init_plays) for r in out] == [("a", 1, 1, 12), ("a", 2, 0, 12)]
+    padded = act.artist_trend(_actions(spark, rows), songs, artist="b", song="s2").collect()
+    assert {r.song_init_plays for r in padded} == {9999}
