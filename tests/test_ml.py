@@ -146,3 +146,27 @@ def test_scaler_fit_choices(spark):
         assert pred.count() == ja.count()
     with pytest.raises(ValueError):
         forecasting.fit_predict(mj, ja, ml.linear_regressor(), fit_on="other")
+
+
+def test_backtests_beat_the_mean_label(spark):
+    base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    mj, ja = forecasting.matrices(spark, base)
+    mean = int(mj.agg(F.avg("label")).first()[0])
+    got = forecasting.regression_backtest(spark, base).first()
+    naive = ja.select("artist_id", "ds", "gender", F.col("label").alias("actual"),
+                      F.lit(mean).cast("long").alias("prediction"))
+    assert got.percent > ev.forecast_score(ev.entity_error(naive)).first().percent
+    artist = forecasting.top_artist(mj)
+    amean = int(mj.where(F.col("artist_id") == artist).agg(F.avg("label")).first()[0])
+    err = forecasting.artist_backtest(spark, base).agg(
+        F.avg(F.abs(F.col("prediction") - F.col("actual"))).alias("m"),
+        F.avg(F.abs(F.lit(amean) - F.col("actual"))).alias("b")).first()
+    assert err.m < err.b
+
+
+def test_classifiers_beat_the_majority_label(spark):
+    base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    test = classifiers.prepared(classifiers._samples(spark, base)).where("split = 'test'")
+    minority = test.agg(F.least(F.avg("label"), 1 - F.avg("label"))).first()[0]
+    for row in classifiers.classifier_evaluation(spark, base).collect():
+        assert row.error < minority
