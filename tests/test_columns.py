@@ -38,7 +38,7 @@ def test_zodiac_range_ends(spark):
     assert got == expected
 
 
-def test_reference_guests(spark):
+def test_sample_guests(spark):
     # The three sample birthdays give Sagittarius, Scorpio and Cancer.
     got = _one(spark, c.zodiac_sign("v"), ["19931221", "19931025", "19920627"])
     assert got == ["射手座", "天蝎座", "巨蟹座"]
