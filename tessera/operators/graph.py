@@ -42,6 +42,12 @@ def _weighted_edges(edges: DataFrame) -> DataFrame:
     return mult.join(outdeg, "src").select("src", "dst", (F.col("m") / F.col("d")).alias("w"))
 
 
+def _partitions(edges: DataFrame) -> int:
+    spark = edges.sparkSession
+    return max(spark.sparkContext.defaultParallelism,
+               int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
+
+
 def _cut(df: DataFrame, round_no: int, every: int) -> DataFrame:
     if every and round_no % every == 0:
         return df.checkpoint(eager=True)
@@ -58,12 +64,15 @@ def pagerank_fixed(edges: DataFrame, rounds: int = 10, checkpoint_every: int = 5
     a vertex without out-edges is lost.
     """
     ensure_checkpoint_dir(edges.sparkSession)
-    w = _weighted_edges(edges).persist(StorageLevel.MEMORY_AND_DISK)
+    n = _partitions(edges)
+    # Edges are hash-partitioned by source once and kept; a rank set too large to
+    # broadcast is partitioned the same way each round, so only it moves.
+    w = _weighted_edges(edges).repartition(n, "src").persist(StorageLevel.MEMORY_AND_DISK)
     ranks = w.select(F.col("src").alias("id")).distinct().withColumn("rank", F.lit(1.0))
     small = row_count_at_most(ranks, broadcast_rows)
     for i in range(1, rounds + 1):
         # The rank set only shrinks, so a set that fits a broadcast once always does.
-        side = F.broadcast(ranks) if small else ranks
+        side = F.broadcast(ranks) if small else ranks.repartition(n, "id")
         contrib = (w.join(side, w.src == side.id)
                    .groupBy(F.col("dst").alias("id"))
                    .agg(F.sum(F.col("rank") * F.col("w")).alias("s")))
@@ -85,7 +94,8 @@ def pagerank_converged(edges: DataFrame, tol: float = 1e-5, max_rounds: int = 20
     """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
-    w = _weighted_edges(edges).persist(StorageLevel.MEMORY_AND_DISK)
+    n = _partitions(edges)
+    w = _weighted_edges(edges).repartition(n, "src").persist(StorageLevel.MEMORY_AND_DISK)
     vertices = (edges.select(F.col("src").alias("id"))
                 .union(edges.select(F.col("dst").alias("id"))).distinct())
     delta = vertices.select("id", F.lit(BASE_RANK).alias("delta")).checkpoint(eager=True)
@@ -97,8 +107,7 @@ def pagerank_converged(edges: DataFrame, tol: float = 1e-5, max_rounds: int = 20
         n_active = active.limit(broadcast_rows + 1).count()
         if n_active == 0:
             break
-        if n_active <= broadcast_rows:
-            active = F.broadcast(active)
+        active = F.broadcast(active) if n_active <= broadcast_rows else active.repartition(n, "id")
         delta = (w.join(active, w.src == active.id)
                  .groupBy(F.col("dst").alias("id"))
                  .agg((F.lit(DAMPING) * F.sum(F.col("delta") * F.col("w"))).alias("delta"))
