@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tessera.session import ensure_checkpoint_dir
+
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
                 mode: str = "overwrite") -> None:
@@ -38,11 +40,16 @@ def write_delimited(df: DataFrame, path: str, order_by: Sequence[str] = (),
     """Comma-separated rows without a header; NULL becomes an empty field.
 
     With ``order_by`` the rows are range-partitioned and sorted across tasks, so
-    part files concatenate in order; ``single_file`` then merges the sorted
-    partitions, in order, into one file.
+    part files concatenate in order. ``single_file`` checkpoints the sorted
+    partitions first: a plain ``coalesce(1)`` would pull the sort itself into one
+    task, while after the checkpoint the one writing task only concatenates the
+    sorted partitions in order.
     """
     out = df.orderBy(*order_by) if order_by else df
     if single_file:
+        if order_by:
+            ensure_checkpoint_dir(df.sparkSession)
+            out = out.checkpoint(eager=True)
         out = out.coalesce(1)
     out.write.mode("overwrite").option("header", "false").csv(path)
 

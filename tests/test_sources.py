@@ -83,3 +83,18 @@ def test_reports_match_sql(spark, odd_dir, module, name):
     sql = guests.GUEST_ZODIAC_HISTOGRAM_SQL if name == "guest_zodiac_histogram_sql" else \
         getattr(module, name.upper() + "_SQL")
     check_against_sql(getattr(module, name)(spark, odd_dir), odd_dir, sql)
+
+
+def test_single_sorted_file(spark):
+    from pyspark.sql import functions as F
+
+    from tessera.sources.sinks import write_delimited
+
+    df = spark.range(0, 5000, numPartitions=9).select((F.col("id") * 7919 % 5000).alias("k"), F.lit("x").alias("v"))
+    out = os.path.join(tempfile.mkdtemp(prefix="csv-"), "one")
+    write_delimited(df, out, order_by=["k"], single_file=True)
+    files = [f for f in os.listdir(out) if f.endswith(".csv")]
+    assert len(files) == 1
+    with open(os.path.join(out, files[0])) as fh:
+        keys = [int(line.split(",")[0]) for line in fh]
+    assert keys == sorted(keys) and len(keys) == 5000
