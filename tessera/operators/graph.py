@@ -12,7 +12,7 @@ partial aggregation and AQE's skew-join splitting.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tessera.operators.sizing import DEFAULT_MAX_ROWS, row_count_at_most
@@ -98,20 +98,26 @@ def pagerank_converged(edges: DataFrame, tol: float = 1e-5, max_rounds: int = 20
     w = _weighted_edges(edges).repartition(n, "src").persist(StorageLevel.MEMORY_AND_DISK)
     vertices = (edges.select(F.col("src").alias("id"))
                 .union(edges.select(F.col("dst").alias("id"))).distinct())
-    delta = vertices.select("id", F.lit(BASE_RANK).alias("delta")).checkpoint(eager=True)
+
+    def settle(df: DataFrame) -> tuple[DataFrame, int]:
+        # Checkpoint the round's deltas; the number still above ``tol`` is observed
+        # as a metric of that same job, so deciding the next round costs no job.
+        seen = Observation()
+        kept = df.observe(seen, F.count_if(F.col("delta") > tol).alias("active")).checkpoint(eager=True)
+        return kept, seen.get["active"]
+
+    delta, n_active = settle(vertices.select("id", F.lit(BASE_RANK).alias("delta")))
     received = []
     for _ in range(max_rounds):
-        active = delta.where(F.col("delta") > tol)
-        # One bounded count decides both whether to go on and how to join: a small
-        # active set is broadcast, so the edges are not shuffled in that round.
-        n_active = active.limit(broadcast_rows + 1).count()
         if n_active == 0:
             break
+        active = delta.where(F.col("delta") > tol)
+        # A small active set is broadcast, so the edges are not shuffled in that round.
         active = F.broadcast(active) if n_active <= broadcast_rows else active.repartition(n, "id")
-        delta = (w.join(active, w.src == active.id)
-                 .groupBy(F.col("dst").alias("id"))
-                 .agg((F.lit(DAMPING) * F.sum(F.col("delta") * F.col("w"))).alias("delta"))
-                 .checkpoint(eager=True))
+        delta, n_active = settle(
+            w.join(active, w.src == active.id)
+            .groupBy(F.col("dst").alias("id"))
+            .agg((F.lit(DAMPING) * F.sum(F.col("delta") * F.col("w"))).alias("delta")))
         received.append(delta)
     total = vertices.select("id", F.lit(BASE_RANK).alias("delta"))
     for d in received:
@@ -127,8 +133,7 @@ def _undirected_pairs(edges: DataFrame) -> DataFrame:
             .distinct())
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100,
-                         checkpoint_every: int = 2) -> DataFrame:
+def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """Component of every vertex, ignoring direction: the smallest id in it.
 
     Alternates large-star and small-star rounds (Kiveris et al., "Connected
@@ -141,7 +146,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 100,
                 .union(edges.select(F.col("dst").alias("id"))).distinct())
     e = _undirected_pairs(edges).checkpoint(eager=True)
     prev = None
-    for i in range(1, max_rounds + 1):
+    for _ in range(max_rounds):
         # Large star: link every larger neighbour of u to the least of u's closed neighbourhood.
         both = e.select("a", "b").union(e.select(F.col("b").alias("a"), F.col("a").alias("b")))
         mins = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
@@ -157,10 +162,13 @@ def connected_components(edges: DataFrame, max_rounds: int = 100,
                  .where(F.col("x") != F.col("m"))
                  .select(F.least("x", "m").alias("a"), F.greatest("x", "m").alias("b"))
                  .distinct())
-        e = _cut(small, i, checkpoint_every)
-        sig = e.agg(F.count(F.lit(1)).alias("n"),
-                    F.bit_xor(F.xxhash64("a", "b")).alias("h")).first()
-        sig = (sig["n"], sig["h"])
+        # Each round's edges are checkpointed; their fingerprint (count and XOR of
+        # row hashes) is observed on that same job, and an unchanged fingerprint
+        # means the stars are final.
+        seen = Observation()
+        e = small.observe(seen, F.count(F.lit(1)).alias("n"),
+                          F.bit_xor(F.xxhash64("a", "b")).alias("h")).checkpoint(eager=True)
+        sig = (seen.get["n"], seen.get["h"])
         if sig == prev:
             break
         prev = sig
