@@ -118,10 +118,10 @@ def entity_day_grid(entities: DataFrame, days: DataFrame, key: str = "artist_id"
     last day, and a size-checked broadcast join keeps the days that exist. The
     day axis is bounded by the calendar span; no Cartesian product operator runs.
     """
-    bounds = days.agg(F.min("ds").alias("lo"), F.max("ds").alias("hi")).first()
-    if bounds is None or bounds["lo"] is None:
-        return entities.select(key, F.lit(None).cast("date").alias("ds")).limit(0)
-    span = F.sequence(F.lit(bounds["lo"]), F.lit(bounds["hi"]), F.expr("interval 1 day"))
+    # First and last day as scalar subqueries of the same plan; no days, no rows.
+    lo = days.select(F.min("ds")).scalar()
+    hi = days.select(F.max("ds")).scalar()
+    span = F.sequence(lo, hi, F.expr("interval 1 day"))
     grid = entities.select(key, F.explode(span).alias("ds"))
     return grid.join(broadcast_if_small(days.select("ds"), max_broadcast_rows), "ds").select(key, "ds")
 

@@ -125,3 +125,11 @@ def test_trend_for_one_artist_with_a_song(spark):
     assert [(r.artist_id, r.ds.day, r.plays, r.song_init_plays) for r in out] == [("a", 1, 1, 12), ("a", 2, 0, 12)]
     padded = act.artist_trend(_actions(spark, rows), songs, artist="b", song="s2").collect()
     assert {r.song_init_plays for r in padded} == {9999}
+
+
+def test_grid_without_days_is_empty(spark):
+    artists = spark.createDataFrame([("a",), ("b",)], "artist_id string")
+    no_days = spark.createDataFrame([], "ds date")
+    assert act.entity_day_grid(artists, no_days).count() == 0
+    two = spark.createDataFrame([(dt.date(2015, 3, 1),), (dt.date(2015, 3, 4),)], "ds date")
+    assert act.entity_day_grid(artists, two).count() == 4
