@@ -12,7 +12,7 @@ partial aggregation and AQE's skew-join splitting.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.operators.sizing import DEFAULT_MAX_ROWS, row_count_at_most
@@ -77,7 +77,8 @@ def pagerank_fixed(edges: DataFrame, rounds: int = 10, checkpoint_every: int = 5
                    .groupBy(F.col("dst").alias("id"))
                    .agg(F.sum(F.col("rank") * F.col("w")).alias("s")))
         ranks = contrib.select("id", (F.lit(BASE_RANK) + F.lit(DAMPING) * F.col("s")).alias("rank"))
-        ranks = _cut(ranks, i, checkpoint_every)
+        ranks = _cut(ranks, i, checkpoint_every if i < rounds else 1)
+    w.unpersist()
     return ranks
 
 
@@ -99,25 +100,20 @@ def pagerank_converged(edges: DataFrame, tol: float = 1e-5, max_rounds: int = 20
     vertices = (edges.select(F.col("src").alias("id"))
                 .union(edges.select(F.col("dst").alias("id"))).distinct())
 
-    def settle(df: DataFrame) -> tuple[DataFrame, int]:
-        # Checkpoint the round's deltas; the number still above ``tol`` is observed
-        # as a metric of that same job, so deciding the next round costs no job.
-        seen = Observation()
-        kept = df.observe(seen, F.count_if(F.col("delta") > tol).alias("active")).checkpoint(eager=True)
-        return kept, seen.get["active"]
-
-    delta, n_active = settle(vertices.select("id", F.lit(BASE_RANK).alias("delta")))
+    delta = vertices.select("id", F.lit(BASE_RANK).alias("delta")).checkpoint(eager=True)
     received = []
     for _ in range(max_rounds):
+        active = delta.where(F.col("delta") > tol)
+        # One bounded count decides both whether to go on and how to join: a small
+        # active set is broadcast, so the edges are not shuffled in that round.
+        n_active = active.limit(broadcast_rows + 1).count()
         if n_active == 0:
             break
-        active = delta.where(F.col("delta") > tol)
-        # A small active set is broadcast, so the edges are not shuffled in that round.
         active = F.broadcast(active) if n_active <= broadcast_rows else active.repartition(n, "id")
-        delta, n_active = settle(
-            w.join(active, w.src == active.id)
-            .groupBy(F.col("dst").alias("id"))
-            .agg((F.lit(DAMPING) * F.sum(F.col("delta") * F.col("w"))).alias("delta")))
+        delta = (w.join(active, w.src == active.id)
+                 .groupBy(F.col("dst").alias("id"))
+                 .agg((F.lit(DAMPING) * F.sum(F.col("delta") * F.col("w"))).alias("delta"))
+                 .checkpoint(eager=True))
         received.append(delta)
     total = vertices.select("id", F.lit(BASE_RANK).alias("delta"))
     for d in received:
@@ -162,13 +158,11 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
                  .where(F.col("x") != F.col("m"))
                  .select(F.least("x", "m").alias("a"), F.greatest("x", "m").alias("b"))
                  .distinct())
-        # Each round's edges are checkpointed; their fingerprint (count and XOR of
-        # row hashes) is observed on that same job, and an unchanged fingerprint
-        # means the stars are final.
-        seen = Observation()
-        e = small.observe(seen, F.count(F.lit(1)).alias("n"),
-                          F.bit_xor(F.xxhash64("a", "b")).alias("h")).checkpoint(eager=True)
-        sig = (seen.get["n"], seen.get["h"])
+        # Each round's edges are checkpointed; an unchanged fingerprint (count and
+        # XOR of row hashes) means the stars are final.
+        e = small.checkpoint(eager=True)
+        fp = e.agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("a", "b")).alias("h")).first()
+        sig = (fp["n"], fp["h"])
         if sig == prev:
             break
         prev = sig
@@ -184,6 +178,7 @@ def triangle_count(edges: DataFrame) -> DataFrame:
     has at most about sqrt(2m) out-neighbours. Wedges u->v->w come from one join on
     v and are closed by a join with the edge u->w; each triangle is found once.
     """
+    ensure_checkpoint_dir(edges.sparkSession)
     pairs = _undirected_pairs(edges)
     ends = pairs.select(F.col("a").alias("v")).union(pairs.select(F.col("b").alias("v")))
     deg = ends.groupBy("v").agg(F.count(F.lit(1)).alias("d"))
@@ -194,7 +189,7 @@ def triangle_count(edges: DataFrame) -> DataFrame:
     oriented = ranked.select(
         F.when(a_first, F.col("a")).otherwise(F.col("b")).alias("u"),
         F.when(a_first, F.col("b")).otherwise(F.col("a")).alias("v"),
-    ).persist(StorageLevel.MEMORY_AND_DISK)
+    ).checkpoint(eager=True)
     first = oriented.select(F.col("u"), F.col("v").alias("mid"))
     second = oriented.select(F.col("u").alias("mid"), F.col("v").alias("w"))
     wedges = first.join(second, "mid")

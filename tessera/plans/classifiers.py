@@ -15,7 +15,7 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 from tessera.operators import evaluation as ev
 from tessera.operators import ml
 from tessera.plans._sql import compact_date
-from tessera.session import output_path, path_tag
+from tessera.session import ensure_checkpoint_dir, output_path, path_tag
 from tessera.sources.sinks import read_delimited, write_delimited
 from tessera.sources.tables import read_table
 
@@ -91,7 +91,9 @@ def fit_and_test(split: DataFrame, kind: str) -> DataFrame:
 
 
 def _classifier(spark: SparkSession, base: str, kind: str) -> DataFrame:
-    split = prepared(_samples(spark, base)).persist(StorageLevel.MEMORY_AND_DISK)
+    ensure_checkpoint_dir(spark)
+    # Checkpointed rather than cached: the returned predictions read it lazily.
+    split = prepared(_samples(spark, base)).checkpoint(eager=True)
     return fit_and_test(split, kind)
 
 

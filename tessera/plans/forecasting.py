@@ -163,8 +163,7 @@ def regression_backtest(spark: SparkSession, base: str) -> DataFrame:
     mj, ja = matrices(spark, base)
     trees, depth = BACKTEST_FOREST
     pred = fit_predict(mj, ja, ml.forest_regressor(trees=trees, depth=depth))
-    scored = pred.select(*KEYS, F.col("label").alias("actual"), "prediction")
-    scored = scored.persist(StorageLevel.MEMORY_AND_DISK)
+    scored = pred.select(*KEYS, F.col("label").alias("actual"), "prediction").checkpoint(eager=True)
     _write_outliers(spark, scored, "regression_backtest_outliers", base)
     return _score(scored)
 
@@ -172,12 +171,11 @@ def regression_backtest(spark: SparkSession, base: str) -> DataFrame:
 def regression_holdout_backtest(spark: SparkSession, base: str, n: int = 1300) -> DataFrame:
     """Forest trained on all but the last ``n`` May-June rows, scored on those; writes outliers."""
     mj, _ = matrices(spark, base)
-    split = ml.tail_holdout(mj, list(KEYS), n).persist(StorageLevel.MEMORY_AND_DISK)
+    split = ml.tail_holdout(mj, list(KEYS), n).checkpoint(eager=True)
     trees, depth = HOLDOUT_FOREST
     pred = fit_predict(split.where("split = 'train'"), split.where("split = 'test'"),
                        ml.forest_regressor(trees=trees, depth=depth))
-    scored = pred.select(*KEYS, F.col("label").alias("actual"), "prediction")
-    scored = scored.persist(StorageLevel.MEMORY_AND_DISK)
+    scored = pred.select(*KEYS, F.col("label").alias("actual"), "prediction").checkpoint(eager=True)
     _write_outliers(spark, scored, "regression_holdout_outliers", base)
     return _score(scored)
 

@@ -17,7 +17,7 @@ def spark():
     session = build_session(
         "tessera-tests", master="local[4]",
         conf={"spark.sql.shuffle.partitions": "8", "spark.checkpoint.dir": ckpt,
-              "spark.driver.memory": "4g"},
+              "spark.driver.memory": "8g"},
     )
     session.sparkContext.setLogLevel("ERROR")
     if session.sparkContext.getCheckpointDir() is None:
