@@ -87,6 +87,21 @@ def words(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return starts, ends, np.searchsorted(starts, texts.offsets)
 
 
+def lines(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Parts between newlines: their starts, their ends, and for each row the number of
+    its first line. An empty text is one empty line."""
+    breaks = np.flatnonzero(texts.data == 10)
+    at = np.searchsorted(breaks, texts.offsets)
+    starts = np.insert(breaks + 1, at[:-1], texts.offsets[:-1])
+    ends = np.insert(breaks, at[1:], texts.offsets[1:])
+    return starts, ends, at + np.arange(len(texts.offsets))
+
+
+def rows_of(first: np.ndarray) -> np.ndarray:
+    """The row of each item, from the number of each row's first item."""
+    return np.repeat(np.arange(len(first) - 1), np.diff(first))
+
+
 def _table(name: str, base: np.uint64, n: int) -> np.ndarray:
     have = _powers.get(name)
     if have is None or len(have) < n:
