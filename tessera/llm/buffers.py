@@ -71,11 +71,11 @@ def lower_ascii(data: np.ndarray) -> np.ndarray:
     return data + ((data >= 65) & (data <= 90)).astype(np.uint8) * np.uint8(32)
 
 
-def words(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of non-space bytes: their starts, their ends, and for each row the number
-    of the first word at or after its start (one entry more than rows)."""
+def words(texts: Texts, part: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of non-space bytes (or of bytes where ``part`` is true): their starts, their
+    ends, and for each row the number of its first word (one entry more than rows)."""
     inside = np.zeros(len(texts.data) + 1, bool)
-    inside[:-1] = ~is_space(texts.data)
+    inside[:-1] = ~is_space(texts.data) if part is None else part
     first = inside.copy()
     first[1:] &= ~inside[:-1]
     cuts = texts.offsets[1:-1]
