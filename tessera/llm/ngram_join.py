@@ -18,7 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.buffers import SpanHasher, Texts, lower_ascii, mix, slices, words
@@ -233,6 +233,16 @@ def linked_components(docs: DataFrame, measure: Measure | None = None, filter_bi
             .select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id")))
 
 
+def one_of_each_component(docs: DataFrame, measure: Measure | None = None) -> DataFrame:
+    """The rows of ``docs`` whose id is the smallest of their component. Of rows that share an
+    id one stays; rows without id or n-grams stay."""
+    found = linked_components(docs, measure)
+    lost = found.where(~F.col("doc_id").eqNullSafe(F.col("component_id")) & F.col("doc_id").isNotNull()).select("doc_id").distinct()
+    same = Window.partitionBy("doc_id").orderBy(F.xxhash64("text"))
+    return (docs.join(lost, "doc_id", "left_anti").select(*docs.columns, F.row_number().over(same).alias("__copy"))
+            .where((F.col("__copy") == 1) | F.col("doc_id").isNull()).drop("__copy"))
+
+
 def corpus_links(spark: SparkSession, folder: str) -> DataFrame:
     """Components of all documents under three-word shingles and 90 % similarity."""
     return linked_components(documents(spark, folder), Measure(words=3, percent=90))

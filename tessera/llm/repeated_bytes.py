@@ -206,7 +206,7 @@ def _spans(batches, length: int):
             names=["doc", "text_hash", "low", "high"])
 
 
-def _cut(batches, at: int):
+def _cut(batches, at: int, characters: bool):
     """Remove the ranges in the last column from the text in column ``at``."""
     for batch in batches:
         names = batch.schema.names
@@ -227,18 +227,23 @@ def _cut(batches, at: int):
                     text = np.frombuffer(text, np.uint8)[~gone].tobytes()
                 kept.append(text)
             columns = part.columns[:-1]
-            columns[at] = pa.array(kept, pa.binary())
+            if characters:
+                columns[at] = pa.array([t.decode(errors="ignore") for t in kept], pa.string())
+            else:
+                columns[at] = pa.array(kept, pa.binary())
             yield pa.RecordBatch.from_arrays([*columns, pa.array(np.diff(texts.offsets)), pa.array(removed), pa.array(runs)],
                                              names=[*names[:-1], "n_bytes", "n_removed", "n_spans"])
 
 
-def drop_repeated_bytes(docs: DataFrame, length: int = LENGTH, filter_bits: int = FILTER_BITS) -> DataFrame:
+def drop_repeated_bytes(docs: DataFrame, length: int = LENGTH, filter_bits: int = FILTER_BITS,
+                        characters: bool = False) -> DataFrame:
     """``docs`` with ``text`` as binary UTF-8 without each byte that is covered by a string of
     ``length`` bytes which also stands in a document with a smaller ``doc_id``, and with
     ``n_bytes`` (before), ``n_removed`` and ``n_spans`` (removed runs).
 
     Strings are compared in the texts as given. A null text is empty and becomes one. A null
-    id counts as the highest; rows with the same id do not lose bytes to each other. Input
+    id counts as the highest. With ``characters`` the text stays a string, and what is left of
+    a character that was cut goes too. Rows with the same id do not lose bytes to each other. Input
     columns named like the three new ones are replaced.
     """
     docs = docs.drop("n_bytes", "n_removed", "n_spans")
@@ -265,9 +270,9 @@ def drop_repeated_bytes(docs: DataFrame, length: int = LENGTH, filter_bits: int
              .agg(F.collect_list(F.struct("low", "high")).alias("cut_spans")))
     joined = (docs.join(spans, (doc == spans.cut_doc) & (F.xxhash64(docs.text) == spans.cut_hash), "left")
               .select(*[docs[c] for c in docs.columns], "cut_spans"))
-    schema = ", ".join(f"`{f.name}` {'binary' if f.name == 'text' else f.dataType.simpleString()}" for f in docs.schema)
+    schema = ", ".join(f"`{f.name}` {'binary' if f.name == 'text' and not characters else f.dataType.simpleString()}" for f in docs.schema)
     at = docs.columns.index("text")
-    return joined.mapInArrow(lambda b: _cut(b, at), f"{schema}, n_bytes long, n_removed long, n_spans long")
+    return joined.mapInArrow(lambda b: _cut(b, at, characters), f"{schema}, n_bytes long, n_removed long, n_spans long")
 
 
 def corpus_repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:

@@ -227,6 +227,18 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
+def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that ``toxicity_scores`` would not predict to be toxic."""
+    model = docs.sparkSession.sparkContext.broadcast(fit(docs, labels.where(~held_out())))
+
+    def clean(batches):
+        for batch, texts in slices(batches, "text"):
+            found = vocabulary(texts)
+            yield batch.filter(pa.array(model.value.score(model.value.features(found, model.value.excess(found))) < 0.5))
+
+    return docs.mapInArrow(clean, docs.schema)
+
+
 def corpus_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Scores of all documents, learnt from the folder's ``labels``."""
     return toxicity_scores(documents(spark, folder), read_table(spark, folder, "labels"))
