@@ -25,7 +25,7 @@ from tessera.llm.seen import SharedHashes, shared_hashes
 LENGTH = 50
 GRAM = 16
 FILTER_BITS = 29
-BATCH_BYTES = 2 << 20
+BATCH_BYTES = 3 << 19
 _LAST = np.iinfo(np.int64).max
 
 
@@ -61,45 +61,58 @@ def stretches(texts: Texts, length: int) -> tuple[np.ndarray, np.ndarray, np.nda
     return mix(least[start]), start, end, np.searchsorted(texts.offsets, start, "right") - 1
 
 
+def _order(values: np.ndarray) -> np.ndarray:
+    """``argsort`` of whole numbers; small ones are sorted together with their places, which
+    takes a third of the time."""
+    if len(values) < 1 << 21 and (not len(values) or values.max() < 1 << 42):
+        return np.sort(values << 21 | np.arange(len(values))) & ((1 << 21) - 1)
+    return np.argsort(values, kind="stable")
+
+
 def common_prefixes(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """The suffixes of ``text`` (small integers) in the order of their first ``length`` or
     more symbols, and for each whether it shares ``length`` symbols with the one before."""
     # A last symbol less than all others ends the text.
     text = np.append(text.astype(np.int64) + 1, 0)
     n = len(text)
-    padded = np.concatenate([text + 1, np.zeros(7, np.int64)])
-    rank = np.zeros(n, np.int64)
-    for i in range(7):  # seven symbols fit into one key
+    padded = np.concatenate([text + 1, np.zeros(3, np.int64)])
+    rank, width = np.zeros(n, np.int64), 4
+    for i in range(width):
         rank = rank << 9 | padded[i:n + i]
-    width = 7
     while True:
-        order = np.argsort(rank, kind="stable")
+        order = _order(rank)
         ranked = rank[order]
         dense = np.zeros(n, np.int64)
         dense[order] = np.cumsum(np.append(1, ranked[1:] != ranked[:-1]))
         if width > length:
             break
+        if width == 8:
+            eight = dense
         rank = dense * (n + 1)
         rank[:-width] += dense[width:]
         width *= 2
 
     before = text[order - 1]  # the transform: the symbol before each suffix
-    by_symbol = np.argsort(before, kind="stable")
+    by_symbol = _order(before)
     back = np.empty(n, np.int64)
     back[by_symbol] = np.arange(n)  # where the suffix one symbol longer stands
     told = np.zeros(n + 1, bool)
     told[0] = told[n] = True
-    low, high = np.array([0]), np.array([n])
-    for step in range(length):
+    low, high, begin = np.array([0]), np.array([n]), 0
+    if length > 8:  # the sort has already told apart what differs in eight symbols
+        told[1:n] = np.diff(eight[order]) != 0
+        edges = np.flatnonzero(told)
+        low, high, begin = edges[:-1], edges[1:], 8
+    for step in range(begin, length):
         at = ranges(low, high - low)
         owner = np.repeat(np.arange(len(low)), high - low)
         longer = back[at]
-        place = np.argsort(longer)
+        place = _order(longer)
         longer, owner, symbol = longer[place], owner[place], before[at[place]]
         new = np.flatnonzero(np.append(True, (owner[1:] != owner[:-1]) | (symbol[1:] != symbol[:-1])))
         low, high = longer[new], np.append(longer[new[1:] - 1], longer[-1]) + 1
         # An interval whose end was told apart earlier leads to nothing new.
-        fresh = ~told[high] if step else np.ones(len(high), bool)
+        fresh = ~told[high] if step > begin else np.ones(len(high), bool)
         told[high] = True
         low, high = low[fresh], high[fresh]
         if not len(low):
@@ -132,6 +145,34 @@ def _stretch_rows(batches, shared: SharedHashes, length: int, content: bool):
             names=["key", "name", "first_doc", "last_doc", "bytes"])
 
 
+def _may_share(pieces: list[bytes], key: np.ndarray, length: int) -> np.ndarray:
+    """Which stretches can share a string of ``length`` bytes with another of their key.
+
+    Such a string has the key's gram in it, and on one side of that at least half of its
+    other bytes; so the gram and those bytes have to be found twice.
+    """
+    size = np.array([len(p) for p in pieces], np.int64)
+    if not len(size):
+        return np.zeros(0, bool)
+    offsets = np.concatenate([[0], np.cumsum(size)])
+    hashes = SpanHasher(np.frombuffer(b"".join(pieces), np.uint8))
+    gram = min(GRAM, length)
+    side = (length - gram + 1) // 2
+    at = ranges(offsets[:-1], size - gram + 1)
+    owner = np.repeat(np.arange(len(size)), size - gram + 1)
+    hit = mix(hashes(at, at + gram)) == key[owner]
+    at, owner = at[hit], owner[hit]
+    # A gram that occurs again inside the stretch says nothing; these all stay.
+    may = np.bincount(owner, minlength=len(size)) != 1
+    for low, high in ((at - side, at + gram), (at, at + gram + side)):
+        fits = (low >= offsets[owner]) & (high <= offsets[owner + 1])
+        _, which, uses = np.unique(hashes(low[fits], high[fits]) + key[owner[fits]], return_inverse=True, return_counts=True)
+        may[owner[fits][uses[which] > 1]] = True
+    if may.any():  # and whatever such a stretch may be compared with
+        may |= np.isin(key, np.unique(key[np.bincount(owner, minlength=len(size)) != 1]))
+    return may
+
+
 def _settled(table: pa.Table, length: int) -> pa.RecordBatch:
     """For all stretches of some keys: the first document of each, and which of its strings
     an even earlier document has (a byte 0 or 1 for each)."""
@@ -143,9 +184,11 @@ def _settled(table: pa.Table, length: int) -> pa.RecordBatch:
     name, first, key = name[one], first[one], table.column("key").to_numpy()[one]
     _, which, uses = np.unique(key, return_inverse=True, return_counts=True)
     several = np.flatnonzero(uses[which] > 1)
+    pieces = pieces_of(table.column("bytes").take(pa.array(one[several])).combine_chunks())
+    may = _may_share(pieces, key[several].view(np.uint64), length)
+    several, pieces = several[may], [p for p, m in zip(pieces, may.tolist(), strict=True) if m]
     earlier = [b""] * len(name)
     if len(several):
-        pieces = pieces_of(table.column("bytes").take(pa.array(one[several])).combine_chunks())
         size = np.array([len(p) for p in pieces])
         at = np.cumsum(size + 1) - size - 1
         text = np.zeros(int(size.sum()) + len(size), np.int64)

@@ -9,10 +9,12 @@ never hides a hash that two documents share.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +23,7 @@ from tessera.llm.buffers import mix
 
 _PARTS = 64
 _FLUSH = 4_000_000
+_unpacked: dict[str, np.ndarray] = {}
 
 
 def _positions(hashes: np.ndarray, bits: int, probes: int) -> list[np.ndarray]:
@@ -69,7 +72,7 @@ def _merged(batches: Iterator[pa.RecordBatch], bits: int) -> Iterator[pa.RecordB
             once[part][at] = True
             again[part][np.frombuffer(twice, np.uint32) - np.uint32(part * size)] = True
     for part, bits_ in again.items():
-        yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([np.packbits(bits_).tobytes()], pa.binary())],
+        yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([zstandard.compress(np.packbits(bits_).tobytes(), 1)], pa.binary())],
                                          names=["part", "bits"])
 
 
@@ -78,9 +81,16 @@ class SharedHashes:
 
     def __init__(self, filter_: Broadcast, bits: int, probes: int):
         self.filter, self.bits, self.probes = filter_, bits, probes
+        self.name = uuid.uuid4().hex
+
+    def _table(self) -> np.ndarray:
+        if self.name not in _unpacked:  # one filter at a time in each worker
+            _unpacked.clear()
+            _unpacked[self.name] = np.frombuffer(b"".join(map(zstandard.decompress, self.filter.value)), np.uint8)
+        return _unpacked[self.name]
 
     def __call__(self, hashes: np.ndarray) -> np.ndarray:
-        table = np.frombuffer(self.filter.value, np.uint8)
+        table = self._table()
         out = np.ones(len(hashes), bool)
         for at in _positions(hashes, self.bits, self.probes):
             out &= (table[at >> np.uint32(3)] >> (np.uint32(7) - (at & np.uint32(7))).astype(np.uint8) & 1).astype(bool)
@@ -94,8 +104,7 @@ def shared_hashes(docs: DataFrame, hashes: Callable[[Iterator[pa.RecordBatch]],
     parts = (docs.mapInArrow(lambda b: _runs(hashes(b), bits, probes), "part int, once binary, again binary")
              .repartitionById(_PARTS, F.col("part"))
              .mapInArrow(lambda b: _merged(b, bits), "part int, bits binary"))
-    table = bytearray((1 << bits) // 8)
-    size = len(table) // _PARTS
-    for part, found in parts.collect():  # 2 ** bits / 8 bytes in all
-        table[part * size:(part + 1) * size] = found
-    return SharedHashes(docs.sparkSession.sparkContext.broadcast(bytes(table)), bits, probes)
+    found = dict(map(tuple, parts.collect()))  # 2 ** bits / 8 bytes at most
+    empty = zstandard.compress(bytes((1 << bits) // 8 // _PARTS))
+    table = [bytes(found.get(i, empty)) for i in range(_PARTS)]
+    return SharedHashes(docs.sparkSession.sparkContext.broadcast(table), bits, probes)
