@@ -13,7 +13,9 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
+#: For encoders, which look each distinct chunk of a slice up once.
+ENCODE_BYTES = 3 << 20
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -108,7 +110,7 @@ def _table(name: str, base: np.uint64, n: int) -> np.ndarray:
         have = np.full(max(n, SLICE_BYTES + 1), base, np.uint64)
         have[0] = 1
         np.cumprod(have, out=have)
-        if n <= 4 * SLICE_BYTES:
+        if n <= 8 * SLICE_BYTES:
             _powers[name] = have
     return have[:n]
 

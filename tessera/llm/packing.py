@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.buffers import slices
+from tessera.llm.buffers import ENCODE_BYTES, slices
 from tessera.llm.scratch import documents, kept
 from tessera.llm.subwords import encode_texts, with_end
 
@@ -76,7 +76,7 @@ def best_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray,
 
 
 def _piece_rows(batches, tokenizer: str, end: int, capacity: int):
-    for batch, texts in slices(batches, "text"):
+    for batch, texts in slices(batches, "text", ENCODE_BYTES):
         ids, at = with_end(*encode_texts(texts, tokenizer), end)
         n = np.diff(at)
         pieces = -(-n // capacity)

@@ -22,7 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from tessera.llm.buffers import ChunkStore, Texts, byte_pairs, slices, texts_of
+from tessera.llm.buffers import ENCODE_BYTES, ChunkStore, Texts, byte_pairs, slices, texts_of
 from tessera.llm.scratch import documents
 
 
@@ -186,7 +186,7 @@ _digests = functools.cache(_Digests)
 
 def _digest_rows(batches, path: str):
     known = _digests(path)
-    for batch, texts in slices(batches, "text"):
+    for batch, texts in slices(batches, "text", ENCODE_BYTES):
         data, bounds = marked(texts, known.model.cuts)
         rows = np.searchsorted(bounds, data.offsets)
         numbers, number_at = known.numbers(data.data, bounds)
@@ -220,7 +220,7 @@ def token_digests(docs: DataFrame, model: str) -> DataFrame:
 
 def _id_rows(batches, path: str):
     known = _id_store(path)
-    for batch, texts in slices(batches, "text"):
+    for batch, texts in slices(batches, "text", ENCODE_BYTES):
         data, bounds = marked(texts, vocabulary(path).cuts)
         ids, at = known(data.data, bounds)
         at = at[np.searchsorted(bounds, data.offsets)]

@@ -13,19 +13,24 @@ search stops at ``length``; suffixes not told apart by then share a string.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.buffers import SpanHasher, Texts, mix, pieces_of, ranges, slices
+from tessera.llm.buffers import SpanHasher, Texts, mix, ranges, slices
 from tessera.llm.scratch import documents
 from tessera.llm.seen import SharedHashes, shared_hashes
 
 LENGTH = 50
 GRAM = 16
 FILTER_BITS = 29
-BATCH_BYTES = 3 << 19
+BATCH_BYTES = 1 << 20
+COMPACT_BYTES = 48 << 20
+PART_DOCS = 8_192
 _LAST = np.iinfo(np.int64).max
 
 
@@ -120,29 +125,42 @@ def common_prefixes(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarr
     return order[1:], ~told[1:n]
 
 
-def _stretch_rows(batches, shared: SharedHashes, length: int, content: bool):
-    """Stretches whose key several documents may have. With ``content``: each distinct one
-    of a slice with the least and greatest document. Without: each occurrence."""
+def _stretch_rows(batches, shared: SharedHashes, length: int, parts: int = 0):
+    """Stretches whose key several documents may have: each occurrence; or with ``parts`` the
+    distinct ones of a slice with their least and greatest document, packed for each part."""
+    pack = zstandard.ZstdCompressor(level=1).compress
     for batch, texts in slices(batches, "text"):
         key, start, end, row = stretches(texts, length)
         found = np.flatnonzero(shared(key))
         key, start, end, row = key[found], start[found], end[found], row[found]
         name = mix(SpanHasher(texts.data)(start, end + length - 1) + key).view(np.int64)
         doc = batch.column(batch.schema.get_field_index("doc")).to_numpy()[row]
-        if not content:
+        if not parts:
             inside = start - texts.offsets[row]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(name), pa.array(doc), batch.column(batch.schema.get_field_index("text_hash")).take(pa.array(row)),
                  pa.array(inside, pa.int32()), pa.array(end - start, pa.int32())], names=["name", "doc", "text_hash", "start", "starts"])
             continue
-        order = np.lexsort([doc, name])
-        first = np.flatnonzero(np.append(True, np.diff(name[order]) != 0)) if len(order) else order
-        one, last = order[first], order[np.append(first[1:], len(order)) - 1] if len(order) else order
-        raw = memoryview(texts.data)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(key[one].view(np.int64)), pa.array(name[one]), pa.array(doc[one]), pa.array(doc[last]),
-             pa.array([raw[a:b] for a, b in zip(start[one].tolist(), (end[one] + length - 1).tolist(), strict=True)], pa.binary())],
-            names=["key", "name", "first_doc", "last_doc", "bytes"])
+        part = ((key >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
+        one, last = _distinct(name, doc, part)
+        raw, size = memoryview(texts.data), (end - start + length - 1).astype(np.int32)
+        edges = np.flatnonzero(np.append(True, np.diff(part[one]) != 0)) if len(one) else one
+        rows = []
+        for a, b in zip(edges.tolist(), [*edges[1:].tolist(), len(one)], strict=True):
+            own = one[a:b]
+            rows.append(pack(b"".join([np.int32(len(own)).tobytes(), size[own].tobytes(), doc[own].tobytes(), last[a:b].tobytes(),
+                                       *[raw[x:y] for x, y in zip(start[own].tolist(), (start + size)[own].tolist(), strict=True)]])))
+        yield pa.RecordBatch.from_arrays([pa.array(part[one[edges]], pa.int32()), pa.array(rows, pa.binary())], names=["part", "stretches"])
+
+
+def _distinct(name: np.ndarray, first: np.ndarray, group: np.ndarray, last: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Places of the distinct names in order of ``group``, each where ``first`` is least, and
+    their greatest ``last``."""
+    order = np.lexsort([first, name, group])
+    if not len(order):
+        return order, first[:0]
+    edge = np.flatnonzero(np.append(True, np.diff(name[order]) != 0))
+    return order[edge], np.maximum.reduceat((first if last is None else last)[order], edge)
 
 
 def _may_share(pieces: list[bytes], key: np.ndarray, length: int) -> np.ndarray:
@@ -173,19 +191,78 @@ def _may_share(pieces: list[bytes], key: np.ndarray, length: int) -> np.ndarray:
     return may
 
 
-def _settled(table: pa.Table, length: int) -> pa.RecordBatch:
+@dataclass
+class _Stretches:
+    """Distinct stretches: name, key, first and last document, content."""
+
+    name: np.ndarray
+    key: np.ndarray
+    first: np.ndarray
+    last: np.ndarray
+    data: np.ndarray
+    offsets: np.ndarray
+
+    def take(self, at: np.ndarray) -> _Stretches:
+        size = np.diff(self.offsets)[at]
+        return _Stretches(self.name[at], self.key[at], self.first[at], self.last[at],
+                          self.data[ranges(self.offsets[at], size)], np.concatenate([[0], np.cumsum(size)]))
+
+
+def _received(packed: bytes, length: int) -> _Stretches:
+    raw = zstandard.decompress(packed)
+    n = int(np.frombuffer(raw, np.int32, 1)[0])
+    offsets = np.concatenate([[0], np.cumsum(np.frombuffer(raw, np.int32, n, 4), dtype=np.int64)])
+    first, last = np.frombuffer(raw, np.int64, 2 * n, 4 + 4 * n).reshape(2, n)
+    data = np.frombuffer(raw, np.uint8, offset=4 + 20 * n)
+    hashes, gram = SpanHasher(data), min(GRAM, length)
+    at = np.arange(len(data) - gram + 1)
+    grams = np.append(hashes(at, at + gram), np.zeros(gram, np.uint64))
+    # The least gram that lies inside each stretch.
+    key = mix(np.minimum.reduceat(grams, np.stack([offsets[:-1], offsets[1:] - gram + 1], 1).ravel())[::2])
+    name = mix(hashes(offsets[:-1], offsets[1:]) + key).view(np.int64)
+    return _Stretches(name, key, first, last, data, offsets)
+
+
+def _joined(parts: list[_Stretches]) -> _Stretches:
+    """All stretches once each, in order of their keys."""
+    size = np.cumsum([0, *[len(p.data) for p in parts]])
+    one = _Stretches(*[np.concatenate([getattr(p, f) for p in parts]) for f in ("name", "key", "first", "last", "data")],
+                     np.concatenate([[0], *[p.offsets[1:] + s for p, s in zip(parts, size, strict=False)]]))
+    at, last = _distinct(one.name, one.first, one.key, one.last)
+    one = one.take(at)
+    one.last = last
+    return one
+
+
+def _settle(batches, length: int):
+    """Settle all stretches of one part, some whole keys at a time."""
+    waiting, size = [], 0
+    for batch in batches:
+        for packed in batch.column(1).to_pylist():
+            waiting.append(_received(packed, length))
+            size += len(waiting[-1].data)
+            if size > COMPACT_BYTES:  # copies of what is already here take no room
+                waiting, size = [_joined(waiting)], 0
+    if not waiting:
+        return
+    all_ = _joined(waiting)
+    ends = np.append(np.flatnonzero(all_.key[1:] != all_.key[:-1]) + 1, len(all_.key))
+    start = 0
+    while start < len(all_.key):
+        stop = int(ends[min(np.searchsorted(all_.offsets[ends], all_.offsets[start] + BATCH_BYTES), len(ends) - 1)])
+        yield _settled(all_.take(np.arange(start, stop)), length)
+        start = stop
+
+
+def _settled(found: _Stretches, length: int) -> pa.RecordBatch:
     """For all stretches of some keys: the first document of each, and which of its strings
     an even earlier document has (a byte 0 or 1 for each)."""
-    name, first, last = (table.column(c).to_numpy() for c in ("name", "first_doc", "last_doc"))
-    order = np.lexsort([first, name])
-    edge = np.flatnonzero(np.append(True, np.diff(name[order]) != 0))
-    last = np.maximum.reduceat(last[order], edge)
-    one = order[edge]
-    name, first, key = name[one], first[one], table.column("key").to_numpy()[one]
+    name, key, first, last = found.name, found.key, found.first, found.last
     _, which, uses = np.unique(key, return_inverse=True, return_counts=True)
     several = np.flatnonzero(uses[which] > 1)
-    pieces = pieces_of(table.column("bytes").take(pa.array(one[several])).combine_chunks())
-    may = _may_share(pieces, key[several].view(np.uint64), length)
+    raw = found.data.tobytes()
+    pieces = [raw[a:b] for a, b in zip(found.offsets[several].tolist(), found.offsets[several + 1].tolist(), strict=True)]
+    may = _may_share(pieces, key[several], length)
     several, pieces = several[may], [p for p, m in zip(pieces, may.tolist(), strict=True) if m]
     earlier = [b""] * len(name)
     if len(several):
@@ -210,25 +287,6 @@ def _settled(table: pa.Table, length: int) -> pa.RecordBatch:
                                       names=["name", "first_doc", "earlier"]).filter(needed)
 
 
-def _settle(batches, length: int):
-    """Collect whole keys, which arrive in order, up to a bounded size."""
-    waiting, size = [], 0
-    for batch in batches:
-        waiting.append(batch)
-        size += batch.nbytes
-        if size < BATCH_BYTES:
-            continue
-        table = pa.Table.from_batches(waiting)
-        key = table.column("key").to_numpy()
-        cut = int(np.searchsorted(key, key[-1]))  # the last key may go on
-        if cut:
-            yield _settled(table.slice(0, cut), length)
-            waiting = table.slice(cut).to_batches()
-            size = sum(b.nbytes for b in waiting)
-    if waiting and sum(map(len, waiting)):
-        yield _settled(pa.Table.from_batches(waiting), length)
-
-
 def _spans(batches, length: int):
     """Byte ranges to remove, from each occurrence of a stretch and what is known of it."""
     for batch in batches:
@@ -301,11 +359,11 @@ def drop_repeated_bytes(docs: DataFrame, length: int = LENGTH, filter_bits: int
             yield key[once]
 
     shared = shared_hashes(docs.select("text"), keys, filter_bits, probes=1)
-    known = (keyed.select("doc", "text").mapInArrow(lambda b: _stretch_rows(b, shared, length, True),
-                                                    "key long, name long, first_doc long, last_doc long, bytes binary")
-             .repartition("key").sortWithinPartitions("key")
+    parts = docs.count() // PART_DOCS + 1
+    known = (keyed.select("doc", "text").mapInArrow(lambda b: _stretch_rows(b, shared, length, parts), "part int, stretches binary")
+             .repartitionById(parts, F.col("part"))
              .mapInArrow(lambda b: _settle(b, length), "name long, first_doc long, earlier binary"))
-    places = keyed.mapInArrow(lambda b: _stretch_rows(b, shared, length, False), "name long, doc long, text_hash long, start int, starts int")
+    places = keyed.mapInArrow(lambda b: _stretch_rows(b, shared, length), "name long, doc long, text_hash long, start int, starts int")
     spans = (places.join(known, "name").select("doc", "text_hash", "start", "starts", "first_doc", "earlier")
              .where((F.col("doc") > F.col("first_doc")) | (F.length("earlier") > 0))
              .mapInArrow(lambda b: _spans(b, length), "doc long, text_hash long, low int, high int")

@@ -26,7 +26,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.buffers import pieces_of, slices, texts_of
+from tessera.llm.buffers import ENCODE_BYTES, slices, texts_of
 from tessera.llm.scratch import documents, new_folder
 from tessera.llm.subwords import encode_texts, with_end
 
@@ -63,7 +63,7 @@ def _decompressor(dictionary: bytes) -> zstandard.ZstdDecompressor:
 
 def _frames(batches, tokenizer: str, end: int, dictionary: bytes, bounds: np.ndarray):
     pack = _compressor(dictionary).compress
-    for batch, texts in slices(batches, "text"):
+    for batch, texts in slices(batches, "text", ENCODE_BYTES):
         ids, at = with_end(*encode_texts(texts, tokenizer), end)
         width = ids.itemsize
         raw, cut = memoryview(ids.view(np.uint8)), (at * width).tolist()
@@ -111,7 +111,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end: int,
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     picked = docs.orderBy(F.xxhash64("doc_id"), "doc_id").limit(dictionary_docs).select("text").toArrow()
     samples = []
-    for _, texts in slices(picked.to_batches(), "text"):
+    for _, texts in slices(picked.to_batches(), "text", ENCODE_BYTES):
         ids, at = encode_texts(texts, tokenizer)
         samples += [ids[a:b].tobytes() for a, b in zip(at, at[1:], strict=False)]
     width = ids.itemsize if samples else 4
