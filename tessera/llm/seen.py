@@ -34,6 +34,15 @@ def _positions(hashes: np.ndarray, bits: int, probes: int) -> list[np.ndarray]:
     return out
 
 
+def _packed(places: np.ndarray) -> bytes:
+    """Ascending positions as compressed steps."""
+    return zstandard.compress(np.diff(places, prepend=np.uint32(0)).tobytes(), 1)
+
+
+def _places(packed: bytes) -> np.ndarray:
+    return np.cumsum(np.frombuffer(zstandard.decompress(packed), np.uint32), dtype=np.uint32)
+
+
 def _runs(found: Iterator[np.ndarray], bits: int, probes: int) -> Iterator[pa.RecordBatch]:
     """Rows (part, positions seen, positions seen again) of one task."""
     def rows(waiting: list[np.ndarray]) -> pa.RecordBatch:
@@ -44,7 +53,7 @@ def _runs(found: Iterator[np.ndarray], bits: int, probes: int) -> Iterator[pa.Re
         columns = []
         for values in (ranked[~again], np.unique(ranked[again])):
             cut = np.searchsorted(values, edges)
-            columns.append(pa.array([values[a:b].tobytes() for a, b in zip(cut, cut[1:], strict=False)], pa.binary()))
+            columns.append(pa.array([_packed(values[a:b]) for a, b in zip(cut, cut[1:], strict=False)], pa.binary()))
         return pa.RecordBatch.from_arrays([pa.array(range(_PARTS), pa.int32()), *columns], names=["part", "once", "again"])
 
     waiting, held = [], 0
@@ -67,10 +76,10 @@ def _merged(batches: Iterator[pa.RecordBatch], bits: int) -> Iterator[pa.RecordB
         for part, seen, twice in zip(*(c.to_pylist() for c in batch.columns), strict=True):
             if part not in once:
                 once[part], again[part] = np.zeros(size, bool), np.zeros(size, bool)
-            at = np.frombuffer(seen, np.uint32) - np.uint32(part * size)
+            at = _places(seen) - np.uint32(part * size)
             again[part][at[once[part][at]]] = True
             once[part][at] = True
-            again[part][np.frombuffer(twice, np.uint32) - np.uint32(part * size)] = True
+            again[part][_places(twice) - np.uint32(part * size)] = True
     for part, bits_ in again.items():
         yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([zstandard.compress(np.packbits(bits_).tobytes(), 1)], pa.binary())],
                                          names=["part", "bits"])
