@@ -33,7 +33,7 @@ class CompressionBands:
     """
 
     from_bytes: tuple[int, ...] = (0, 512, 2_048, 8_192, 32_768)
-    limits: tuple[tuple[float, float], ...] = ((0.12, 1.10), (0.10, 0.92), (0.08, 0.85), (0.06, 0.80), (0.05, 0.78))
+    limits: tuple[tuple[float, float], ...] = ((0.12, 1.10), (0.10, 0.85), (0.08, 0.75), (0.06, 0.72), (0.05, 0.70))
     chunk: int = 4_096
     bad_share: float = 0.5
     level: int = 3

@@ -80,7 +80,8 @@ def _blocks(batches, digest: str):
         doc, shard, n, frame = part.columns
         frames = texts_of(frame)
         ids = doc.to_pylist()
-        return [shard[0].as_py(), start, ids[0], ids[-1], digest, ids, n.to_pylist(), frames.offsets.tolist(), frames.data.tobytes()]
+        first = next((i for i in ids if i is not None), None)  # ids that are null come first
+        return [shard[0].as_py(), start, first, ids[-1], digest, ids, n.to_pylist(), frames.offsets.tolist(), frames.data.tobytes()]
 
     names = ["shard", "start", "first_doc", "last_doc", "dictionary_sha256", "doc_ids", "n_tokens", "offsets", "frames"]
     types = [pa.int32(), *[pa.int64()] * 3, pa.string(), *[pa.list_(pa.int64())] * 3, pa.binary()]
