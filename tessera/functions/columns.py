@@ -54,19 +54,19 @@ def _col(c: Column | str) -> Column:
 def parse_compact_date(c: Column | str) -> Column:
     """``yyyyMMdd`` text to DATE; NULL unless eight digits forming a real date."""
     c = _col(c)
-    return F.when(c.rlike(r"^[0-9]{8}$"), F.try_to_date(c, "yyyyMMdd"))
+    return F.when(c.rlike(r"^[0-9]{8}\z"), F.try_to_date(c, "yyyyMMdd"))
 
 
 def parse_iso_date(c: Column | str) -> Column:
     """``yyyy-MM-dd`` text to DATE; NULL unless it is exactly that shape and a real date."""
     c = _col(c)
-    return F.when(c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(c, "yyyy-MM-dd"))
+    return F.when(c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.try_to_date(c, "yyyy-MM-dd"))
 
 
 def strict_int(c: Column | str) -> Column:
     """Text of ASCII digits only (no sign or blanks) to INT; NULL otherwise or on overflow."""
     c = _col(c)
-    return F.when(c.rlike(r"^[0-9]+$"), c.try_cast("int"))
+    return F.when(c.rlike(r"^[0-9]+\z"), c.try_cast("int"))
 
 
 def int_or_default(c: Column | str, default: int = INT_SENTINEL) -> Column:
@@ -78,7 +78,7 @@ def zodiac_sign(birthday: Column | str) -> Column:
     """Zodiac label of an eight-character birthday, from the integer of its last four characters."""
     b = _col(birthday)
     tail = F.substring(b, 5, 4)
-    usable = (F.length(b) == 8) & tail.rlike(r"^[0-9]{4}$")
+    usable = (F.length(b) == 8) & tail.rlike(r"^[0-9]{4}\z")
     mmdd = tail.try_cast("int")
     expr = None
     for lo, hi, label in ZODIAC_RANGES:

@@ -17,7 +17,7 @@ def _zodiac_body() -> str:
     tail = "substring(b, 5, 4)"
     whens = " ".join(f"WHEN try_cast({tail} AS INT) BETWEEN {lo} AND {hi} THEN '{label}'"
                      for lo, hi, label in ZODIAC_RANGES)
-    return (f"CASE WHEN b IS NULL OR length(b) <> 8 OR NOT ({tail} RLIKE '^[0-9]{{4}}$') "
+    return (f"CASE WHEN b IS NULL OR length(b) <> 8 OR NOT ({tail} RLIKE '^[0-9]{{4}}\\\\z') "
             f"THEN '{ZODIAC_UNKNOWN}' {whens} ELSE '{ZODIAC_UNKNOWN}' END")
 
 
@@ -28,8 +28,8 @@ def _holiday_list() -> str:
 FUNCTIONS = {
     "zodiac_sign": ("b STRING", "STRING", _zodiac_body()),
     "int_or_default": ("s STRING", "INT",
-                       f"coalesce(CASE WHEN s RLIKE '^[0-9]+$' THEN try_cast(s AS INT) END, {INT_SENTINEL})"),
-    "compact_date": ("s STRING", "DATE", "CASE WHEN s RLIKE '^[0-9]{8}$' THEN try_to_date(s, 'yyyyMMdd') END"),
+                       f"coalesce(CASE WHEN s RLIKE '^[0-9]+\\\\z' THEN try_cast(s AS INT) END, {INT_SENTINEL})"),
+    "compact_date": ("s STRING", "DATE", "CASE WHEN s RLIKE '^[0-9]{8}\\\\z' THEN try_to_date(s, 'yyyyMMdd') END"),
     "is_weekend": ("d DATE", "INT", "CAST(dayofweek(d) IN (1, 7) AS INT)"),
     "is_holiday": ("d DATE", "INT", f"CAST(dayofweek(d) IN (1, 7) OR d IN ({_holiday_list()}) AS INT)"),
     "is_rest_time": ("hhmm INT", "INT", "CAST(hhmm BETWEEN 1200 AND 1400 OR hhmm >= 1900 AS INT)"),

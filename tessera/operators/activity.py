@@ -26,7 +26,6 @@ from tessera.functions.columns import (
     local_date,
     local_hhmm,
 )
-from tessera.operators.sizing import DEFAULT_MAX_ROWS, broadcast_if_small, row_count_at_most
 from tessera.session import ensure_checkpoint_dir
 from tessera.sources.music import COLLECT, DOWNLOAD, PLAY, song_artists, valid_actions, with_log_day
 
@@ -47,7 +46,6 @@ def _sum_counts() -> list:
 
 
 def artist_day_activity(actions: DataFrame, songs: DataFrame,
-                        max_broadcast_rows: int = DEFAULT_MAX_ROWS,
                         start: str | None = None, end: str | None = None) -> DataFrame:
     """Plays, downloads and collects per artist and log day (within ``start``..``end``
     when given).
@@ -57,9 +55,7 @@ def artist_day_activity(actions: DataFrame, songs: DataFrame,
     """
     acts = valid_actions(actions, start, end).select("song_id", "ds", "action_type")
     mapping = song_artists(songs)
-    if row_count_at_most(mapping, max_broadcast_rows):
-        joined = acts.join(F.broadcast(mapping), "song_id")
-        return joined.groupBy("artist_id", "ds").agg(*_type_counts())
+    # Counts per song and day first: a hot song joins with one row a day.
     song_day = acts.groupBy("song_id", "ds").agg(*_type_counts())
     return (song_day.join(mapping, "song_id")
             .groupBy("artist_id", "ds").agg(*_sum_counts()))
@@ -110,20 +106,14 @@ def trailing_totals(df: DataFrame, by: Sequence[str], order: str,
     return df.select("*", *[F.sum(c).over(w).alias(prefix + c) for c in cols])
 
 
-def entity_day_grid(entities: DataFrame, days: DataFrame, key: str = "artist_id",
-                    max_broadcast_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
+def entity_day_grid(entities: DataFrame, days: DataFrame, key: str = "artist_id") -> DataFrame:
     """Every entity with every day of ``days`` (a DATE column ``ds``).
 
-    Each entity row generates its contiguous date range between the first and
-    last day, and a size-checked broadcast join keeps the days that exist. The
-    day axis is bounded by the calendar span; no Cartesian product operator runs.
+    The days are few (one a calendar day at most) and reach each entity as one array, so
+    no day is generated that does not occur.
     """
-    # First and last day as scalar subqueries of the same plan; no days, no rows.
-    lo = days.select(F.min("ds")).scalar()
-    hi = days.select(F.max("ds")).scalar()
-    span = F.sequence(lo, hi, F.expr("interval 1 day"))
-    grid = entities.select(key, F.explode(span).alias("ds"))
-    return grid.join(broadcast_if_small(days.select("ds"), max_broadcast_rows), "ds").select(key, "ds")
+    every = days.select(F.sort_array(F.collect_set("ds"))).scalar()
+    return entities.select(key, F.explode(every).alias("ds"))
 
 
 def artist_trend(actions: DataFrame, songs: DataFrame, window_days: int = 7,

@@ -33,7 +33,9 @@ def entity_error(scored: DataFrame, key: str = "artist_id", day: str = "ds",
     # passes through the driver.
     n_days = scored.select(F.countDistinct(day)).scalar()
     per = scored.groupBy(key).agg(
-        F.coalesce(F.sum(_rel_sq(actual, prediction)), F.lit(0.0)).alias("sq"),
+        # Rows without a prediction leave the error unknown.
+        F.when(F.count(prediction) == F.count(F.lit(1)),
+               F.coalesce(F.sum(_rel_sq(actual, prediction)), F.lit(0.0))).alias("sq"),
         F.sum(F.col(actual).cast("double")).alias("total"),
         F.count_if(F.col(actual) == 0).alias("zero_rows"),
     )
@@ -47,9 +49,10 @@ def entity_error(scored: DataFrame, key: str = "artist_id", day: str = "ds",
 
 def forecast_score(per_entity: DataFrame) -> DataFrame:
     """One row: ``score = sum(weight * (1 - sigma))``, ``max_score = sum(weight)``,
-    their percentage (NULL when the maximum is 0) and the total zero-actual rows."""
+    their percentage (NULL when the maximum is 0; both NULL when a prediction is missing) and the total zero-actual rows."""
     agg = per_entity.agg(
-        F.coalesce(F.sum(F.col("weight") * (F.lit(1.0) - F.col("sigma"))), F.lit(0.0)).alias("score"),
+        F.when(F.count("sigma") == F.count(F.lit(1)),
+               F.coalesce(F.sum(F.col("weight") * (F.lit(1.0) - F.col("sigma"))), F.lit(0.0))).alias("score"),
         F.coalesce(F.sum("weight"), F.lit(0.0)).alias("max_score"),
         F.coalesce(F.sum("zero_rows"), F.lit(0)).cast("long").alias("zero_rows"),
     )

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from tessera.functions.columns import month_third, next_weekday, prev_weekday
 from tessera.operators.activity import COUNT_COLS, artist_daily_plays, entity_day_grid
-from tessera.operators.sizing import broadcast_if_small
 from tessera.sources.music import typed_songs
 
 FEATURE_COLS = (
@@ -43,8 +42,8 @@ def in_period(df: DataFrame, period: Period, col: str = "ds") -> DataFrame:
     return df.where(period.contains(col))
 
 
-def _with_calendar(activity: DataFrame, calendar: DataFrame, how: str, sized: bool = False) -> DataFrame:
-    return activity.join(calendar if sized else broadcast_if_small(calendar), "ds", how)
+def _with_calendar(activity: DataFrame, calendar: DataFrame, how: str) -> DataFrame:
+    return activity.join(calendar, "ds", how)
 
 
 def weekday_profile(activity: DataFrame, calendar: DataFrame, history: Period) -> DataFrame:
@@ -78,12 +77,11 @@ def artist_gender_pairs(songs: DataFrame) -> DataFrame:
     return songs.select("artist_id", F.col("gender").cast("int").alias("gender")).distinct()
 
 
-def artist_profile(activity: DataFrame, calendar: DataFrame, history: Period,
-                   calendar_sized: bool = False) -> DataFrame:
+def artist_profile(activity: DataFrame, calendar: DataFrame, history: Period) -> DataFrame:
     """One row per artist active in the history, with its profiles as arrays:
     ``wd_*`` indexed by weekday 1..7, ``hol_*`` by holiday flag 0..1 (position
     flag + 1) and ``dom_mean`` by day of month 1..31. One aggregate, one shuffle."""
-    hist = _with_calendar(in_period(activity, history), calendar, "left", calendar_sized)
+    hist = _with_calendar(in_period(activity, history), calendar, "left")
     w, h, dom = F.col("weekday"), F.col("is_holiday"), F.dayofmonth("ds")
     aggs = []
     for c in COUNT_COLS:
@@ -114,10 +112,9 @@ def feature_matrix(rows: DataFrame, activity: DataFrame, calendar: DataFrame,
     """Attach the 18 history features to ``rows`` (``artist_id``, ``ds`` and, for a
     training matrix, ``label``). Each row repeats once per gender code of its artist;
     rows of artists absent from the catalog are dropped. Missing features are 0."""
-    cal = broadcast_if_small(calendar)
-    profile = artist_profile(activity, cal, history, calendar_sized=True)
+    profile = artist_profile(activity, calendar, history)
     artist_side = artist_catalog_side(songs, releases).join(profile, "artist_id", "left")
-    base = rows.join(cal, "ds", "left").join(artist_side, "artist_id")
+    base = rows.join(calendar, "ds", "left").join(artist_side, "artist_id")
     w = F.col("weekday")
     hol_idx = F.col("is_holiday") + 1
     dom = F.dayofmonth("ds")

@@ -5,17 +5,17 @@ into one task except ``adjacency``, whose output is that list. Iterative
 algorithms checkpoint their state every few rounds into the session's
 checkpoint folder, which cuts the lineage and survives lost executors.
 Parallel edges are pre-aggregated into a multiplicity, so a repeated follow
-costs one row per round instead of one per repeat; hub vertices are left to
-partial aggregation and AQE's skew-join splitting.
+costs one row per round instead of one per repeat. Joins read checkpointed tables on both
+sides, so adaptive execution can split the partition of a hub vertex.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.operators.sizing import DEFAULT_MAX_ROWS, row_count_at_most
 from tessera.session import ensure_checkpoint_dir
 
 DAMPING = 0.85
@@ -42,20 +42,13 @@ def _weighted_edges(edges: DataFrame) -> DataFrame:
     return mult.join(outdeg, "src").select("src", "dst", (F.col("m") / F.col("d")).alias("w"))
 
 
-def _partitions(edges: DataFrame) -> int:
-    spark = edges.sparkSession
-    return max(spark.sparkContext.defaultParallelism,
-               int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
-
-
 def _cut(df: DataFrame, round_no: int, every: int) -> DataFrame:
     if every and round_no % every == 0:
         return df.checkpoint(eager=True)
     return df
 
 
-def pagerank_fixed(edges: DataFrame, rounds: int = 10, checkpoint_every: int = 5,
-                   broadcast_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
+def pagerank_fixed(edges: DataFrame, rounds: int = 10, checkpoint_every: int = 5) -> DataFrame:
     """Simple PageRank for a fixed number of rounds.
 
     Sources start with rank 1. Each round every ranked vertex with out-edges sends
@@ -64,26 +57,24 @@ def pagerank_fixed(edges: DataFrame, rounds: int = 10, checkpoint_every: int = 5
     a vertex without out-edges is lost.
     """
     ensure_checkpoint_dir(edges.sparkSession)
-    n = _partitions(edges)
-    # Edges are hash-partitioned by source once and kept; a rank set too large to
-    # broadcast is partitioned the same way each round, so only it moves.
-    w = _weighted_edges(edges).repartition(n, "src").persist(StorageLevel.MEMORY_AND_DISK)
+    # Both sides of each round's join are left to Spark: it broadcasts a small rank set and
+    # splits the partition of a hot source.
+    w = _weighted_edges(edges).checkpoint(eager=True)
     ranks = w.select(F.col("src").alias("id")).distinct().withColumn("rank", F.lit(1.0))
-    small = row_count_at_most(ranks, broadcast_rows)
     for i in range(1, rounds + 1):
-        # The rank set only shrinks, so a set that fits a broadcast once always does.
-        side = F.broadcast(ranks) if small else ranks.repartition(n, "id")
-        contrib = (w.join(side, w.src == side.id)
+        contrib = (w.join(ranks, w.src == ranks.id)
                    .groupBy(F.col("dst").alias("id"))
                    .agg(F.sum(F.col("rank") * F.col("w")).alias("s")))
         ranks = contrib.select("id", (F.lit(BASE_RANK) + F.lit(DAMPING) * F.col("s")).alias("rank"))
         ranks = _cut(ranks, i, checkpoint_every if i < rounds else 1)
-    w.unpersist()
     return ranks
 
 
-def pagerank_converged(edges: DataFrame, tol: float = 1e-5, max_rounds: int = 200,
-                       broadcast_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
+def _summed(parts: list[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.union, parts).groupBy("id").agg(F.sum("delta").alias("delta"))
+
+
+def pagerank_converged(edges: DataFrame, tol: float = 1e-5, max_rounds: int = 500) -> DataFrame:
     """Unnormalised PageRank: the solution of ``r(v) = 0.15 + 0.85 * sum r(u) / outdeg(u)``
     over every vertex of the graph, ranks at vertices without out-edges not redistributed.
 
@@ -91,12 +82,12 @@ def pagerank_converged(edges: DataFrame, tol: float = 1e-5, max_rounds: int = 20
     vertex whose delta exceeds ``tol`` sends ``delta * w`` along its out-edges and the
     received sum times 0.85 becomes its next delta. The rank is 0.15 plus all deltas
     received. Only vertices still moving take part in a round, each round's deltas
-    are checkpointed (cutting the lineage), and the ranks are summed once at the end.
+    are checkpointed (cutting the lineage) and summed up now and then. Ranks that still
+    move after ``max_rounds`` are an error.
     """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
-    n = _partitions(edges)
-    w = _weighted_edges(edges).repartition(n, "src").persist(StorageLevel.MEMORY_AND_DISK)
+    w = _weighted_edges(edges).checkpoint(eager=True)
     vertices = (edges.select(F.col("src").alias("id"))
                 .union(edges.select(F.col("dst").alias("id"))).distinct())
 
@@ -104,22 +95,19 @@ def pagerank_converged(edges: DataFrame, tol: float = 1e-5, max_rounds: int = 20
     received = []
     for _ in range(max_rounds):
         active = delta.where(F.col("delta") > tol)
-        # One bounded count decides both whether to go on and how to join: a small
-        # active set is broadcast, so the edges are not shuffled in that round.
-        n_active = active.limit(broadcast_rows + 1).count()
-        if n_active == 0:
+        if active.isEmpty():
             break
-        active = F.broadcast(active) if n_active <= broadcast_rows else active.repartition(n, "id")
         delta = (w.join(active, w.src == active.id)
                  .groupBy(F.col("dst").alias("id"))
                  .agg((F.lit(DAMPING) * F.sum(F.col("delta") * F.col("w"))).alias("delta"))
                  .checkpoint(eager=True))
         received.append(delta)
-    total = vertices.select("id", F.lit(BASE_RANK).alias("delta"))
-    for d in received:
-        total = total.union(d)
-    w.unpersist()
-    return total.groupBy("id").agg(F.sum("delta").alias("rank"))
+        if len(received) == 8:  # what has arrived so far becomes one row per vertex
+            received = [_summed(received).checkpoint(eager=True)]
+    else:
+        raise RuntimeError(f"ranks still change by more than {tol} after {max_rounds} rounds")
+    start = vertices.select("id", F.lit(BASE_RANK).alias("delta"))
+    return _summed([start, *received]).withColumnRenamed("delta", "rank")
 
 
 def _undirected_pairs(edges: DataFrame) -> DataFrame:
@@ -145,7 +133,8 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     for _ in range(max_rounds):
         # Large star: link every larger neighbour of u to the least of u's closed neighbourhood.
         both = e.select("a", "b").union(e.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        mins = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
+        # As a table of its own, so that Spark can split the join at a hot vertex.
+        mins = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m")).checkpoint(eager=True)
         large = (both.join(mins, "a").where(F.col("b") > F.col("a"))
                  .select(F.least("b", "m").alias("a"), F.greatest("b", "m").alias("b"))
                  .where(F.col("a") != F.col("b")).distinct())
@@ -166,6 +155,8 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
         if sig == prev:
             break
         prev = sig
+    else:
+        raise RuntimeError(f"components still change after {max_rounds} rounds")
     parent = e.groupBy(F.col("b").alias("id")).agg(F.min("a").alias("p"))
     return (vertices.join(parent, "id", "left")
             .select("id", F.least(F.col("id"), F.coalesce(F.col("p"), F.col("id"))).alias("component")))

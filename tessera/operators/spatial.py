@@ -2,10 +2,8 @@
 
 Rectangles are cut into a uniform grid and equi-joined on (group, cell); a pair
 is emitted only in the cell holding the lower-left corner of its intersection,
-so it appears exactly once. Rectangles spanning more than ``max_cells`` cells
-would flood the grid; they are joined exactly against every rectangle of their
-group instead (a broadcast of that size-checked set when it is small), and
-their pairs are unioned with the grid's. No pair is capped or dropped.
+so it appears exactly once. Larger rectangles use a grid with larger cells, where
+the smaller ones meet them. No pair is capped or dropped.
 """
 
 from __future__ import annotations
@@ -13,8 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.operators.sizing import DEFAULT_MAX_ROWS
-
 BOX_COLS = ("xmin", "ymin", "xmax", "ymax")
 
 
@@ -30,49 +26,41 @@ def _overlaps(l: str, r: str) -> F.Column:
             & (F.col(f"{l}.ymin") <= F.col(f"{r}.ymax")) & (F.col(f"{r}.ymin") <= F.col(f"{l}.ymax")))
 
 
-def overlap_pairs(boxes: DataFrame, by: str = "scene", key: str = "box_id",
-                  cell: int | None = None, max_cells: int = 1024,
-                  max_broadcast_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
+GROWTH = 8
+
+
+def overlap_pairs(boxes: DataFrame, by: str = "scene", key: str = "box_id", cell: int | None = None) -> DataFrame:
     """Every ordered pair ``(left_id, right_id)`` of rectangles of the same ``by`` group
-    whose closed rectangles intersect, self-pairs and both orders included."""
+    whose closed rectangles intersect, self-pairs and both orders included.
+
+    Each rectangle has a level: cells grow by ``GROWTH`` from level to level, and it takes
+    the first whose cells are at least as long as its longer side, so it touches four of
+    them at most. It meets the rectangles of its own and of lower levels in these cells.
+    """
     cell = cell or choose_cell_size(boxes)
-    b = boxes.select(by, key, *BOX_COLS)
-    cx0, cx1 = F.floor(F.col("xmin") / cell), F.floor(F.col("xmax") / cell)
-    cy0, cy1 = F.floor(F.col("ymin") / cell), F.floor(F.col("ymax") / cell)
-    span = (cx1 - cx0 + 1) * (cy1 - cy0 + 1)
-    b = b.withColumn("span", span)
-    small = b.where(F.col("span") <= max_cells)
-    big = b.where(F.col("span") > max_cells)
-
-    cells = F.flatten(F.transform(
-        F.sequence(cx0, cx1),
-        lambda x: F.transform(F.sequence(cy0, cy1), lambda y: F.struct(x.alias("cx"), y.alias("cy")))))
-    gridded = small.select(by, key, *BOX_COLS, F.inline(cells))
-    left, right = gridded.alias("l"), gridded.alias("r")
+    side = F.greatest(F.col("xmax") - F.col("xmin"), F.col("ymax") - F.col("ymin"))
+    level = F.greatest(F.lit(0), F.ceil(F.log(F.greatest(side, F.lit(1)) / cell) / F.log(F.lit(float(GROWTH))))).cast("int")
+    b = boxes.select(by, key, *BOX_COLS).withColumn("level", level)
+    levels = b.agg(F.max("level")).first()[0] or 0
+
+    def gridded(levels_: F.Column) -> DataFrame:
+        """One row per level in ``levels_`` and cell that the rectangle touches there."""
+        size = F.pow(F.lit(float(GROWTH)), F.col("at")) * cell
+        lines = [F.explode(F.sequence(F.floor(F.col(f"{c}min") / size), F.floor(F.col(f"{c}max") / size))) for c in "xy"]
+        return (b.withColumn("at", F.explode(levels_)).withColumn("cx", lines[0]).withColumn("cy", lines[1])
+                .withColumn("size", size))
+
+    large, small = gridded(F.array("level")).alias("l"), gridded(F.sequence(F.col("level"), F.lit(levels))).alias("r")
+    # A pair counts in the cell that holds the lower left corner of its intersection.
     px = F.greatest(F.col("l.xmin"), F.col("r.xmin"))
     py = F.greatest(F.col("l.ymin"), F.col("r.ymin"))
-    grid_pairs = (left.join(right, [F.col(f"l.{by}") == F.col(f"r.{by}"),
-                                    F.col("l.cx") == F.col("r.cx"), F.col("l.cy") == F.col("r.cy")])
-                  .where(_overlaps("l", "r")
-                         & (F.floor(px / cell) == F.col("l.cx")) & (F.floor(py / cell) == F.col("l.cy")))
-                  .select(F.col(f"l.{by}").alias(by), F.col(f"l.{key}").alias("left_id"),
-                          F.col(f"r.{key}").alias("right_id")))
-
-    n_big = big.limit(max_broadcast_rows + 1).count()
-    if n_big == 0:
-        return grid_pairs
-    big_side = (F.broadcast(big) if n_big <= max_broadcast_rows else big).alias("g")
-    every = b.alias("a")
-    on = [F.col(f"g.{by}") == F.col(f"a.{by}"), _overlaps("g", "a")]
-    # One join gives both orders: (big, any) always, and (small, big) when the other
-    # box is small (a big-big pair is already produced from its left big box).
-    big_first = F.struct(F.col(f"g.{key}").alias("l"), F.col(f"a.{key}").alias("r"))
-    small_first = F.struct(F.col(f"a.{key}").alias("l"), F.col(f"g.{key}").alias("r"))
-    both = F.when(F.col("a.span") <= max_cells, F.array(big_first, small_first)).otherwise(F.array(big_first))
-    big_pairs = (every.join(big_side, on)
-                 .select(F.col(f"g.{by}").alias(by), F.explode(both).alias("p"))
-                 .select(by, F.col("p.l").alias("left_id"), F.col("p.r").alias("right_id")))
-    return grid_pairs.unionByName(big_pairs)
+    pairs = (large.join(small, [F.col(f"l.{c}") == F.col(f"r.{c}") for c in (by, "at", "cx", "cy")])
+             .where(_overlaps("l", "r") & (F.floor(px / F.col("l.size")) == F.col("l.cx")) & (F.floor(py / F.col("l.size")) == F.col("l.cy"))))
+    one, two = F.struct(F.col(f"l.{key}").alias("a"), F.col(f"r.{key}").alias("b")), F.struct(F.col(f"r.{key}").alias("a"), F.col(f"l.{key}").alias("b"))
+    # Within a level both orders come up by themselves.
+    both = F.when(F.col("r.level") < F.col("l.level"), F.array(one, two)).otherwise(F.array(one))
+    return (pairs.select(F.col(f"l.{by}").alias(by), F.explode(both).alias("p"))
+            .select(by, F.col("p.a").alias("left_id"), F.col("p.b").alias("right_id")))
 
 
 def mean_overlaps(boxes: DataFrame, pairs: DataFrame, by: str = "scene") -> DataFrame:

@@ -16,7 +16,7 @@ from tessera.operators import evaluation as ev
 from tessera.operators import ml
 from tessera.plans._sql import compact_date
 from tessera.session import ensure_checkpoint_dir, output_path, path_tag
-from tessera.sources.sinks import read_delimited, write_delimited
+from tessera.sources.sinks import write_delimited
 from tessera.sources.tables import read_table
 
 DOWNSAMPLE_RATIO, DOWNSAMPLE_SEED = 1.0, 42
@@ -124,18 +124,8 @@ def classifier_evaluation(spark: SparkSession, base: str) -> DataFrame:
     return spark_.createDataFrame(parts, "model string, error double, accuracy double")
 
 
-SCORES_SCHEMA = StructType([
-    StructField("sample_id", LongType()),
-    StructField("user_id", StringType()),
-    StructField("song_id", StringType()),
-    StructField("artist_id", StringType()),
-    StructField("ds", StringType()),
-    StructField("prediction", IntegerType()),
-])
-
-
-def classifier_scoring(spark: SparkSession, base: str) -> DataFrame:
-    """Fit the logistic classifier on all downsampled labelled samples and write a 0/1
+def classifier_scoring(spark: SparkSession, base: str, model_kind: str = "logistic") -> DataFrame:
+    """Fit a classifier (``logistic``, ``l1`` or ``tree``) on all downsampled labelled samples and write a 0/1
     prediction with its four keys for every unlabelled sample."""
     samples = _samples(spark, base)
     labelled = _labelled(samples)
@@ -144,15 +134,14 @@ def classifier_scoring(spark: SparkSession, base: str) -> DataFrame:
     train = (ml.stable_layout(ml.to_vector(kept), ["sample_id"])
              .withColumn("y", F.col("label").cast("double"))
              .select("fv", "y").persist(StorageLevel.MEMORY_AND_DISK))
-    model = ml.logistic_classifier().fit(train)
+    model = ml.CLASSIFIERS[model_kind]().fit(train)
     train.unpersist()
     unlabelled = samples.where(F.col("label").isNull())
     scored = model.transform(ml.to_vector(scaler.transform(unlabelled)))
     out = scored.select("sample_id", "user_id", "song_id", "artist_id", "ds",
                         F.col("prediction").cast("int").alias("prediction"))
     path = output_path(spark, "classifier_scoring", path_tag(base))
-    write_delimited(out, path)
-    return read_delimited(spark, path, SCORES_SCHEMA)
+    return write_delimited(out, path)
 
 
 def prediction_totals(spark: SparkSession, base: str) -> DataFrame:

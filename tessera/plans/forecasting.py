@@ -19,7 +19,7 @@ from tessera.operators import ml
 from tessera.operators.features import FEATURE_COLS
 from tessera.plans import music
 from tessera.session import ensure_checkpoint_dir, output_path, path_tag
-from tessera.sources.sinks import read_delimited, write_delimited, write_table
+from tessera.sources.sinks import write_delimited, write_table
 
 KEYS = ("ds", "artist_id", "gender")
 
@@ -53,6 +53,13 @@ def matrices(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
     return mj, ja
 
 
+def may_june_matrix(spark: SparkSession, base: str) -> DataFrame:
+    """The May-June training matrix alone, checkpointed."""
+    ensure_checkpoint_dir(spark)
+    return music.training_matrix_may_june(music._actions(spark, base), music._songs(spark, base),
+                                          music._calendar(spark, base)).checkpoint(eager=True)
+
+
 def fit_predict(train: DataFrame, test: DataFrame, estimator, drop_last: int = 0,
                 fit_on: str = "train") -> DataFrame:
     """Standardize, fit on train, predict test.
@@ -76,9 +83,9 @@ def fit_predict(train: DataFrame, test: DataFrame, estimator, drop_last: int = 0
                 .withColumn("y", F.col("label").cast("double"))
                 .select("fv", "y").persist(StorageLevel.MEMORY_AND_DISK))
     if fit_rows.isEmpty():
-        # Nothing to learn from: every prediction is 0.
+        # Nothing to learn from, so there is no prediction.
         fit_rows.unpersist()
-        return test.withColumn("prediction", F.lit(0).cast("long"))
+        return test.withColumn("prediction", F.lit(None).cast("long"))
     model = estimator.fit(fit_rows)
     fit_rows.unpersist()
     scored = model.transform(ml.to_vector(test_scaler.transform(test)))
@@ -170,7 +177,7 @@ def regression_backtest(spark: SparkSession, base: str) -> DataFrame:
 
 def regression_holdout_backtest(spark: SparkSession, base: str, n: int = 1300) -> DataFrame:
     """Forest trained on all but the last ``n`` May-June rows, scored on those; writes outliers."""
-    mj, _ = matrices(spark, base)
+    mj = may_june_matrix(spark, base)
     split = ml.tail_holdout(mj, list(KEYS), n).checkpoint(eager=True)
     trees, depth = HOLDOUT_FOREST
     pred = fit_predict(split.where("split = 'train'"), split.where("split = 'test'"),
@@ -187,47 +194,41 @@ def top_artist(matrix: DataFrame) -> str | None:
     return row["artist_id"] if row else None
 
 
-def artist_backtest(spark: SparkSession, base: str) -> DataFrame:
-    """Forest backtest for the artist with the most May-June plays, filtered before
-    scaling and fitting."""
+def artist_backtest(spark: SparkSession, base: str, artist: str | None = None) -> DataFrame:
+    """Forest backtest for one artist (the one with the most May-June plays if none is
+    given), filtered before scaling and fitting."""
     mj, ja = matrices(spark, base)
-    artist = top_artist(mj)
+    artist = artist or top_artist(mj)
     only = F.col("artist_id") == F.lit(artist)
     trees, depth = BACKTEST_FOREST
     pred = fit_predict(mj.where(only), ja.where(only), ml.forest_regressor(trees=trees, depth=depth))
     return pred.select("ds", "gender", F.col("label").alias("actual"), "prediction")
 
 
-FORECAST_SCHEMA = StructType([
-    StructField("artist_id", StringType()),
-    StructField("plays", LongType()),
-    StructField("ds", DateType()),
-])
-
-
 def forecast_plays(train: DataFrame, future: DataFrame, trees: int = FORECAST_FOREST[0],
-                   depth: int = FORECAST_FOREST[1], drop_last: int = 0) -> DataFrame:
-    """Fit a forest on ``train`` and predict daily plays for every ``future`` row."""
+                   depth: int = FORECAST_FOREST[1], drop_last: int = 0,
+                   model: str = "forest") -> DataFrame:
+    """Fit a model (a key of ``ml.REGRESSORS``) on ``train`` and predict daily plays for every ``future`` row."""
     future = future.withColumn("label", F.lit(None).cast("long"))
-    pred = fit_predict(train, future, ml.forest_regressor(trees=trees, depth=depth), drop_last)
+    settings = {"trees": trees, "depth": depth} if model == "forest" else {}
+    pred = fit_predict(train, future, ml.REGRESSORS[model](**settings), drop_last)
     return pred.select("artist_id", F.col("prediction").alias("plays"), "ds")
 
 
 def _write_forecast(spark: SparkSession, df: DataFrame, name: str, base: str) -> DataFrame:
     path = output_path(spark, name, path_tag(base))
-    write_delimited(df, path, order_by=["artist_id", "ds"], single_file=True)
-    return read_delimited(spark, path, FORECAST_SCHEMA)
+    return write_delimited(df, path, order_by=["artist_id", "ds"], single_file=True)
 
 
-def play_forecast(spark: SparkSession, base: str) -> DataFrame:
-    """Forest on both training periods; forecast of September-October written as one
+def play_forecast(spark: SparkSession, base: str, model: str = "forest") -> DataFrame:
+    """A forest, or another model of ``ml.REGRESSORS``, on both training periods; forecast of September-October written as one
     CSV file sorted by artist and day."""
     actions, songs, calendar, activity = _inputs(spark, base)
     mj = music.training_matrix_may_june(actions, songs, calendar, activity).checkpoint(eager=True)
     ja = music.training_matrix_july_august(actions, songs, calendar, activity).checkpoint(eager=True)
     fm = music.forecast_matrix_september_october(actions, songs, calendar, activity).checkpoint(eager=True)
     activity.unpersist()
-    return _write_forecast(spark, forecast_plays(mj.unionByName(ja), fm), "play_forecast", base)
+    return _write_forecast(spark, forecast_plays(mj.unionByName(ja), fm, model=model), "play_forecast", base)
 
 
 def forecast_from_raw_actions(spark: SparkSession, base: str) -> DataFrame:
@@ -245,21 +246,20 @@ def forecast_from_raw_actions(spark: SparkSession, base: str) -> DataFrame:
     write_table(act.artist_daily_plays(activity).hint("rebalance", "ds"),
                 output_path(spark, "pipeline", tag, "artist_daily_plays"), partition_by=["ds"])
     outputs = {
-        "may_june": (music.training_matrix_may_june(actions, songs, calendar, activity), True),
-        "july_august": (music.training_matrix_july_august(actions, songs, calendar, activity), True),
-        "forecast": (music.forecast_matrix_september_october(actions, songs, calendar, activity), False),
+        "may_june": music.training_matrix_may_june(actions, songs, calendar, activity),
+        "july_august": music.training_matrix_july_august(actions, songs, calendar, activity),
+        "forecast": music.forecast_matrix_september_october(actions, songs, calendar, activity),
     }
     written = {}
-    for name, (df, labelled) in outputs.items():
+    for name, df in outputs.items():
         path = output_path(spark, "pipeline", tag, f"matrix_{name}")
-        write_delimited(df, path)
-        written[name] = read_delimited(spark, path, music.matrix_schema(labelled))
+        written[name] = write_delimited(df, path)
     forecast = forecast_plays(written["may_june"].unionByName(written["july_august"]),
                               written["forecast"])
     path = output_path(spark, "pipeline", tag, "forecast")
-    write_delimited(forecast, path, order_by=["artist_id", "ds"], single_file=True)
+    rows = write_delimited(forecast, path, order_by=["artist_id", "ds"], single_file=True)
     activity.unpersist()
-    return read_delimited(spark, path, FORECAST_SCHEMA)
+    return rows
 
 
 # ------------------------------------------------ DuckDB statements of the results
@@ -299,7 +299,7 @@ WHERE (y <> 0 AND ((p - y) / y::DOUBLE) ^ 2 >= 1) OR (y = 0 AND p <> 0)
 def tail_holdout(spark: SparkSession, base: str, n: int = 1300) -> DataFrame:
     """The May-June matrix keys tagged ``test`` for the last ``n`` rows in the order
     (ds, artist_id, gender), ``train`` for the others."""
-    mj, _ = matrices(spark, base)
+    mj = may_june_matrix(spark, base)
     return ml.tail_holdout(mj.select(*KEYS), list(KEYS), n)
 
 

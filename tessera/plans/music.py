@@ -18,7 +18,6 @@ from pyspark.sql.types import (
 
 from tessera.operators import activity as act
 from tessera.operators import features as feat
-from tessera.operators.sizing import broadcast_if_small
 from tessera.plans._sql import (
     ARTIST_ACTIONS,
     ARTIST_DAILY_PLAYS,
@@ -28,7 +27,7 @@ from tessera.plans._sql import (
 )
 from tessera.session import output_path, path_tag
 from tessera.sources.music import log_day_between, typed_calendar, typed_songs
-from tessera.sources.sinks import read_delimited, read_table_at, write_delimited, write_table
+from tessera.sources.sinks import read_table_at, write_delimited, write_table
 from tessera.sources.tables import read_table
 
 # Periods of the forecast, inclusive. 31 August belongs to none of them.
@@ -131,7 +130,7 @@ def action_features(actions: DataFrame, songs: DataFrame, target: feat.Period =
                     *act.action_time_flags()))
     history = act.user_song_history(actions, before=target.start)
     # Six columns per song: a tighter bound than for narrow key tables.
-    catalog = broadcast_if_small(typed_songs(songs), 500_000)
+    catalog = typed_songs(songs)
     joined = (rows.join(history, ["user_id", "song_id"], "left")
               .join(catalog, "song_id", "left"))
     return joined.select(
@@ -145,8 +144,7 @@ def action_feature_table(spark: SparkSession, base: str) -> DataFrame:
     """Write the May-June action feature rows as header-less CSV sorted by user, and return them."""
     df = action_features(_actions(spark, base), _songs(spark, base))
     path = output_path(spark, "action_feature_table", path_tag(base))
-    write_delimited(df, path, order_by=["user_id"])
-    return read_delimited(spark, path, ACTION_FEATURE_SCHEMA).orderBy("user_id")
+    return write_delimited(df, path, order_by=["user_id"])
 
 
 # ---------------------------------------------------------------- profiles
@@ -231,8 +229,7 @@ def forecast_matrix_september_october(actions: DataFrame, songs: DataFrame, cale
 def _write_matrix(spark: SparkSession, df: DataFrame, name: str, base: str,
                   with_label: bool) -> DataFrame:
     path = output_path(spark, name, path_tag(base))
-    write_delimited(df, path)
-    return read_delimited(spark, path, matrix_schema(with_label))
+    return write_delimited(df, path)
 
 
 def _matrix_job(spark: SparkSession, base: str, build, activity: DataFrame, name: str,

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from tessera.session import ensure_checkpoint_dir
 
@@ -35,28 +35,34 @@ def read_table_at(spark: SparkSession, path: str, schema: StructType | None = No
     return df.select(*schema.fieldNames()) if schema is not None else df
 
 
+#: Text is written and read as it is: no trimming, quotes doubled, line breaks quoted,
+#: an empty text quoted and a NULL left out.
+CSV_OPTIONS = {"header": "false", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+               "escape": '"', "emptyValue": '""', "nullValue": ""}
+
+
 def write_delimited(df: DataFrame, path: str, order_by: Sequence[str] = (),
-                    single_file: bool = False) -> None:
-    """Comma-separated rows without a header; NULL becomes an empty field.
-
-    With ``order_by`` the rows are range-partitioned and sorted across tasks, so
-    part files concatenate in order. ``single_file`` checkpoints the sorted
-    partitions first: a plain ``coalesce(1)`` would pull the sort itself into one
-    task, while after the checkpoint the one writing task only concatenates the
-    sorted partitions in order.
+                    single_file: bool = False) -> DataFrame:
+    """Write comma-separated rows without a header and return exactly these rows.
+
+    The rows are computed once, into a checkpoint, which feeds the files and the result.
+    With ``order_by`` they are range-partitioned and sorted across tasks, so part files
+    concatenate in order. For a ``single_file`` one task then only concatenates the sorted
+    partitions.
     """
-    out = df.orderBy(*order_by) if order_by else df
-    if single_file:
-        if order_by:
-            ensure_checkpoint_dir(df.sparkSession)
-            out = out.checkpoint(eager=True)
-        out = out.coalesce(1)
-    out.write.mode("overwrite").option("header", "false").csv(path)
+    ensure_checkpoint_dir(df.sparkSession)
+    rows = (df.orderBy(*order_by) if order_by else df).checkpoint(eager=True)
+    (rows.coalesce(1) if single_file else rows).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    return rows
 
 
 def read_delimited(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read header-less CSV written by ``write_delimited`` back with its types."""
-    return spark.read.schema(schema).option("header", "false").csv(path)
+    # Read as "", a quoted empty text could not be told from a NULL.
+    empty = "\x01"
+    rows = spark.read.schema(schema).options(**CSV_OPTIONS | {"emptyValue": empty}).option("multiLine", "true").csv(path)
+    return rows.select(*[F.when(F.col(f.name) == empty, "").otherwise(F.col(f.name)).alias(f.name)
+                         if f.dataType == StringType() else f.name for f in schema])
 
 
 def write_lines(df: DataFrame, line: F.Column | str, path: str) -> None:

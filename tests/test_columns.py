@@ -102,3 +102,16 @@ def test_no_python_in_plans(spark):
         .queryExecution().executedPlan().toString()
     assert "Python" not in plan
     assert F is not None
+
+
+def test_digits_before_a_line_end_are_no_number(spark):
+    from tessera.functions.columns import int_or_default, parse_compact_date, strict_int
+    from tessera.functions.sql import register_functions
+
+    register_functions(spark)
+    df = spark.createDataFrame([("12\n",), ("12\r",), ("12",), ("20150301\n",)], "s string")
+    rows = df.selectExpr("s", "int_or_default(s) AS sql").collect()
+    assert [r.sql for r in rows] == [9999, 9999, 12, 9999]
+    assert [r[0] for r in df.select(int_or_default("s")).collect()] == [9999, 9999, 12, 9999]
+    assert [r[0] for r in df.select(strict_int("s")).collect()] == [None, None, 12, None]
+    assert [r[0] for r in df.select(parse_compact_date("s")).collect()] == [None] * 4

@@ -131,3 +131,11 @@ def test_pagerank_converged_against_linear_solve(spark):
 ])
 def test_graph_jobs_match_sql(spark, odd_dir, name, sql):
     check_against_sql(getattr(graphs, name)(spark, odd_dir), odd_dir, sql)
+
+
+def test_loops_fail_instead_of_stopping_early(spark):
+    path = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(40, 0)], "src long, dst long")
+    with pytest.raises(RuntimeError):
+        g.pagerank_converged(path, max_rounds=2)
+    with pytest.raises(RuntimeError):
+        g.connected_components(path, max_rounds=1)

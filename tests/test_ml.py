@@ -170,3 +170,11 @@ def test_classifiers_beat_the_majority_label(spark):
     minority = test.agg(F.least(F.avg("label"), 1 - F.avg("label"))).first()[0]
     for row in classifiers.classifier_evaluation(spark, base).collect():
         assert row.error < minority
+
+
+def test_no_training_rows_give_no_score(spark):
+    from tessera.operators import evaluation
+
+    scored = spark.createDataFrame([("a", "d1", 4, None), ("a", "d2", 0, None)], "artist_id string, ds string, actual long, prediction long")
+    row = evaluation.forecast_score(evaluation.entity_error(scored)).first()
+    assert (row.score, row.max_score, row.percent, row.zero_rows) == (None, 2.0, None, 1)

@@ -90,8 +90,6 @@ def test_daily_counts_of_the_sample_day(spark):
     got = act.artist_day_activity(_actions(spark, rows), songs).collect()
     assert [(r.artist_id, r.ds, r.plays, r.downloads, r.collects) for r in got] == \
         [("a1", dt.date(2015, 3, 15), 6, 2, 0)]
-    small = act.artist_day_activity(_actions(spark, rows), songs, max_broadcast_rows=0).collect()
-    assert small == got
 
 
 def test_trend_skips_days_absent_from_the_log(spark):

@@ -38,11 +38,11 @@ def test_read_typed_fails_on_bad_number(spark):
 
 def test_read_by_arity_drops_other_lengths(spark):
     # Invented register lines: 8 fields, 8 plus trailing commas, 7 fields, separators only.
-    path = _file("kzx,jk,lo,ll,12,male,19931221,buStreet\nwf,jk,lo,ll,89,male,19931025,gh,,\n"
+    path = _file("ana,c1,cy,pv,id1,F,19700105,Elm 4\nben,c2,cy,pv,id2,M,19810630,Oak 9,,\n"
                  "a,b,c,d,e,f,g\n,,,\n")
     schema = StructType([StructField("name", StringType()), StructField("birthday", StringType())])
     rows = tx.read_by_arity(spark, path, schema, 8, positions=[0, 6]).collect()
-    assert [tuple(r) for r in rows] == [("kzx", "19931221"), ("wf", "19931025")]
+    assert [tuple(r) for r in rows] == [("ana", "19700105"), ("ben", "19810630")]
 
 
 def test_read_edges_and_projection(spark):
@@ -98,3 +98,15 @@ def test_single_sorted_file(spark):
     with open(os.path.join(out, files[0])) as fh:
         keys = [int(line.split(",")[0]) for line in fh]
     assert keys == sorted(keys) and len(keys) == 5000
+
+
+def test_delimited_text_comes_back_unchanged(spark):
+    from tessera.sources.sinks import read_delimited, write_delimited
+
+    texts = [" padded ", "", None, 'a "quote"', "back\\slash", "two\nlines", "a,b", '"', "\ttab\t", "plain"]
+    df = spark.createDataFrame([(i, t, t) for i, t in enumerate(texts)], "n int, a string, b string")
+    out = os.path.join(tempfile.mkdtemp(prefix="csv-"), "texts")
+    returned = write_delimited(df, out)
+    stored = read_delimited(spark, out, df.schema)
+    for rows in (returned, stored):
+        assert [(r.a, r.b) for r in sorted(rows.collect(), key=lambda r: r.n)] == [(t, t) for t in texts]

@@ -42,11 +42,11 @@ def _brute(rows):
     return sorted(out)
 
 
-@pytest.mark.parametrize("cell,max_cells", [(7, 64), (50, 1024), (1000, 4), (13, 1)])
-def test_pairs_equal_brute_force(spark, cell, max_cells):
+@pytest.mark.parametrize("cell", [1, 7, 13, 50, 1000])
+def test_pairs_equal_brute_force(spark, cell):
     rows = _boxes(cell, 150)
     df = spark.createDataFrame(rows, COLS)
-    got = sorted(tuple(r) for r in spatial.overlap_pairs(df, cell=cell, max_cells=max_cells).collect())
+    got = sorted(tuple(r) for r in spatial.overlap_pairs(df, cell=cell).collect())
     assert got == _brute(rows)
 
 

@@ -115,3 +115,30 @@ def test_visit_parse_stream(spark, small_dir):
     got = spark.read.parquet(f"{out}/t")
     assert sorted(tuple(r) for r in got.select(*valid_visits(parse_visits(log)).columns).collect()) == want
     assert got.count() + spark.read.parquet(f"{out}/q").count() == log.count()
+
+
+def test_a_batch_stopped_while_replacing_days_loses_nothing(spark, staged, small_dir, monkeypatch):
+    raw, paths, late = staged
+    songs = spark.read.parquet(f"{small_dir}/songs.parquet")
+    out = tempfile.mkdtemp(prefix="out-")
+    whole = sa._overwrite_partitions
+
+    def stopped(df, path, by):
+        # As if the process had ended between deleting the old days and writing the new ones.
+        rows = df.collect()
+        whole(spark.createDataFrame(rows[:1], df.schema), path, by)
+        raise RuntimeError("stopped")
+
+    def run():
+        stream = spark.readStream.schema(raw.schema).parquet(os.path.dirname(paths[0]))
+        sa.artist_daily_plays_stream(stream, songs, f"{out}/t", f"{out}/c").awaitTermination()
+
+    monkeypatch.setattr(sa, "_overwrite_partitions", stopped)
+    with pytest.raises(Exception, match="stopped"):
+        run()
+    monkeypatch.setattr(sa, "_overwrite_partitions", whole)
+    run()
+    stored = spark.read.schema(raw.schema).parquet(os.path.dirname(paths[0]))
+    want = sorted(tuple(r) for r in act.artist_daily_plays(act.artist_day_activity(stored, songs)).collect())
+    got = sorted(tuple(r) for r in spark.read.parquet(f"{out}/t").select("artist_id", "ds", "plays").collect())
+    assert got == want
