@@ -3,7 +3,7 @@
 All n-grams have one global order (that of their hashes), which is cut into fragments:
 vertical partitions. A document's set falls into a segment for each fragment. Two sets
 that are similar enough differ in few n-grams, so with more fragments than differences at
-least one segment is the same in both. Sets with a segment in common form clusters; inside
+least one segment is the same in both. Sets with such a segment in common form clusters; inside
 a cluster the overlap of each pair is counted fragment by fragment and summed, which gives
 the exact similarity. Only a tree of the links found leaves a task, never all pairs.
 
@@ -50,8 +50,9 @@ def size_classes(percent: int) -> tuple[list[int], list[int], list[int]]:
         low.append(low[-1] * 3 // 2 + 1)
         most = (low[-1] - 1) * (100 - percent) // percent
         differ.append(most)
-        # Some more than needed, since a few segments may be empty.
-        fragments.append(most + 1 + -(-most // 10))
+        # More than needed, so that a linked pair has many equal segments and each set can
+        # do without some.
+        fragments.append(most + 1 + -(-most // 2))
     return low, fragments, differ
 
 
@@ -80,14 +81,21 @@ def shingle_sets(texts: Texts, size: int) -> list[np.ndarray]:
     return out
 
 
-def segment_keys(grams: np.ndarray, percent: int) -> np.ndarray:
-    """A key for each non-empty segment of the set, in every size class it takes part in.
+def segment_keys(grams: np.ndarray, percent: int) -> list[tuple[np.ndarray, int]]:
+    """Keys of the non-empty segments of the set, smallest segments first, in every size class
+    it takes part in; and how many of them it can do without.
+
+    A set with ``e`` segments of which a linked one can change ``d`` has ``e - d`` in common
+    with it. If both leave out ``e - d - 1`` of theirs, the first in an order that holds for
+    all keys, at least the last common one stays in both.
 
     Sets linked with no equal segment but empty ones both have few non-empty segments; such
     a set is cut again in another order, so that the pair meets there.
     """
     low, fragments, differ = size_classes(percent)
     n = len(grams)
+    if not n:
+        return []
     own = int(np.searchsorted(low, n, "right")) - 1
     least = -(-n * percent // 100)
     keys = []
@@ -97,16 +105,37 @@ def segment_keys(grams: np.ndarray, percent: int) -> np.ndarray:
         for salt in range(_SALTS + 1):
             tag = np.uint64((c << 8 | salt) << 40)
             if salt == _SALTS:
-                keys.append(mix(np.array([tag])))
+                keys.append((mix(np.array([tag])), 0))
                 break
             order = grams if salt == 0 else np.sort(mix(grams + np.uint64(salt)))
             part = ((order >> np.uint64(32)) * np.uint64(fragments[c]) >> np.uint64(32)).astype(np.int64)
             edge = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
             sums = np.add.reduceat(mix(order), edge)
-            keys.append(mix(sums + mix(part[edge].astype(np.uint64) + tag)))
+            key = mix(sums + mix(part[edge].astype(np.uint64) + tag))
+            keys.append((key[np.lexsort([key, np.diff(edge, append=n)])], max(0, len(edge) - differ[c] - 1)))
             if len(edge) > differ[c]:
                 break
-    return np.unique(np.concatenate(keys))
+    return keys
+
+
+def _all_keys(sets: list[np.ndarray], percent: int) -> np.ndarray:
+    return np.concatenate([np.zeros(0, np.uint64), *[key for s in sets for key, _ in segment_keys(s, percent)]])
+
+
+def _needed_keys(sets: list[np.ndarray], percent: int, shared: SharedHashes) -> list[np.ndarray]:
+    """Per set the keys it may share with others, without those it can do without. Keys that
+    others may have are left out first: a set with few of them needs none."""
+    levels = [segment_keys(s, percent) for s in sets]
+    every = [key for own in levels for key, _ in own]
+    found = shared(np.concatenate([np.zeros(0, np.uint64), *every]))
+    out, at = [], 0
+    for own in levels:
+        needed = [np.zeros(0, np.uint64)]
+        for key, spare in own:
+            needed.append(key[found[at:at + len(key)]][spare:])
+            at += len(key)
+        out.append(np.concatenate(needed))
+    return out
 
 
 def _set_hashes(sets: list[np.ndarray]) -> np.ndarray:
@@ -119,13 +148,12 @@ def _set_rows(batches, measure: Measure, shared: SharedHashes):
     for batch, texts in slices(batches, "text"):
         sets = shingle_sets(texts, measure.words)
         hashes = _set_hashes(sets)
-        keys = [segment_keys(s, measure.percent) if len(s) else s for s in sets]
-        found = shared(np.concatenate(keys))
-        at = np.concatenate([[0], np.cumsum(found)])[np.cumsum([0, *map(len, keys)])]
+        keys = _needed_keys(sets, measure.percent, shared)
+        at = np.cumsum([0, *map(len, keys)])
         yield pa.RecordBatch.from_arrays(
             [batch.column(batch.schema.get_field_index("doc_id")), pa.array([len(s) for s in sets], pa.int64()),
              pa.array(hashes[:, 0].copy()), pa.array(hashes[:, 1].copy()),
-             pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(np.concatenate(keys)[found].view(np.int64)))],
+             pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(np.concatenate(keys).view(np.int64)))],
             names=["doc_id", "n_shingles", "set_a", "set_b", "keys"])
 
 
@@ -194,7 +222,7 @@ def linked_components(docs: DataFrame, measure: Measure | None = None, filter_bi
 
     def keys(batches):
         for _, texts in slices(batches, "text"):
-            yield np.concatenate([segment_keys(s, measure.percent) if len(s) else s for s in shingle_sets(texts, measure.words)])
+            yield _all_keys(shingle_sets(texts, measure.words), measure.percent)
 
     shared = shared_hashes(docs.select("text"), keys, filter_bits, probes=1)
     rows = staged(docs.mapInArrow(lambda b: _set_rows(b, measure, shared),

@@ -60,6 +60,28 @@ def test_linked_components(make, size, percent):
     assert kept == sorted({doc for doc, _, component in want if doc == component})
 
 
+@pytest.mark.parametrize("percent", [80, 90])
+def test_linked_sets_keep_a_common_key(percent):
+    import numpy as np
+
+    from tessera.llm.buffers import mix
+
+    pick, linked = np.random.default_rng(1), 0
+    for _ in range(2_000):
+        size = int(pick.integers(1, 300))
+        changed = int(pick.integers(0, size // 4 + 1))
+        a = np.unique(mix(pick.integers(0, 1 << 60, size).astype(np.uint64)))
+        b = np.unique(np.concatenate([pick.permutation(a)[changed // 2:], mix(pick.integers(0, 1 << 60, changed - changed // 2).astype(np.uint64))]))
+        both = len(np.intersect1d(a, b))
+        if 100 * both < percent * (len(a) + len(b) - both):
+            continue
+        linked += 1
+        common = np.intersect1d(ngram_join._all_keys([a], percent), ngram_join._all_keys([b], percent))
+        for shared in (lambda h: np.ones(len(h), bool), lambda h, common=common: np.isin(h, common)):
+            assert len(np.intersect1d(*ngram_join._needed_keys([a, b], percent, shared)))
+    assert linked > 500
+
+
 @pytest.mark.parametrize("keep_first", [False, True])
 def test_shared_lines(make, keep_first):
     rows = [r for r in TEXTS if r[0] is not None]
