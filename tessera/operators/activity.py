@@ -179,3 +179,23 @@ def user_song_history(actions: DataFrame, before: str = "2015-05-01",
         F.count_if(play & (F.col("is_rest") == 1)).alias("rest_plays"),
         F.count_if(play & (F.col("is_night") == 1)).alias("night_plays"),
     )
+
+def weekly_chart(actions: DataFrame, songs: DataFrame, size: int = 100) -> DataFrame:
+    """Per week (Monday to Sunday) the catalog songs among the ``size`` most played.
+
+    Songs with equal plays share a place, so a chart can hold more than ``size`` songs.
+    ``previous_place`` is the place in the calendar week before, NULL if the song was not
+    on that chart; ``weeks_on_chart`` counts charts with the song so far.
+    """
+    week = F.date_trunc("week", "ds").cast("date")
+    plays = (valid_actions(actions).where(F.col("action_type") == PLAY)
+             .groupBy(week.alias("week_start"), "song_id").agg(F.count(F.lit(1)).alias("plays"))
+             .join(song_artists(songs), "song_id"))
+    # Spark cuts each task's rows to the chart size before they meet in a week's window.
+    chart = (plays.withColumn("place", F.rank().over(Window.partitionBy("week_start").orderBy(F.desc("plays"))))
+             .where(F.col("place") <= size))
+    by_song = Window.partitionBy("song_id").orderBy("week_start")
+    week_before = F.lag("week_start").over(by_song) == F.date_sub("week_start", 7)
+    return chart.select("week_start", "song_id", "artist_id", "plays", "place",
+                        F.when(week_before, F.lag("place").over(by_song)).alias("previous_place"),
+                        F.row_number().over(by_song).alias("weeks_on_chart"))

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.session import ensure_checkpoint_dir
@@ -203,3 +203,43 @@ def label_vertices(values: DataFrame, names: DataFrame, id_col: str = "account_i
     cols = value_cols or tuple(c for c in values.columns if c != "id")
     return (values.join(named, "id")
             .select(F.col("id").alias(id_col), name_col, *cols))
+
+def follow_suggestions(edges: DataFrame, accounts: DataFrame, size: int = 10) -> DataFrame:
+    """For every account the ``size`` accounts it does not follow that most of those it follows
+    do follow (``common``); the smaller id first on a tie.
+
+    Repeated edges and accounts count once, self-loops not at all. The ids in between need
+    not be in ``accounts``.
+    """
+    ensure_checkpoint_dir(edges.sparkSession)
+    known = accounts.where("account_id is not null").groupBy("account_id").agg(F.min("handle").alias("handle"))
+    # Checkpointed on both sides of the join, so Spark can split a much followed account.
+    follows = edges.where("src <> dst").distinct().checkpoint(eager=True)
+    ids = known.select("account_id")
+    first = follows.join(ids, follows.src == ids.account_id, "left_semi").select(F.col("src").alias("account_id"), F.col("dst").alias("mid"))
+    second = follows.join(ids, follows.dst == ids.account_id, "left_semi").select(F.col("src").alias("mid"), F.col("dst").alias("suggested_id"))
+    common = (first.join(second, "mid").where("account_id <> suggested_id")
+              .groupBy("account_id", "suggested_id").agg(F.count(F.lit(1)).alias("common")))
+    already = follows.select(F.col("src").alias("account_id"), F.col("dst").alias("suggested_id"))
+    best = Window.partitionBy("account_id").orderBy(F.desc("common"), "suggested_id")
+    top = (common.join(already, ["account_id", "suggested_id"], "left_anti")
+           .withColumn("place", F.row_number().over(best)).where(F.col("place") <= size))
+    return (top.join(known.withColumnRenamed("account_id", "suggested_id"), "suggested_id")
+            .select("account_id", "place", "suggested_id", "handle", "common"))
+
+
+def influence(edges: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Per account with an edge: followers and followed ids (distinct, without itself),
+    converged rank, component with its size, and triangles."""
+    ensure_checkpoint_dir(edges.sparkSession)
+    pairs = edges.where("src <> dst").distinct()
+    followers = pairs.groupBy(F.col("dst").alias("id")).agg(F.count(F.lit(1)).alias("followers"))
+    following = pairs.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("following"))
+    components = connected_components(edges).checkpoint(eager=True)
+    sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    report = components.join(sizes, "component").join(pagerank_converged(edges), "id")
+    for counts in (followers, following, triangle_count(edges)):
+        report = report.join(counts, "id", "left")
+    report = report.fillna(0, ["followers", "following", "triangles"])
+    return label_vertices(report, accounts, value_cols=(
+        "followers", "following", "rank", "component", "component_size", "triangles"))

@@ -12,6 +12,8 @@ import json
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -53,13 +55,11 @@ def kmeans(points: DataFrame, centers: Sequence[Sequence[float]], threshold: flo
     pts = points.select(col).persist(StorageLevel.MEMORY_AND_DISK)
     current = [list(map(float, c)) for c in centers]
     for _ in range(max_rounds):
-        means = (pts.select(nearest(col, current).alias("cluster"), col)
-                 .select("cluster", F.posexplode(col).alias("dim", "x"))
-                 .groupBy("cluster", "dim").agg(F.avg("x").alias("m"))
-                 .collect())
+        means = (pts.groupBy(nearest(col, current).alias("cluster"))
+                 .agg(Summarizer.mean(array_to_vector(col)).alias("m")).collect())
         moved = [list(c) for c in current]
         for r in means:
-            moved[r["cluster"]][r["dim"]] = r["m"]
+            moved[r["cluster"]] = r["m"].toArray().tolist()
         shift = sum(sum((a - b) ** 2 for a, b in zip(old, new)) for old, new in zip(current, moved))
         current = moved
         if shift <= threshold:
@@ -86,13 +86,9 @@ def logistic_gradient_descent(points: DataFrame, rounds: int = 10, dims: int | N
         wl = _lit_array(w)
         dot = F.aggregate(F.zip_with(F.col(col), wl, lambda a, b: a * b), F.lit(0.0), lambda s, v: s + v)
         coef = F.col("y") * (F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("y") * dot)) - F.lit(1.0))
-        # The per-row coefficient is projected before the explode, so it is computed
-        # once per row; the sum per dimension is partially aggregated in each task.
-        grad = (pts.select(col, coef.alias("c"))
-                .select("c", F.posexplode(col).alias("dim", "x"))
-                .groupBy("dim").agg(F.sum(F.col("x") * F.col("c")).alias("g"))
-                .collect())
-        for r in grad:
-            w[r["dim"]] -= r["g"]
+        # The coefficient is a column of its own, so it is computed once per row.
+        step = pts.select(col, coef.alias("c")).select(F.transform(col, lambda x: x * F.col("c")).alias("g"))
+        for r in step.groupBy(F.lit("all")).agg(Summarizer.sum(array_to_vector("g")).alias("g")).collect():
+            w = [a - b for a, b in zip(w, r["g"].toArray().tolist(), strict=True)]
     pts.unpersist()
     return w

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -49,12 +50,13 @@ class Scaler:
 
 def fit_scaler(df: DataFrame, col: str = "features") -> Scaler:
     """Mean and sample deviation (divisor n - 1) of every position over the rows of ``df``."""
-    stats = (df.select(F.posexplode(col).alias("pos", "x"))
-             .groupBy("pos").agg(F.avg("x").alias("m"), F.stddev_samp("x").alias("s"))
-             .orderBy("pos").collect())
-    means = tuple(float(r["m"]) if r["m"] is not None else 0.0 for r in stats)
-    stds = tuple(float(r["s"]) if r["s"] is not None and r["s"] == r["s"] else 0.0 for r in stats)
-    return Scaler(means, stds)
+    # Grouped by a constant, an empty table has no row instead of failing.
+    stats = (df.where(F.col(col).isNotNull()).groupBy(F.lit("all"))
+             .agg(Summarizer.metrics("mean", "std").summary(array_to_vector(F.col(col).cast("array<double>"))).alias("s"))
+             .first())
+    if stats is None:
+        return Scaler((), ())
+    return Scaler(tuple(stats["s"]["mean"].toArray().tolist()), tuple(stats["s"]["std"].toArray().tolist()))
 
 
 def pairwise_products(col: str = "features") -> F.Column:

@@ -5,11 +5,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tessera.operators import graph as g
 from tessera.session import output_path, path_tag
-from tessera.sources.sinks import write_lines
+from tessera.sources.sinks import read_delimited, write_delimited, write_lines
 from tessera.sources.tables import read_table
+from tessera.sources.text import read_edges
+
+ACCOUNT_SCHEMA = StructType([StructField("account_id", LongType()), StructField("handle", StringType())])
 
 
 def _edges(spark: SparkSession, base: str) -> DataFrame:
@@ -61,6 +65,21 @@ def edge_list_export(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.text(path).select(F.col("value").alias("line"))
 
 
+def follow_suggestions(spark: SparkSession, base: str) -> DataFrame:
+    """Ten accounts for every account to follow, by how many of those it follows do."""
+    return g.follow_suggestions(_edges(spark, base), _accounts(spark, base))
+
+
+def account_influence_report(spark: SparkSession, base: str) -> DataFrame:
+    """Rank, component, triangles and follower counts of every connected account, computed
+    from text files: ``src dst`` lines and comma-separated accounts, which it writes first."""
+    folder = output_path(spark, "account_influence", path_tag(base))
+    write_lines(_edges(spark, base), edge_line(), f"{folder}/edges")
+    write_delimited(_accounts(spark, base).select("account_id", "handle"), f"{folder}/accounts")
+    edges = read_edges(spark, f"{folder}/edges")
+    return g.influence(edges, read_delimited(spark, f"{folder}/accounts", ACCOUNT_SCHEMA))
+
+
 # ------------------------------------------------ DuckDB statements of the results
 
 FOLLOWER_ADJACENCY_SQL = """
@@ -107,3 +126,18 @@ SELECT a.account_id, a.handle, c.triangles FROM c JOIN accounts a ON a.account_i
 """
 
 EDGE_LIST_EXPORT_SQL = "SELECT src::VARCHAR || ' ' || dst::VARCHAR AS line FROM follows"
+
+FOLLOW_SUGGESTIONS_SQL = """
+WITH f AS (SELECT DISTINCT src, dst FROM follows WHERE src <> dst),
+known AS (SELECT account_id, min(handle) AS handle FROM accounts GROUP BY account_id),
+common AS (
+  SELECT a.src AS account_id, b.dst AS suggested_id, count(*) AS common
+  FROM f a JOIN f b ON b.src = a.dst
+  WHERE a.src <> b.dst AND a.src IN (SELECT account_id FROM known) AND NOT EXISTS (
+    SELECT 1 FROM f WHERE f.src = a.src AND f.dst = b.dst)
+  GROUP BY ALL)
+SELECT c.account_id, row_number() OVER (PARTITION BY c.account_id ORDER BY common DESC, suggested_id) AS place,
+       suggested_id, handle, common
+FROM common c JOIN known k ON k.account_id = c.suggested_id
+QUALIFY place <= 10
+"""

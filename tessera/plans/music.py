@@ -264,6 +264,22 @@ def artist_forecast_matrix(spark: SparkSession, base: str) -> DataFrame:
                        "artist_forecast_matrix", False)
 
 
+def weekly_song_chart(spark: SparkSession, base: str) -> DataFrame:
+    """The weekly top 100 songs with their place in the week before and weeks on the chart."""
+    return act.weekly_chart(_actions(spark, base), _songs(spark, base))
+
+
+def song_trend(spark: SparkSession, base: str) -> DataFrame:
+    """The artist trend with the initial plays of the most played catalog song on each row
+    (the smallest id on a tie, NULL if no catalog song was played)."""
+    actions, songs = _actions(spark, base), _songs(spark, base)
+    top = (act.plays_per_song(actions).join(songs.select("song_id").distinct(), "song_id")
+           .orderBy(F.desc("plays"), "song_id").first())
+    if top is None:
+        return act.artist_trend(actions, songs).withColumn("song_init_plays", F.lit(None).cast("int"))
+    return act.artist_trend(actions, songs, song=top["song_id"])
+
+
 # ------------------------------------------------ DuckDB statements of the results
 
 ARTIST_TREND_SQL = f"""
@@ -463,3 +479,27 @@ TRAINING_MATRIX_JULY_AUGUST_SQL = _matrix_sql(("2015-05-01", "2015-06-30"),
                                               ("2015-07-01", "2015-08-30"), True)
 FORECAST_MATRIX_SQL = _matrix_sql(("2015-07-01", "2015-08-30"),
                                   ("2015-09-01", "2015-10-30"), False)
+
+WEEKLY_SONG_CHART_SQL = f"""
+WITH plays AS (
+  SELECT date_trunc('week', d)::DATE AS week_start, song_id, artist_id, count(*) AS plays
+  FROM ({VALID_ACTIONS}) JOIN (SELECT DISTINCT song_id, artist_id FROM songs) USING (song_id)
+  WHERE action_type = 1 GROUP BY ALL),
+chart AS (
+  SELECT *, rank() OVER (PARTITION BY week_start ORDER BY plays DESC) AS place
+  FROM plays QUALIFY place <= 100)
+SELECT c.week_start, c.song_id, c.artist_id, c.plays, c.place, p.place AS previous_place,
+       (SELECT count(*) FROM chart o WHERE o.song_id = c.song_id AND o.week_start <= c.week_start) AS weeks_on_chart
+FROM chart c LEFT JOIN chart p ON p.song_id = c.song_id AND p.week_start = c.week_start - 7
+"""
+
+SONG_TREND_SQL = f"""
+WITH top AS (
+  SELECT song_id FROM song_actions
+  WHERE action_type = 1 AND song_id IN (SELECT song_id FROM songs WHERE song_id IS NOT NULL)
+  GROUP BY song_id ORDER BY count(*) DESC, song_id LIMIT 1)
+SELECT t.*, (SELECT max(CASE WHEN regexp_full_match(song_init_plays, '[0-9]+')
+                             THEN coalesce(try_cast(song_init_plays AS INTEGER), 9999) ELSE 9999 END)
+             FROM songs WHERE song_id = (SELECT song_id FROM top)) AS song_init_plays
+FROM ({ARTIST_TREND_SQL}) t
+"""

@@ -139,3 +139,17 @@ def test_loops_fail_instead_of_stopping_early(spark):
         g.pagerank_converged(path, max_rounds=2)
     with pytest.raises(RuntimeError):
         g.connected_components(path, max_rounds=1)
+
+def test_suggestions_match_sql_on_odd_rows(spark, odd_dir):
+    check_against_sql(graphs.follow_suggestions(spark, odd_dir), odd_dir, graphs.FOLLOW_SUGGESTIONS_SQL)
+
+
+def test_influence_from_text_files_agrees_with_the_single_jobs(spark, small_dir):
+    got = {r.account_id: r for r in graphs.account_influence_report(spark, small_dir).collect()}
+    for job, column in ((graphs.pagerank_converged, "rank"), (graphs.connected_components, "component")):
+        want = {r.account_id: (r.handle, r[column]) for r in job(spark, small_dir).collect()}
+        assert {i: (r.handle, pytest.approx(r[column], rel=1e-3)) for i, r in got.items()} == want
+    pairs = {(r.src, r.dst) for r in spark.read.parquet(f"{small_dir}/follows.parquet").collect() if r.src != r.dst}
+    assert all(r.followers == sum(b == i for _, b in pairs) for i, r in list(got.items())[:50])
+    triangles = {r.account_id: r.triangles for r in graphs.triangle_count(spark, small_dir).collect()}
+    assert {i: r.triangles for i, r in got.items()} == {i: triangles.get(i, 0) for i in got}

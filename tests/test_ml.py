@@ -178,3 +178,10 @@ def test_no_training_rows_give_no_score(spark):
     scored = spark.createDataFrame([("a", "d1", 4, None), ("a", "d2", 0, None)], "artist_id string, ds string, actual long, prediction long")
     row = evaluation.forecast_score(evaluation.entity_error(scored)).first()
     assert (row.score, row.max_score, row.percent, row.zero_rows) == (None, 2.0, None, 1)
+
+
+def test_learners_accept_an_empty_table(spark):
+    none = spark.createDataFrame([], "features array<double>, label double")
+    assert ml.fit_scaler(none).means == ()
+    assert it.logistic_gradient_descent(none, 2, dims=3) == [0.0] * 3
+    assert it.kmeans(none, [[1.0, 2.0]]) == [[1.0, 2.0]]

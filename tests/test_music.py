@@ -28,6 +28,8 @@ CASES = [
     ("artist_training_matrix_may_june", music.TRAINING_MATRIX_MAY_JUNE_SQL, False),
     ("artist_training_matrix_july_august", music.TRAINING_MATRIX_JULY_AUGUST_SQL, False),
     ("artist_forecast_matrix", music.FORECAST_MATRIX_SQL, False),
+    ("weekly_song_chart", music.WEEKLY_SONG_CHART_SQL, False),
+    ("song_trend", music.SONG_TREND_SQL, False),
 ]
 
 

@@ -2,6 +2,7 @@
 parsing edge cases, and the jobs against DuckDB statements."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tessera.operators import text
 from tessera.plans import guests, web
@@ -83,3 +84,12 @@ def test_web_jobs_match_sql(spark, odd_dir, name):
 @pytest.mark.parametrize("name", ["guest_zodiac_signs", "guest_zodiac_histogram", "guest_count"])
 def test_guest_jobs_match_sql(spark, odd_dir, name):
     check_against_sql(getattr(guests, name)(spark, odd_dir), odd_dir, getattr(guests, name.upper() + "_SQL"))
+
+def test_site_traffic_matches_sql_on_odd_rows(spark, odd_dir):
+    check_against_sql(web.site_traffic_report(spark, odd_dir), odd_dir, web.SITE_TRAFFIC_REPORT_SQL, digits=9)
+
+
+def test_site_of_url(spark):
+    urls = ["http://WWW.a.test/x", "www.a.test", "a/b://c", "", "x://", "http://b.test?u=http://c/"]
+    rows = spark.createDataFrame([(u,) for u in urls], "url string").select(text.site_of(F.col("url"))).collect()
+    assert [r[0] for r in rows] == ["www.a.test", "www.a.test", "c", "", "", "b.test?u=http:"]
