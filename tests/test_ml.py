@@ -185,3 +185,13 @@ def test_learners_accept_an_empty_table(spark):
     assert ml.fit_scaler(none).means == ()
     assert it.logistic_gradient_descent(none, 2, dims=3) == [0.0] * 3
     assert it.kmeans(none, [[1.0, 2.0]]) == [[1.0, 2.0]]
+
+
+@pytest.mark.parametrize("job", ["lasso_regressor", "ridge_regressor", "tree_regressor"])
+def test_regressors_beat_the_mean_label(spark, job):
+    base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    train, test = forecasting.matrices(spark, base)
+    mean = train.agg(F.avg("label")).first()[0]
+    rows = getattr(forecasting, job)(spark, base).collect()
+    assert len(rows) == test.count() > 0
+    assert sum((r.prediction - r.actual) ** 2 for r in rows) < sum((mean - r.actual) ** 2 for r in rows)
