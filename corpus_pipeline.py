@@ -1,9 +1,10 @@
 """From raw documents to packed training sequences.
 
 The stages run in order, each over all that the one before it kept: toxic documents go,
-lines that many documents share go, one document of each group of near duplicates stays,
-passages that an earlier document has go, and what is left is packed into sequences of
-2,048 tokens. Every stage but the last returns the columns of its input.
+lines that many documents share stay only where they stand first, one document of each
+group of near duplicates stays, passages that an earlier document has go, and what is left
+is packed into sequences of 2,048 tokens. Every stage but the last returns the columns of
+its input.
 """
 
 from __future__ import annotations
@@ -29,9 +30,10 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without the lines that ten or more of them have."""
+    """Documents in which lines that ten or more of them have stand only the first time, so
+    that one copy of a text found that often is left."""
     scratch.find_package(spark)
-    return _sized(line_dedup.drop_shared_lines(docs), docs)
+    return _sized(line_dedup.drop_shared_lines(docs, keep_first=True), docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -113,7 +113,7 @@ def drop_shared_lines(docs: DataFrame, min_documents: int = 10, min_length: int
                 .where(F.col("n") >= min_documents).select("line", "first_doc"))
     lost = (suspects.join(repeated, "line")
             .groupBy(F.col("doc_id").alias("lost_doc"), F.col("text_hash").alias("lost_hash"))
-            .agg(F.collect_set(F.struct("line", (F.col("doc_id") == F.col("first_doc")).alias("first"))).alias("lost_lines")))
+            .agg(F.collect_set(F.struct("line", F.col("doc_id").eqNullSafe(F.col("first_doc")).alias("first"))).alias("lost_lines")))
     joined = (docs.join(lost, docs.doc_id.eqNullSafe(lost.lost_doc) & (F.xxhash64(docs.text) == lost.lost_hash), "left")
               .select(*[docs[c] for c in docs.columns], "lost_lines"))
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)

@@ -146,7 +146,7 @@ def _stretch_rows(batches, shared: SharedHashes, length: int, parts: int = 0):
         raw, size = memoryview(texts.data), (end - start + length - 1).astype(np.int32)
         edges = np.flatnonzero(np.append(True, np.diff(part[one]) != 0)) if len(one) else one
         rows = []
-        for a, b in zip(edges.tolist(), [*edges[1:].tolist(), len(one)], strict=True):
+        for a, b in zip(edges.tolist(), [*edges[1:].tolist(), len(one)] if len(one) else [], strict=True):
             own = one[a:b]
             rows.append(pack(b"".join([np.int32(len(own)).tobytes(), size[own].tobytes(), doc[own].tobytes(), last[a:b].tobytes(),
                                        *[raw[x:y] for x, y in zip(start[own].tolist(), (start + size)[own].tolist(), strict=True)]])))

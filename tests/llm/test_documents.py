@@ -6,6 +6,7 @@ from collections import Counter
 
 import pytest
 
+import corpus_pipeline
 from tessera.llm import licenses, line_dedup, ngram_join, quality, ranked_search, repeated_bytes, toxicity
 from tests.llm.conftest import TEXTS
 
@@ -103,6 +104,15 @@ def test_shared_lines(make, keep_first):
     assert sorted((r.doc_id, r.text, r.n_lines) for r in got.collect()) == sorted(want)
 
 
+def test_a_text_with_many_copies_reaches_packing_once(spark, make):
+    text = "The old mill stands by the river and nobody has opened its door.\nIts wheel turned for the last time in a dry summer."
+    docs = make([(i, text) for i in range(12)] + [(50, "Another text that nothing else repeats, not even in part.")])
+    names = [name for name, _ in corpus_pipeline.STAGES]
+    for _, stage in corpus_pipeline.STAGES[names.index("line dedup"):names.index("packing")]:
+        docs = stage(spark, docs, "")
+    assert [r.text for r in docs.collect() if r.text and "mill" in r.text] == [text]
+
+
 @pytest.mark.parametrize("length", [20, 50])
 def test_repeated_bytes(make, length):
     rows = [r for r in TEXTS if r[0] is not None and len(r[1] or "") < 10_000] + _near_copies()[:60]
