@@ -2,14 +2,18 @@
 
 How well a text compresses tells repetition (very well) and noise such as encoded
 binary data (hardly at all) apart from prose. The ratio depends on length, so each band
-of lengths has its own limits. Whole texts and fixed chunks of them are measured: a
-chunk shows a long repetitive or noisy stretch that a long text hides.
+of lengths has its own limits, taken from the ratios that are usual in the corpus: text
+broken up by symbols compresses only somewhat better than prose of its length. Whole texts
+and fixed chunks of them are measured: a chunk shows a long repetitive or noisy stretch that
+a long text hides.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_right
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
+from hashlib import blake2b
+from math import log2
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +24,8 @@ from tessera.llm.buffers import SpanHasher, Texts, is_space, lines, mix, rows_of
 from tessera.llm.scratch import documents
 
 SYMBOLS = "#*$%&|<>"
+RATIO_STEPS = 2_000
+LEAST_DEVIATION = 0.005
 
 
 @dataclass(frozen=True)
@@ -27,9 +33,14 @@ class CompressionBands:
     """Accepted ratios of compressed to plain size.
 
     ``limits[i]`` holds the least and the greatest ratio for texts of at least
-    ``from_bytes[i]`` bytes. A text is refused if its own ratio lies outside, or that of
-    more than ``bad_share`` of its chunks of ``chunk`` bytes (a last chunk under half that
-    size is left to the whole text's ratio).
+    ``from_bytes[i]`` bytes, whatever the corpus. ``usual`` holds narrower ones measured on a
+    corpus, by length: ``per_doubling`` bands for each doubling, in which ratios may be
+    ``distance`` times the usual deviation away from the median. Bands with fewer than
+    ``least_texts`` different texts have none.
+
+    A text is refused if its own ratio lies outside, or that of more than ``bad_share`` of its
+    chunks of ``chunk`` bytes (a last chunk under half that size is left to the whole text's
+    ratio).
     """
 
     from_bytes: tuple[int, ...] = (0, 512, 2_048, 8_192, 32_768)
@@ -37,10 +48,58 @@ class CompressionBands:
     chunk: int = 4_096
     bad_share: float = 0.5
     level: int = 3
+    per_doubling: int = 4
+    distance: float = 4.0
+    least_texts: int = 30
+    usual: dict[int, tuple[float, float]] = field(default_factory=dict)
+
+    def band(self, size: int) -> int:
+        return int(self.per_doubling * log2(max(1, size)))
 
     def within(self, size: int, packed: int) -> bool:
         low, high = self.limits[bisect_right(self.from_bytes, size) - 1]
-        return low * size <= packed <= high * size
+        least, most = self.usual.get(self.band(size), (low, high))
+        return max(low, least) * size <= packed <= min(high, most) * size
+
+    def chunks(self, raw: bytes) -> list[bytes]:
+        parts = [raw[a:a + self.chunk] for a in range(0, len(raw), self.chunk)]
+        return [c for c in parts if 2 * len(c) >= self.chunk]
+
+
+def _ratios(batches, bands: CompressionBands):
+    """Hash, band and ratio (in steps) of each text and each of its chunks."""
+    pack = zstandard.ZstdCompressor(level=bands.level).compress
+    for _, texts in slices(batches, "text"):
+        parts = {part for i in range(len(texts)) for part in (texts[i], *bands.chunks(texts[i])) if part}
+        rows = [(int.from_bytes(blake2b(p, digest_size=8).digest(), "little", signed=True), bands.band(len(p)),
+                 round(RATIO_STEPS * len(pack(p)) / len(p))) for p in parts]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([r[i] for r in rows], kind) for i, kind in enumerate((pa.int64(), pa.int32(), pa.int32()))],
+            names=["part", "band", "step"])
+
+
+def _median(values: np.ndarray, counts: np.ndarray) -> float:
+    order = np.argsort(values)
+    total = np.cumsum(counts[order])
+    return float(values[order][np.searchsorted(total, total[-1] / 2)])
+
+
+def measured_bands(docs: DataFrame, bands: CompressionBands | None = None) -> CompressionBands:
+    """``bands`` with the usual ratios of all texts of ``docs``. Copies of a text count once, so
+    that a text found very often does not set the limits for all others."""
+    bands = bands or CompressionBands()
+    steps = (docs.select("text").mapInArrow(lambda b: _ratios(b, bands), "part long, band int, step int")
+             .distinct().groupBy("band", "step").count()).toArrow()  # at most one row per band and step
+    band, step, count = (steps.column(c).to_numpy() for c in ("band", "step", "count"))
+    usual = {}
+    for b in np.unique(band).tolist():
+        own, n = step[band == b] / RATIO_STEPS, count[band == b]
+        if n.sum() >= bands.least_texts:
+            middle = _median(own, n)
+            # 1.4826 median deviations are one standard deviation of normal values.
+            reach = bands.distance * max(1.4826 * _median(np.abs(own - middle), n), LEAST_DEVIATION)
+            usual[b] = (middle - reach, middle + reach)
+    return replace(bands, usual=usual)
 
 
 def _sums(values: np.ndarray, at: np.ndarray) -> np.ndarray:
@@ -110,8 +169,7 @@ def _rows(batches, bands: CompressionBands, min_words: int, max_repeat: int):
             ratio[i] = packed / max(1, len(raw))
             if failed[i]:
                 continue
-            chunks = [raw[a:a + bands.chunk] for a in range(0, len(raw), bands.chunk)]
-            chunks = [c for c in chunks if 2 * len(c) >= bands.chunk]
+            chunks = bands.chunks(raw)
             bad = sum(not bands.within(len(c), len(pack(c))) for c in chunks)
             kept[i] = bands.within(len(raw), packed) and bad <= bands.bad_share * len(chunks)
         yield pa.RecordBatch.from_arrays(
@@ -126,10 +184,10 @@ def quality_verdicts(docs: DataFrame, bands: CompressionBands | None = None, min
 
     ``base_failed``: fewer than ``min_words`` words, or more than ``max_repeat_percent`` of
     them in repeated three-word runs. ``kept``: not so, and inside the compression bands.
-    A null text has no words and fails. Rows are judged one by one; columns other than
-    ``doc_id`` and ``text`` are ignored.
+    Without ``bands`` they are measured on ``docs`` first. A null text has no words and fails.
+    Columns other than ``doc_id`` and ``text`` are ignored.
     """
-    bands = bands or CompressionBands()
+    bands = bands or measured_bands(docs)
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(
         lambda b: _rows(b, bands, min_words, max_repeat_percent),

@@ -1,5 +1,6 @@
 """Document operators against plain Python on small tables."""
 
+import os
 import re
 import zlib
 from collections import Counter
@@ -8,6 +9,7 @@ import pytest
 
 import corpus_pipeline
 from tessera.llm import licenses, line_dedup, ngram_join, quality, ranked_search, repeated_bytes, toxicity
+from tests.conftest import data_root
 from tests.llm.conftest import TEXTS
 
 BLANK = " \t\n\x0b\x0c\r"
@@ -155,6 +157,15 @@ def test_compression_bands_refuse_noise_and_repetition(make):
     assert kept == {1: False, 2: True}
 
 
+def test_compression_bands_tell_broken_up_text_from_clean_text(spark):
+    folder = os.path.join(data_root(), "sf0.01")
+    labels = spark.read.parquet(os.path.join(folder, "labels.parquet"))
+    rows = quality.corpus_quality(spark, folder).where("not base_failed").join(labels, "doc_id").select("quality", "kept").collect()
+    junk, clean = ([r.kept for r in rows if r.quality == q] for q in (0, 1))
+    assert junk.count(False) >= 0.3 * len(junk) > 0
+    assert clean.count(True) >= 0.98 * len(clean) > 0
+
+
 def test_license_places(odd_texts):
     got = {(r.doc_id, r.n_base, r.first_word, r.last_word, r.base_labels) for r in licenses.license_labels(odd_texts).collect()}
     assert {(3, 1, 1, 1, "mit"), (9, 2, 0, 3, "cc-by-nc"), (6, 0, None, None, "")} <= got
