@@ -171,6 +171,16 @@ def test_license_places(odd_texts):
     assert {(3, 1, 1, 1, "mit"), (9, 2, 0, 3, "cc-by-nc"), (6, 0, None, None, "")} <= got
 
 
+def test_license_notices_of_source_files(make):
+    notice = ("This program is free software; you can redistribute it and/or modify it under the terms of the {} "
+              "as published by the Free Software Foundation; either version 2 of the License, or any later version.")
+    names = {1: "GNU General Public License", 2: "GNU General Public License version 2", 3: "GNU Lesser General Public License",
+             4: "GNU Affero General Public License", 5: "GNU Library General Public License"}
+    rows = [(i, notice.format(name)) for i, name in names.items()] + [(6, notice.format(names[1]).replace("published by the", "issued by the"))]
+    found = {r.doc_id: r.labels for r in licenses.license_labels(make(rows)).collect()}
+    assert found == {1: "gpl", 2: "gpl", 3: "lgpl", 4: "", 5: "lgpl", 6: "gpl"}
+
+
 def test_license_scan_stays_in_the_jvm(odd_texts):
     plan = licenses.license_labels(odd_texts)._jdf.queryExecution().executedPlan().toString()
     assert not re.search("Python|Pandas|Arrow", plan)
