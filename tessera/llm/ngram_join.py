@@ -262,12 +262,17 @@ def linked_components(docs: DataFrame, measure: Measure | None = None, filter_bi
 
 
 def one_of_each_component(docs: DataFrame, measure: Measure | None = None) -> DataFrame:
-    """The rows of ``docs`` whose id is the smallest of their component. Of rows that share an
-    id one stays; rows without id or n-grams stay."""
-    found = linked_components(docs, measure)
-    lost = found.where(~F.col("doc_id").eqNullSafe(F.col("component_id")) & F.col("doc_id").isNotNull()).select("doc_id").distinct()
-    same = Window.partitionBy("doc_id").orderBy(F.xxhash64("text"))
-    return (docs.join(lost, "doc_id", "left_anti").select(*docs.columns, F.row_number().over(same).alias("__copy"))
+    """The first row of each component of ``docs``, by id and then by a hash of the text. Of rows
+    with equal id and text one stays; rows without id or n-grams stay."""
+    # Ids may repeat with other texts, so a row is named by both.
+    text_hash = F.xxhash64("text")
+    name = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", text_hash.alias("text_hash")))
+    found = linked_components(docs.select(name.alias("doc_id"), "text"), measure)
+    lost = (found.where(~F.col("doc_id").eqNullSafe(F.col("component_id")) & F.col("doc_id").isNotNull())
+            .select(F.col("doc_id.doc_id").alias("lost_doc"), F.col("doc_id.text_hash").alias("lost_hash")).distinct())
+    same = Window.partitionBy("doc_id", text_hash).orderBy(F.lit(1))
+    return (docs.join(lost, (docs.doc_id == lost.lost_doc) & (F.xxhash64(docs.text) == lost.lost_hash), "left_anti")
+            .select(*docs.columns, F.row_number().over(same).alias("__copy"))
             .where((F.col("__copy") == 1) | F.col("doc_id").isNull()).drop("__copy"))
 
 

@@ -106,6 +106,14 @@ def test_shared_lines(make, keep_first):
     assert sorted((r.doc_id, r.text, r.n_lines) for r in got.collect()) == sorted(want)
 
 
+def test_near_duplicates_keep_other_texts_of_a_repeated_id(make):
+    copied = "one two three four five six seven eight nine ten"
+    rows = [(1, copied), (2, copied), (2, "a text of its own that no other row has in it"), (3, "first of two texts under the same number"),
+            (3, "second of them and nothing like the other one"), (3, "second of them and nothing like the other one")]
+    got = ngram_join.one_of_each_component(make(rows)).collect()
+    assert sorted((r.doc_id, r.text) for r in got) == sorted({*rows} - {(2, copied)})
+
+
 def test_a_text_with_many_copies_reaches_packing_once(spark, make):
     text = "The old mill stands by the river and nobody has opened its door.\nIts wheel turned for the last time in a dry summer."
     docs = make([(i, text) for i in range(12)] + [(50, "Another text that nothing else repeats, not even in part.")])
