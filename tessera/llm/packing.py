@@ -1,10 +1,9 @@
 """Packing documents into as few token sequences of fixed capacity as possible.
 
 Documents are packed group by group with best-fit decreasing, so groups run side by
-side. A lower bound from dual feasible functions certifies a group whose number of
-sequences cannot be beaten. What lies in unfilled sequences of the other groups is
-dealt anew among them and packed again, until the whole meets its lower bound or a
-round no longer saves a sequence.
+side. What lies in unfilled sequences is dealt anew among groups and packed again, until
+the whole meets its lower bound from dual feasible functions, which certifies that no
+packing has fewer sequences, or a round no longer saves one.
 """
 
 from __future__ import annotations
@@ -115,7 +114,7 @@ def pack(pieces: DataFrame, capacity: int, group_pieces: int = GROUP_PIECES) ->
             .withColumn("sequence_id", -1 - F.monotonically_increasing_id()).withColumn("offset", F.lit(0).cast("long")))
     open_ = pieces.where(F.col("length") < capacity)
     schema = open_.schema.simpleString()[7:-1].replace(":", " ")
-    out = f"{schema}, sequence_id long, offset long, room long, certified boolean"
+    out = f"{schema}, sequence_id long, offset long, room long"
 
     def packed(rows: DataFrame, round_no: int) -> DataFrame:
         groups = -(-rows.count() // group_pieces) or 1
@@ -123,10 +122,9 @@ def pack(pieces: DataFrame, capacity: int, group_pieces: int = GROUP_PIECES) ->
         def group(key, table):
             length = table.column("length").to_numpy().astype(np.int64)
             place, offset, free = best_fit_decreasing(length, capacity)
-            sure = len(free) == lower_bound(np.bincount(length, minlength=capacity + 1))
             table = table.drop_columns("bin_group")
             for name, values in (("sequence_id", ((round_no << 24 | key[0].as_py()) << 32) + place), ("offset", offset),
-                                 ("room", free[place]), ("certified", np.full(len(place), sure))):
+                                 ("room", free[place])):
                 table = table.append_column(name, pa.array(values))
             return table
 
@@ -139,9 +137,13 @@ def pack(pieces: DataFrame, capacity: int, group_pieces: int = GROUP_PIECES) ->
 
     state = packed(open_, 0)
     done = [full.select(*columns, "sequence_id", "offset")]
+    sizes = state.groupBy("length").count().toArrow()  # at most one row per length
+    pieces_of = np.zeros(capacity + 1, np.int64)
+    pieces_of[sizes.column("length").to_numpy()] = sizes.column("count").to_numpy()
+    least, closed = lower_bound(pieces_of), 0
     for round_no in range(1, MAX_ROUNDS + 1):
         groups = state.select(F.shiftright("sequence_id", 32).alias("g")).distinct().count()
-        if groups < 2:
+        if groups < 2 or closed + sequences(state) <= least:
             break
         # A group that meets its own bound can still hold one loose sequence that pieces of
         # others would fill, so every sequence with room takes part.
@@ -149,7 +151,9 @@ def pack(pieces: DataFrame, capacity: int, group_pieces: int = GROUP_PIECES) ->
         again = packed(loose.select(*columns), round_no)
         if sequences(again) >= sequences(loose):
             break
-        done.append(state.where(F.col("room") == 0).select(*columns, "sequence_id", "offset"))
+        filled = state.where(F.col("room") == 0)
+        closed += sequences(filled)
+        done.append(filled.select(*columns, "sequence_id", "offset"))
         state = again
     done.append(state.select(*columns, "sequence_id", "offset"))
     result = done[0]

@@ -104,3 +104,10 @@ def test_empty_table(make):
     none = make([(1, "x")]).where("false")
     assert pieces.token_digests(none, f"{FOLDER}/piece_bpe_32k.model").count() == 0
     assert packing.pack_documents(none).count() == 0
+
+
+def test_packing_stops_at_its_lower_bound(spark, monkeypatch):
+    rounds = []
+    monkeypatch.setattr(packing, "kept", lambda df, keep=packing.kept: rounds.append(1) or keep(df))
+    packed = packing.pack(spark.range(40).selectExpr("id", "5L AS length"), 8, group_pieces=10)
+    assert packed.select("sequence_id").distinct().count() == 40 and len(rounds) == 1
