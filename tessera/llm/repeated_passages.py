@@ -67,17 +67,13 @@ def _around(texts: Texts, marks: list, window: int) -> Places:
     for i, found in enumerate(marks):
         n = first[i + 1] - first[i]
         if found and n:
-            anchor = _numbers(found)
+            anchor = np.frombuffer(found, np.int32).astype(np.int64)
             np.add.at(depth, first[i] + np.clip(anchor - period + 1, 0, n), 1)
             np.add.at(depth, first[i] + np.clip(anchor + 1, 0, n), -1)
     inside = np.cumsum(depth[:-1]) > 0
     return row[inside], at[inside], hashes[inside]
 
 
-def _numbers(packed: list[bytes]) -> np.ndarray:
-    return np.frombuffer(b"".join(packed), np.int32).astype(np.int64)
-
-
 def _pack(doc: np.ndarray, name: np.ndarray, row: np.ndarray, at: np.ndarray, hashes: np.ndarray | None) -> bytes:
     """Places in order of their rows; ``doc`` and ``name`` tell each row."""
     edge = np.flatnonzero(np.append(True, row[1:] != row[:-1]))
@@ -136,22 +132,46 @@ def _sent(batches: Iterator[pa.RecordBatch], find: Callable, parts: int, most: i
             names=["part", "certain", "places"])
 
 
-def _rows(doc: np.ndarray, name: np.ndarray, count: np.ndarray, at: np.ndarray) -> pa.RecordBatch:
-    some = count > 0
-    bounds = np.concatenate([[0], np.cumsum(count[some])]) * 4
-    packed = pa.BinaryArray.from_buffers(
-        pa.binary(), int(some.sum()), [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(at.astype(np.int32))])
-    return pa.RecordBatch.from_arrays([pa.array(doc[some]), pa.array(name[some]), packed], names=["doc", "text_hash", "at"])
+def _to_groups(doc: np.ndarray, name: np.ndarray, count: np.ndarray, at: np.ndarray, groups: int) -> pa.RecordBatch:
+    """Places packed for each group of documents."""
+    group = ((mix((doc ^ name).view(np.uint64)) >> np.uint64(32)) * np.uint64(groups) >> np.uint64(32)).astype(np.int64)
+    row = np.repeat(np.arange(len(doc)), count)
+    order = np.argsort(group[row], kind="stable")
+    row, at = row[order], at[order]
+    edge = np.searchsorted(group[row], np.arange(groups + 1))
+    some = np.flatnonzero(np.diff(edge))
+    packed = [_pack(doc, name, row[a:b], at[a:b], None) for a, b in zip(edge[some].tolist(), edge[some + 1].tolist(), strict=True)]
+    return pa.RecordBatch.from_arrays([pa.array(some, pa.int32()), pa.array(packed, pa.binary())], names=["part", "places"])
 
 
-def _compared(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:
-    """Of the hashes found at several places, all places (``most`` is 2) or all but the first (1)."""
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """All places of each document of one group in one row."""
+    held = [_unpack(packed)[:4] for batch in batches for packed in batch.column(1).to_pylist()]
+    if not held:
+        return
+    doc, name, count, at = (np.concatenate(x) for x in zip(*held, strict=True))
+    rank, repeats = _ranks(doc, name)
+    owner = np.repeat(rank, count)
+    at = at[np.argsort(owner, kind="stable")].astype(np.int32)
+    one = np.flatnonzero(~repeats)
+    one = one[np.argsort(rank[one])]
+    bounds = np.cumsum(np.bincount(owner, minlength=len(one) + 1)).tolist()  # ranks begin with 1
+    raw = memoryview(at)
+    for start in range(0, len(one), 1_000):
+        own = one[start:start + 1_000]
+        packed = [raw[a:b].tobytes() for a, b in zip(bounds[start:], bounds[start + 1:start + 1 + len(own)], strict=False)]
+        yield pa.RecordBatch.from_arrays([pa.array(doc[own]), pa.array(name[own]), pa.array(packed, pa.binary())], names=["at_doc", "at_hash", "at_words"])
+
+
+def _compared(batches: Iterator[pa.RecordBatch], groups: int, most: int) -> Iterator[pa.RecordBatch]:
+    """Of the hashes found at several places, all places (``most`` is 2) or all but the first
+    (1), packed for each of the ``groups`` of documents."""
     held = []
     for batch in batches:
         for certain, packed in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True):
             doc, name, count, at, hashes = _unpack(packed)
             if certain:
-                yield _rows(doc, name, count, at)
+                yield _to_groups(doc, name, count, at, groups)
             else:
                 held.append((doc, name, count, at, hashes))
     if not held:
@@ -168,15 +188,16 @@ def _compared(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.Recor
     edge = np.flatnonzero(np.append(True, np.diff(hashes[several]) != 0)) if len(several) else several
     first = np.repeat(place[edge], np.diff(np.append(edge, len(several))))
     found = np.sort(several if most > 1 else several[place > first])
-    yield _rows(doc, name, np.bincount(owner[found], minlength=len(doc)), at[found])
+    yield _to_groups(doc, name, np.bincount(owner[found], minlength=len(doc)), at[found], groups)
 
 
 def _repeated(texts: DataFrame, find: Callable, parts: int, most: int) -> DataFrame:
     """One row per document with places: all its packed word numbers."""
     return (texts.mapInArrow(lambda b: _sent(b, find, parts, most), "part int, certain boolean, places binary")
             .repartitionById(parts, F.col("part"))
-            .mapInArrow(lambda b: _compared(b, most), "doc long, text_hash long, at binary")
-            .groupBy(F.col("doc").alias("at_doc"), F.col("text_hash").alias("at_hash")).agg(F.collect_list("at").alias("at_words")))
+            .mapInArrow(lambda b: _compared(b, parts, most), "part int, places binary")
+            .repartitionById(parts, F.col("part"))
+            .mapInArrow(_gathered, "at_doc long, at_hash long, at_words binary"))
 
 
 def _cut(batches: Iterator[pa.RecordBatch], kept_columns: int, window: int) -> Iterator[pa.RecordBatch]:
@@ -187,7 +208,7 @@ def _cut(batches: Iterator[pa.RecordBatch], kept_columns: int, window: int) -> I
             gone = np.zeros(len(starts) + 1, np.int64)
             for i, found in enumerate(part.column(part.schema.get_field_index("at_words")).to_pylist()):
                 if found:
-                    at = first[i] + _numbers(found)
+                    at = first[i] + np.frombuffer(found, np.int32)
                     np.add.at(gone, at, 1)
                     np.add.at(gone, at + window, -1)
             stays = np.flatnonzero(np.cumsum(gone[:-1]) == 0)
