@@ -1,6 +1,7 @@
 """Mining of collocations: phrases whose words stand together more often than by chance.
 
-A sample of all places in the texts proposes frequent phrases. A full pass then counts exactly what was
+Words are counted first. A sample of all places in the texts then proposes frequent phrases of
+frequent words. A full pass then counts exactly what was
 proposed and its negative border, the phrases that were not proposed though all their parts
 were. If one of the border turns out to be frequent, phrases that contain it may have been
 missed; it joins the proposals and another pass counts with these, until the border has no
@@ -16,7 +17,6 @@ from __future__ import annotations
 import hashlib
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +24,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.buffers import SpanHasher, Texts, lower_ascii, mix, rows_of, slices, words
+from tessera.llm.buffers import SpanHasher, Texts, lower_ascii, mix, rows_of, slices, texts_of, words
 from tessera.llm.scratch import documents, kept
 from tessera.llm.seen import SharedHashes, shared_hashes
 
@@ -35,41 +35,34 @@ SAMPLE = 1 / 6
 #: How far below its expected count a phrase may stay in the sample to be proposed.
 SLACK = 0.2
 MOST_BITS = 31
-CHUNK_BYTES = 8 << 20
-PART_BYTES = 48 << 20
+CHUNK_BYTES = 4 << 20
+PART_BYTES = 24 << 20
+PART_PHRASES = 100_000
 _SALTS = 64
 _BREAKS = np.zeros(256, bool)
 _BREAKS[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
 
 
-@dataclass
 class _Phrases:
-    """All phrases of a slice: ``hashes[m][i]`` belongs to the ``m`` words from word ``i`` on,
-    and ``whole[m][i]`` tells whether these stand in one piece of text."""
-
-    low: Texts
-    starts: np.ndarray
-    ends: np.ndarray
-    row: np.ndarray
-    hashes: list[np.ndarray]
-    whole: list[np.ndarray]
-
-
-def _phrases(texts: Texts, langs: list[str]) -> _Phrases:
-    low = Texts(lower_ascii(texts.data), texts.offsets)
-    breaks = _BREAKS[low.data]
-    starts, ends, first = words(low, ~(breaks | (low.data == 32) | (low.data == 9)))
-    row, n = rows_of(first), len(starts)
-    seeds = {x: int.from_bytes(hashlib.blake2b(x.encode(), digest_size=8).digest(), "little") for x in set(langs)}
-    seed = np.array([seeds[x] for x in langs], np.uint64)[row]
-    piece = np.concatenate([[0], np.cumsum(breaks)])[starts] + row  # grows with each break and row
-    sequence = SpanHasher(SpanHasher(low.data)(starts, ends))
-    hashes, whole = [np.zeros(0, np.uint64)], [np.zeros(0, bool)]
-    for m in range(1, LONGEST + 1):
-        at = np.arange(max(0, n - m + 1))
-        hashes.append(mix(sequence(at, at + m) + seed[at] * np.uint64(2 * m + 1)))
-        whole.append(piece[at] == piece[at + m - 1])
-    return _Phrases(low, starts, ends, row, hashes, whole)
+    """The words of a slice of texts and the phrases they form."""
+
+    def __init__(self, texts: Texts, langs: list[str]):
+        self.low = Texts(lower_ascii(texts.data), texts.offsets)
+        breaks = _BREAKS[self.low.data]
+        self.starts, self.ends, first = words(self.low, ~(breaks | (self.low.data == 32) | (self.low.data == 9)))
+        self.row = rows_of(first)
+        seeds = {x: int.from_bytes(hashlib.blake2b(x.encode(), digest_size=8).digest(), "little") for x in set(langs)}
+        self.seed = np.array([seeds[x] for x in langs], np.uint64)[self.row]
+        self.piece = np.concatenate([[0], np.cumsum(breaks)])[self.starts] + self.row  # grows with each break and row
+        self.sequence = SpanHasher(SpanHasher(self.low.data)(self.starts, self.ends))
+
+    def whole(self, m: int) -> np.ndarray:
+        """For each word whether ``m`` words from it on stand in one piece of text."""
+        return self.piece[:max(0, len(self.piece) - m + 1)] == self.piece[m - 1:]
+
+    def hashes(self, m: int, at: np.ndarray) -> np.ndarray:
+        """Of the phrases of ``m`` words that begin with the words ``at``."""
+        return mix(self.sequence(at, at + m) + self.seed[at] * np.uint64(2 * m + 1))
 
 
 def _sampled(row: np.ndarray, names: np.ndarray, share: float) -> np.ndarray:
@@ -86,17 +79,19 @@ def _counts(batches: Iterator[pa.RecordBatch], parts: int, sizes: range, known:
     With a ``share`` below 1, only at so many of the places."""
     for batch, texts in slices(batches, "text", CHUNK_BYTES):
         langs = batch.column(batch.schema.get_field_index("lang")).to_pylist()
-        found = _phrases(texts, langs)
+        found = _Phrases(texts, langs)
         packed: list[list[bytes]] = [[] for _ in range(parts)]
         parts_known, picked = None, None
         if share < 1:
             picked = _sampled(found.row, batch.column(batch.schema.get_field_index("name")).to_numpy().view(np.uint64), share)
         for m in range(1, sizes.stop):
-            fits = found.whole[m]
+            fits = found.whole(m)
             if parts_known is not None:
                 fits = fits & parts_known[:-1] & parts_known[1:] if len(parts_known) else fits
+            at = np.flatnonzero(fits)
+            hashes = found.hashes(m, at)
             if m in sizes:
-                one, n = np.unique(found.hashes[m][fits if picked is None else fits & picked[:len(fits)]], return_counts=True)
+                one, n = np.unique(hashes if picked is None else hashes[picked[at]], return_counts=True)
                 edge = np.searchsorted(one >> np.uint64(32), (np.arange(parts + 1, dtype=np.uint64) << np.uint64(32)) // np.uint64(parts))
                 for p, (a, b) in enumerate(zip(edge.tolist(), edge[1:].tolist(), strict=False)):
                     if b > a:
@@ -104,7 +99,7 @@ def _counts(batches: Iterator[pa.RecordBatch], parts: int, sizes: range, known:
             parts_known = fits
             if known is not None and m <= checked:
                 parts_known = fits.copy()
-                parts_known[fits] = known(found.hashes[m][fits])
+                parts_known[at] = known(hashes)
         some = [p for p in range(parts) if packed[p]]
         total: dict[str, int] = {}
         for lang, n in zip(langs, np.bincount(found.row, minlength=len(langs)).tolist(), strict=True):
@@ -154,13 +149,13 @@ def _count(docs: DataFrame, parts: int, sizes: range, least: int, known: SharedH
                 .mapInArrow(lambda b: _frequent(b, least, known), "hash long, size int, n long, proposed boolean, lang string"))
 
 
-def _table(hashes: DataFrame, bits: int) -> SharedHashes:
+def _table(hashes: DataFrame, bits: int, probes: int = 1) -> SharedHashes:
     """The hashes as a table of bits; each goes in twice, as if two documents had it."""
     def twice(batches):
         for batch in batches:
             yield np.repeat(batch.column(0).to_numpy().view(np.uint64), 2)
 
-    return shared_hashes(hashes.select("hash"), twice, bits, probes=1)
+    return shared_hashes(hashes.select("hash"), twice, bits, probes)
 
 
 def frequent_phrases(docs: DataFrame, least: int = MIN_COUNT, sample: float = SAMPLE) -> tuple[DataFrame, int]:
@@ -170,42 +165,63 @@ def frequent_phrases(docs: DataFrame, least: int = MIN_COUNT, sample: float = SA
     text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = text_bytes // PART_BYTES + 1
     bits = min(MOST_BITS, max(20, math.ceil(math.log2(text_bytes / 8 + 1))))
-    expected = max(2, int(least * sample * SLACK))
-    pairs = _count(docs, parts, range(1, 3), expected, share=sample)
-    longer = _count(docs, parts, range(3, LONGEST + 1), expected, _table(pairs.where("size > 0"), bits), 2, sample)
-    proposals = pairs.unionByName(longer).where(f"size between 1 and {LONGEST - 1}").select("hash")
+    frequent = _count(docs, parts, range(1, 2), least)
+    by_word = _table(frequent.where("size = 1"), bits)
+    sampled = _count(docs, parts, range(2, LONGEST + 1), max(2, int(least * sample * SLACK)), by_word, 1, sample)
+    proposals = frequent.where("size = 1").select("hash").union(sampled.where((F.col("size") > 0) & (F.col("size") < LONGEST)).select("hash"))
     passes = 0
     while True:
-        counted = _count(docs, parts, range(1, LONGEST + 1), least, _table(proposals, bits), LONGEST - 1)
+        counted = _count(docs, parts, range(2, LONGEST + 1), least, _table(proposals, bits), LONGEST - 1)
         passes += 1
         missed = counted.where(f"not proposed and size < {LONGEST}").select("hash")
         if missed.isEmpty():
-            return counted, passes
+            return frequent.unionByName(counted.where("size > 0")), passes
         proposals = kept(proposals.union(missed))
 
 
-def _described(batches: Iterator[pa.RecordBatch], wanted: SharedHashes) -> Iterator[pa.RecordBatch]:
-    """The texts of wanted phrases, the hashes of both parts of every cut, and of all shorter
-    phrases inside."""
+def _found_texts(batches: Iterator[pa.RecordBatch], wanted: SharedHashes, parts: int) -> Iterator[pa.RecordBatch]:
+    """Wanted phrases of each slice, packed by language and part of the hashes."""
     for batch, texts in slices(batches, "text", CHUNK_BYTES):
         langs = batch.column(batch.schema.get_field_index("lang")).to_pylist()
-        found = _phrases(texts, langs)
-        raw, h = found.low.data.tobytes(), found.hashes
+        found = _Phrases(texts, langs)
+        raw = found.low.data.tobytes()
+        packed: dict[tuple[int, str], list[bytes]] = {}
         for m in range(2, LONGEST + 1):
-            at = np.flatnonzero(found.whole[m])
-            at = at[wanted(h[m][at])]
-            one, where = np.unique(h[m][at], return_index=True)
-            at = at[where]
-            phrases = [b" ".join(raw[a:b].split()) for a, b in zip(found.starts[at].tolist(), found.ends[at + m - 1].tolist(), strict=True)]
+            at = np.flatnonzero(found.whole(m))
+            one, where = np.unique(found.hashes(m, at), return_index=True)
+            some = wanted(one)
+            at, part = at[where[some]], ((one[some] >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).tolist()
+            for p, row, a, b in zip(part, found.row[at].tolist(), found.starts[at].tolist(), found.ends[at + m - 1].tolist(), strict=True):
+                packed.setdefault((p, langs[row]), []).append(b" ".join(raw[a:b].split()))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([p for p, _ in packed], pa.int32()), pa.array([x for _, x in packed], pa.string()),
+             pa.array([zstandard.compress(b"\n".join(x), 1) for x in packed.values()], pa.binary())], names=["part", "lang", "phrases"])
 
-            def lists(columns: list[np.ndarray], n: int = len(one)) -> pa.Array:
+
+def _described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each phrase once, with the hashes of both parts of every cut and of all shorter phrases
+    inside."""
+    texts: dict[str, set[bytes]] = {}
+    for batch in batches:
+        for lang, packed in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True):
+            texts.setdefault(lang, set()).update(zstandard.decompress(packed).split(b"\n"))
+    for lang, phrases in texts.items():
+        by_size: dict[int, list[bytes]] = {}
+        for phrase in phrases:
+            by_size.setdefault(phrase.count(b" ") + 1, []).append(phrase)
+        for m, some in by_size.items():
+            column = pa.array(some, pa.binary())
+            found, at = _Phrases(texts_of(column), [lang] * len(some)), np.arange(len(some)) * m
+            h = found.hashes
+
+            def lists(columns: list[np.ndarray], n: int = len(some)) -> pa.Array:
                 flat = np.stack(columns, 1).ravel() if columns else np.zeros(0, np.uint64)
                 return pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32) * len(columns)), pa.array(flat.view(np.int64)))
 
             yield pa.RecordBatch.from_arrays(
-                [pa.array(one.view(np.int64)), pa.array([langs[r] for r in found.row[at].tolist()], pa.string()),
-                 pa.array(phrases, pa.binary()).cast(pa.string()), lists([h[k][at] for k in range(1, m)]), lists([h[m - k][at + k] for k in range(1, m)]),
-                 lists([h[k][at + i] for k in range(2, m) for i in range(m - k + 1)])],
+                [pa.array(h(m, at).view(np.int64)), pa.array([lang] * len(some), pa.string()), column.cast(pa.string()),
+                 lists([h(k, at) for k in range(1, m)]), lists([h(m - k, at + k) for k in range(1, m)]),
+                 lists([h(k, at + i) for k in range(2, m) for i in range(m - k + 1)])],
                 names=["hash", "lang", "phrase", "heads", "tails", "inner"])
 
 
@@ -215,11 +231,14 @@ def _with_texts(docs: DataFrame, frequent: DataFrame) -> DataFrame:
     wanted, out = frequent.where("size > 1").select("hash", F.col("n").alias("a")), None
     place = F.pmod(F.xxhash64("doc_id", "text", F.lit("texts")), F.lit(64))
     for low, high in ((0, 4), (4, 24), (24, 64)):
-        table = _table(wanted, 20 + max(0, math.ceil(math.log2((wanted.count() + 1) / (1 << 16)))))
+        left = wanted.count()
+        table = _table(wanted, min(MOST_BITS, 20 + max(0, math.ceil(math.log2((left + 1) / (1 << 16))))), probes=4)
+        parts = left // PART_PHRASES + 1
         rows = (docs.where((place >= low) & (place < high))
-                .mapInArrow(lambda b, t=table: _described(b, t), "hash long, lang string, phrase string, heads array<long>, tails array<long>, inner array<long>")
-                .groupBy("hash").agg(F.min(F.struct("lang", "phrase", "heads", "tails", "inner")).alias("x")))
-        found = kept(wanted.join(rows, "hash").select("hash", "a", "x.*"))
+                .mapInArrow(lambda b, t=table, n=parts: _found_texts(b, t, n), "part int, lang string, phrases binary")
+                .repartitionById(parts, F.col("part"))
+                .mapInArrow(_described, "hash long, lang string, phrase string, heads array<long>, tails array<long>, inner array<long>"))
+        found = kept(wanted.join(rows, "hash"))
         out = found if out is None else out.unionByName(found)
         wanted = kept(wanted.join(found, "hash", "left_anti"))
         if wanted.isEmpty():
