@@ -82,13 +82,14 @@ def logistic_gradient_descent(points: DataFrame, rounds: int = 10, dims: int | N
         w = [0.0] * n
     else:
         w = list(map(float, w0))
+    signed = F.transform(col, lambda x: x * F.col("y"))
     for _ in range(rounds):
-        wl = _lit_array(w)
-        dot = F.aggregate(F.zip_with(F.col(col), wl, lambda a, b: a * b), F.lit(0.0), lambda s, v: s + v)
-        coef = F.col("y") * (F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("y") * dot)) - F.lit(1.0))
-        # The coefficient is a column of its own, so it is computed once per row.
-        step = pts.select(col, coef.alias("c")).select(F.transform(col, lambda x: x * F.col("c")).alias("g"))
-        for r in step.groupBy(F.lit("all")).agg(Summarizer.sum(array_to_vector("g")).alias("g")).collect():
-            w = [a - b for a, b in zip(w, r["g"].toArray().tolist(), strict=True)]
+        dot = F.aggregate(F.zip_with(F.col(col), _lit_array(w), lambda a, b: a * b), F.lit(0.0), lambda s, v: s + v)
+        # The share of y * x that is added is a weight of the sum, so Spark computes it per row and
+        # not per dimension. Where all weights are 0 there is no sum.
+        share = F.lit(1.0) - F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("y") * dot))
+        step = pts.where(share > 0).groupBy(F.lit("all")).agg(Summarizer.sum(array_to_vector(signed), share).alias("g"))
+        for r in step.collect():
+            w = [a + b for a, b in zip(w, r["g"].toArray().tolist(), strict=True)]
     pts.unpersist()
     return w

@@ -12,7 +12,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.functions import array_to_vector
+import numpy as np
+import pandas as pd
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -109,6 +111,55 @@ def tail_holdout(df: DataFrame, order: Sequence[str], n: int = 1300,
     return df.withColumn(out, F.when(key >= lit_key, "test").otherwise("train"))
 
 
+# ---------------------------------------------------------------- one model per group
+
+def ridge_by_group(train: DataFrame, key: str, features: str = "features", label: str = "label",
+                   penalty: float = 0.01) -> DataFrame:
+    """A ridge regression for every value of ``key``: ``means``, ``stds``, ``weights`` (of the
+    standardized features) and ``intercept``.
+
+    Each minimises half the mean squared error of its own rows plus half the ``penalty`` times
+    the sum of squared weights. Features are standardized with the group's mean and sample
+    deviation; one that does not vary in the group counts as 0. Groups of any size work, since
+    only their sums travel: the moments first, then the products of standardized features.
+    """
+    moments = Summarizer.metrics("mean", "std", "min", "max").summary(array_to_vector(features))
+    groups = (train.groupBy(key).agg(moments.alias("m"), F.avg(label).alias("intercept"))
+              .select(key, "intercept", *[vector_to_array(f"m.{x}").alias(x) for x in ("mean", "std", "min", "max")])
+              .select(F.col(key).alias("_key"), "intercept", F.col("mean").alias("means"),
+                      F.zip_with("std", F.zip_with("min", "max", lambda a, b: (a < b).cast("double")), lambda s, v: s * v).alias("stds")))
+    rows = (train.select(key, F.col(features).alias("x"), F.col(label).cast("double").alias("y"))
+            .join(groups, F.col(key).eqNullSafe(F.col("_key")))
+            .select("_key", standardized("x", "means", "stds").alias("z"), (F.col("y") - F.col("intercept")).alias("rest")))
+    products = F.concat(pairwise_products("z"), F.transform("z", lambda v: v * F.col("rest")))
+    sums = rows.groupBy("_key").agg(vector_to_array(Summarizer.mean(array_to_vector(products))).alias("products"))
+
+    @F.pandas_udf("array<double>")
+    def solved(products: pd.Series) -> pd.Series:
+        def weights(p: np.ndarray) -> np.ndarray:
+            n = int(len(p) ** 0.5)  # n * n products of features and n with the label
+            return np.linalg.solve(p[:n * n].reshape(n, n) + penalty * np.eye(n), p[n * n:])
+
+        return products.map(weights)
+
+    fitted = sums.select(F.col("_key").alias("_sums"), solved("products").alias("weights"))
+    return (groups.join(fitted, F.col("_key").eqNullSafe(F.col("_sums")))
+            .select(F.col("_key").alias(key), "means", "stds", "weights", "intercept"))
+
+
+def standardized(col: str, means: str, stds: str) -> F.Column:
+    """The array ``col`` less ``means``, by ``stds``; 0 where the deviation is 0."""
+    return F.zip_with(F.zip_with(col, means, lambda x, m: x - m), stds, lambda d, s: F.when(s > 0, d / s).otherwise(0.0))
+
+
+def predict_by_group(rows: DataFrame, models: DataFrame, key: str, features: str = "features") -> DataFrame:
+    """``rows`` with the ``prediction`` of their group's model, NULL where there is none."""
+    terms = F.zip_with(standardized(features, "means", "stds"), "weights", lambda z, w: z * w)
+    return (rows.join(models, key, "left")
+            .withColumn("prediction", F.aggregate(terms, F.col("intercept"), lambda s, v: s + v))
+            .drop("means", "stds", "weights", "intercept"))
+
+
 # ---------------------------------------------------------------- models
 
 def to_vector(df: DataFrame, col: str = "features", out: str = "fv") -> DataFrame:

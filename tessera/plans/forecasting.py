@@ -8,6 +8,9 @@ zero. Keys stay on the rows throughout; only model state reaches the driver.
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +31,10 @@ BACKTEST_FOREST = (100, 8)
 HOLDOUT_FOREST = (200, 12)
 FORECAST_FOREST = (40, 8)
 
+# Settings of each model for a backtest, and those that differ for the forecast itself.
+BACKTEST_SETTINGS = {"forest": {"trees": BACKTEST_FOREST[0], "depth": BACKTEST_FOREST[1]}}
+FORECAST_SETTINGS = {"forest": {"trees": FORECAST_FOREST[0], "depth": FORECAST_FOREST[1]}, "boosted": {"rounds": 88}}
+
 
 def _inputs(spark: SparkSession, base: str):
     actions = music._actions(spark, base)
@@ -165,11 +172,11 @@ def _write_outliers(spark: SparkSession, scored: DataFrame, name: str, base: str
     write_delimited(ev.forecast_outliers(scored), output_path(spark, name, path_tag(base)))
 
 
-def regression_backtest(spark: SparkSession, base: str) -> DataFrame:
-    """Forest trained on May-June, scored on July-August; writes the outlier rows."""
+def regression_backtest(spark: SparkSession, base: str, model: str = "forest") -> DataFrame:
+    """A model of ``ml.REGRESSORS`` trained on May-June, scored on July-August; writes the
+    outlier rows."""
     mj, ja = matrices(spark, base)
-    trees, depth = BACKTEST_FOREST
-    pred = fit_predict(mj, ja, ml.forest_regressor(trees=trees, depth=depth))
+    pred = fit_predict(mj, ja, ml.REGRESSORS[model](**BACKTEST_SETTINGS.get(model, {})))
     scored = pred.select(*KEYS, F.col("label").alias("actual"), "prediction").checkpoint(eager=True)
     _write_outliers(spark, scored, "regression_backtest_outliers", base)
     return _score(scored)
@@ -194,17 +201,28 @@ def top_artist(matrix: DataFrame) -> str | None:
     return row["artist_id"] if row else None
 
 
-def artist_backtest(spark: SparkSession, base: str, artist: str | None = None) -> DataFrame:
-    """Forest backtest for one artist (the one with the most May-June plays if none is
-    given), filtered before scaling and fitting."""
+def artist_backtest(spark: SparkSession, base: str, artist: str | None = None, model: str = "forest") -> DataFrame:
+    """Backtest of a model of ``ml.REGRESSORS`` for one artist (the one with the most May-June
+    plays if none is given), filtered before scaling and fitting."""
     mj, ja = matrices(spark, base)
     artist = artist or top_artist(mj)
     only = F.col("artist_id") == F.lit(artist)
-    trees, depth = BACKTEST_FOREST
-    pred = fit_predict(mj.where(only), ja.where(only), ml.forest_regressor(trees=trees, depth=depth))
+    pred = fit_predict(mj.where(only), ja.where(only), ml.REGRESSORS[model](**BACKTEST_SETTINGS.get(model, {})))
     return pred.select("ds", "gender", F.col("label").alias("actual"), "prediction")
 
 
+def per_artist_backtest(spark: SparkSession, base: str) -> DataFrame:
+    """A ridge model of its own for every artist, fitted on May-June and compared with
+    July-August, to judge any artist without a fit for each. Writes the error of every artist.
+    Artists without May-June rows have no prediction."""
+    mj, ja = (m.withColumn("features", ml.assemble(FEATURE_COLS)) for m in matrices(spark, base))
+    scored = (ml.predict_by_group(ja, ml.ridge_by_group(mj, "artist_id"), "artist_id")
+              .select(*KEYS, F.col("label").alias("actual"), "prediction").checkpoint(eager=True))
+    whole = scored.withColumn("prediction", ev.truncate_toward_zero(F.col("prediction")))
+    write_table(ev.entity_error(whole), output_path(spark, "per_artist_backtest_errors", path_tag(base)))
+    return scored
+
+
 def forecast_plays(train: DataFrame, future: DataFrame, trees: int = FORECAST_FOREST[0],
                    depth: int = FORECAST_FOREST[1], drop_last: int = 0,
                    model: str = "forest") -> DataFrame:
@@ -231,6 +249,41 @@ def play_forecast(spark: SparkSession, base: str, model: str = "forest") -> Data
     return _write_forecast(spark, forecast_plays(mj.unionByName(ja), fm, model=model), "play_forecast", base)
 
 
+def compare_models(train: DataFrame, test: DataFrame, models: Sequence[str] = tuple(ml.REGRESSORS)) -> list[tuple[str, float | None]]:
+    """The forecast score, in percent, of each model fitted on ``train`` and tried on ``test``."""
+    out = []
+    for name in models:
+        pred = fit_predict(train, test, ml.REGRESSORS[name](**BACKTEST_SETTINGS.get(name, {})))
+        out.append((name, _score(pred.select(*KEYS, F.col("label").alias("actual"), "prediction").checkpoint(eager=True)).first()["percent"]))
+    return out
+
+
+def best_model(scores: Sequence[tuple[str, float | None]]) -> tuple[str, float | None]:
+    """The model with the highest score, the first of several; one without a score comes last."""
+    return max(scores, key=lambda x: -math.inf if x[1] is None else x[1])
+
+
+def best_model_play_forecast(spark: SparkSession, base: str, models: Sequence[str] = tuple(ml.REGRESSORS)) -> DataFrame:
+    """Try all ``models`` on July-August, refit the best on both training periods and forecast
+    September-October. Writes the score of every model and one CSV file of the forecast sorted
+    by artist and day."""
+    ensure_checkpoint_dir(spark)
+    actions, songs, calendar, activity = _inputs(spark, base)
+    mj = music.training_matrix_may_june(actions, songs, calendar, activity).checkpoint(eager=True)
+    ja = music.training_matrix_july_august(actions, songs, calendar, activity).checkpoint(eager=True)
+    future = music.forecast_matrix_september_october(actions, songs, calendar, activity).checkpoint(eager=True)
+    activity.unpersist()
+    scores = compare_models(mj, ja, models)
+    write_table(spark.createDataFrame(scores, "model string, percent double"), output_path(spark, "model_scores", path_tag(base)))
+    name, percent = best_model(scores)
+    pred = fit_predict(mj.unionByName(ja), future.withColumn("label", F.lit(None).cast("long")),
+                       ml.REGRESSORS[name](**FORECAST_SETTINGS.get(name, {})))
+    rows = pred.select("artist_id", "ds", "gender", F.lit(name).alias("model"), F.lit(percent).cast("double").alias("percent"),
+                       F.col("prediction").alias("plays")).checkpoint(eager=True)
+    _write_forecast(spark, rows.select("artist_id", "plays", "ds"), "best_model_play_forecast", base)
+    return rows
+
+
 def forecast_from_raw_actions(spark: SparkSession, base: str) -> DataFrame:
     """End to end from the raw tables: writes the artist daily play table, the three
     matrices and the forecast file; returns the forecast rows.

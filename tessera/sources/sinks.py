@@ -8,6 +8,7 @@ task, after a distributed sort.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,8 +37,8 @@ def read_table_at(spark: SparkSession, path: str, schema: StructType | None = No
 
 
 #: Text is written and read as it is: no trimming, quotes doubled, line breaks quoted,
-#: an empty text quoted and a NULL left out.
-CSV_OPTIONS = {"header": "false", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+#: an empty text quoted and a NULL left out. Only a line feed ends a row.
+CSV_OPTIONS = {"header": "false", "lineSep": "\n", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
                "escape": '"', "emptyValue": '""', "nullValue": ""}
 
 
@@ -58,8 +59,8 @@ def write_delimited(df: DataFrame, path: str, order_by: Sequence[str] = (),
 
 def read_delimited(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read header-less CSV written by ``write_delimited`` back with its types."""
-    # Read as "", a quoted empty text could not be told from a NULL.
-    empty = "\x01"
+    # Read as "", a quoted empty text could not be told from a NULL. No value can be this one.
+    empty = f"empty-{uuid.uuid4()}"
     rows = spark.read.schema(schema).options(**CSV_OPTIONS | {"emptyValue": empty}).option("multiLine", "true").csv(path)
     return rows.select(*[F.when(F.col(f.name) == empty, "").otherwise(F.col(f.name)).alias(f.name)
                          if f.dataType == StringType() else f.name for f in schema])

@@ -103,17 +103,50 @@ def read_vectors(spark: SparkSession, paths: str | Sequence[str], sep: str = r"
     return read_lines(spark, paths).select(*cols)
 
 
-POINT_PATTERN = r"^DataPoint\(DenseVector\((.*)\),\s*([-+0-9.eE]+)\)$"
+NUMBER = r"-?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?"
+POINT_SCHEMA = "label DOUBLE, features ARRAY<DOUBLE>"
+
+
+def parse_points(lines: DataFrame, col: str = "value") -> DataFrame:
+    """``lines`` with ``label``, ``features`` and ``reason`` of the text form
+    ``DataPoint(DenseVector(v1, v2, ...),y)``.
+
+    Spaces, tabs and line ends around a line do not count. Each number has digits, and
+    optionally a minus before them, a point with more digits, and an exponent; it must be
+    finite as a double. ``reason`` says what is wrong with a line and is NULL for a valid one,
+    the two other columns are NULL for an invalid one. A NULL line is an empty one.
+    """
+    text = F.coalesce(F.btrim(F.col(col), F.lit(" \t\r\n")), F.lit(""))
+    # The vector ends at the first bracket, so no pattern runs over all of its values.
+    shape = r"^DataPoint\(DenseVector\(([^()]*)\),([^()]*)\)\z"
+    parts = lines.withColumns({"_line": text, "_values": F.split(F.regexp_extract(text, shape, 1), ", "),
+                               "_label": F.regexp_extract(text, shape, 2)})
+    number = f"^{NUMBER}\\z"
+    parsed = parts.withColumns({
+        "features": F.transform("_values", lambda v: F.when(v.rlike(number), v.try_cast("double"))),
+        "label": F.when(F.col("_label").rlike(number), F.col("_label").try_cast("double"))})
+    finite = F.forall("features", lambda v: F.abs(v) < float("inf")) & (F.abs("label") < float("inf"))
+    reason = (F.when(F.col("_line") == "", "empty line")
+              .when(~F.col("_line").rlike(shape), "not a point")
+              .when(F.exists("features", lambda v: v.isNull()), "a value is not a number")
+              .when(F.col("label").isNull(), "the label is not a number")
+              .when(~finite, "a number is out of range"))
+    return (parsed.withColumn("reason", reason)
+            .withColumns({"features": F.when(F.col("reason").isNull(), F.col("features")),
+                          "label": F.when(F.col("reason").isNull(), F.col("label"))})
+            .drop("_line", "_values", "_label"))
+
+
+def point_line(label: str = "label", features: str = "features") -> F.Column:
+    """A point in the text form that ``parse_points`` reads; both numbers come back bit for bit."""
+    values = F.array_join(F.transform(features, lambda v: v.cast("string")), ", ")
+    return F.concat(F.lit("DataPoint(DenseVector("), values, F.lit("),"), F.col(label).cast("string"), F.lit(")"))
 
 
 def read_points(spark: SparkSession, paths: str | Sequence[str], fmt: str = "parquet") -> DataFrame:
     """Stored labelled points as ``label DOUBLE, features ARRAY<DOUBLE>``: Parquet, or
-    the text dump ``DataPoint(DenseVector(x1, x2, ...),y)``, one point per line."""
+    the text form of ``parse_points``, one point per line, without its invalid lines."""
     if fmt == "parquet":
         return spark.read.parquet(paths if isinstance(paths, str) else list(paths)).select(
             F.col("label").cast("double"), F.col("features").cast("array<double>"))
-    lines = read_lines(spark, paths).where(F.trim("value") != "")
-    vec = F.regexp_extract("value", POINT_PATTERN, 1)
-    lab = F.regexp_extract("value", POINT_PATTERN, 2)
-    return lines.select(lab.cast("double").alias("label"),
-                        F.split(F.regexp_replace(vec, r"\s", ""), ",").cast("array<double>").alias("features"))
+    return parse_points(read_lines(spark, paths)).where("reason is null").select("label", "features")

@@ -12,8 +12,8 @@ from tests.oracle import check_against_sql
 
 # The sample follower graph (follower, followed) and its account names.
 SAMPLE_EDGES = [(2, 1), (4, 1), (1, 2), (6, 3), (7, 3), (7, 6), (6, 7), (3, 7)]
-SAMPLE_NAMES = [(1, "BarackObama"), (2, "ladygaga"), (3, "jeresig"), (4, "justinbieber"),
-                (6, "matei_zaharia"), (7, "odersky"), (8, "anonsys")]
+SAMPLE_NAMES = [(1, "northlight"), (2, "quietpond"), (3, "tallgrass"), (4, "redkettle"),
+                (6, "slowriver"), (7, "oldlantern"), (8, "bluefinch")]
 
 
 def _edges(spark, pairs):

@@ -103,7 +103,7 @@ def test_single_sorted_file(spark):
 def test_delimited_text_comes_back_unchanged(spark):
     from tessera.sources.sinks import read_delimited, write_delimited
 
-    texts = [" padded ", "", None, 'a "quote"', "back\\slash", "two\nlines", "a,b", '"', "\ttab\t", "plain"]
+    texts = [" padded ", "", None, 'a "quote"', "back\\slash", "two\nlines", "a,b", '"', "\ttab\t", "plain", "carriage\rreturn", "\r", "\x01"]
     df = spark.createDataFrame([(i, t, t) for i, t in enumerate(texts)], "n int, a string, b string")
     out = os.path.join(tempfile.mkdtemp(prefix="csv-"), "texts")
     returned = write_delimited(df, out)
