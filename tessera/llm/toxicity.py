@@ -20,6 +20,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -125,8 +126,27 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float = 1e-2) -> np.ndar
     return np.append(w[:-1] / scale, w[-1] - (w[:-1] * mean / scale).sum())
 
 
+def _compressed(batches):
+    """Texts compressed one by one, for a join that has to move them."""
+    pack = zstandard.ZstdCompressor(level=1).compress
+    for batch in batches:
+        texts = texts_of(batch.column(1))
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([pack(texts[i]) for i in range(len(texts))], pa.binary())], names=["doc_id", "text"])
+
+
+def _restored(batches, rows: int = 500):
+    """Compressed texts as they were, a few rows at a time."""
+    unpack = zstandard.ZstdDecompressor().decompress
+    for batch in batches:
+        at = batch.schema.get_field_index("text")
+        for start in range(0, batch.num_rows, rows):
+            part = batch.slice(start, rows)
+            yield part.set_column(at, "text", pa.array([unpack(t) for t in part.column(at).to_pylist()], pa.binary()))
+
+
 def _word_rows(batches):
-    """(word, stem, ordinary count, toxic count) of each slice."""
+    """(word, stem, ordinary count, toxic count) of each slice of compressed texts."""
+    batches = _restored(batches)
     for batch, texts in slices(batches, "text"):
         found = vocabulary(texts)
         toxic = batch.column(batch.schema.get_field_index("toxic")).to_numpy()[rows_of(found.first)].astype(bool)
@@ -162,7 +182,9 @@ def fit(docs: DataFrame, labels: DataFrame, calibration_docs: int = CALIBRATION_
     labels = (labels.where("toxic in (0, 1) and doc_id is not null").groupBy("doc_id")
               .agg(F.max("toxic").cast("int").alias("toxic")))
     docs = docs.select("doc_id", "text")
-    rows = docs.join(labels, "doc_id").select("text", "toxic").mapInArrow(_word_rows, "word long, stem long, n0 long, n1 long")
+    # Both sides are shuffled at every size of the corpus, so that its growth changes no plan.
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    rows = docs.mapInArrow(_compressed, f"doc_id {kind}, text binary").join(labels.hint("merge"), "doc_id").select("text", "toxic").mapInArrow(_word_rows, "word long, stem long, n0 long, n1 long")
     counts = kept(rows.groupBy("word").agg(F.min("stem").alias("stem"), F.sum("n0").alias("n0"), F.sum("n1").alias("n1")))
     stems = kept(counts.groupBy("stem").agg(F.sum("n0").alias("n0"), F.sum("n1").alias("n1"), F.count(F.lit(1)).alias("relatives")))
 
