@@ -1,11 +1,9 @@
 """Activity counts over the action log: per artist and day, per song, per day,
 per user and song, with running and trailing totals.
 
-Counting is done by conditional aggregates in one pass. Actions meet the song
-catalog either through a size-checked broadcast join followed by a map-side
-partial aggregate (a hot song then never reaches a single reducer), or, for a
-catalog too large to broadcast, after pre-aggregating actions per song and day
-so the shuffled join sees one row per song-day instead of one per action.
+Counting is done by conditional aggregates in one pass, after the join with the
+song catalog. Spark chooses how to join; partial aggregates run before the rows of
+an artist meet.
 """
 
 from __future__ import annotations
