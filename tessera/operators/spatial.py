@@ -3,12 +3,16 @@
 Rectangles are cut into a uniform grid and equi-joined on (group, cell); a pair
 is emitted only in the cell holding the lower-left corner of its intersection,
 so it appears exactly once. Larger rectangles use a grid with larger cells, where
-the smaller ones meet them. No pair is capped or dropped.
+the smaller ones meet them. No pair is capped or dropped. Where only the number of
+pairs counts, they are counted without being listed.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BOX_COLS = ("xmin", "ymin", "xmax", "ymax")
@@ -63,11 +67,62 @@ def overlap_pairs(boxes: DataFrame, by: str = "scene", key: str = "box_id", cell
             .select(by, F.col("p.a").alias("left_id"), F.col("p.b").alias("right_id")))
 
 
-def mean_overlaps(boxes: DataFrame, pairs: DataFrame, by: str = "scene") -> DataFrame:
-    """Per group: ordered overlapping pairs, rectangles, and pairs divided by rectangles
-    rounded down."""
-    p = pairs.groupBy(by).agg(F.count(F.lit(1)).alias("pairs"))
+DIGIT_BITS = 4
+
+
+def count_separated(boxes: DataFrame, by: str, dims: Sequence[tuple[Column, Column]], bits: int) -> DataFrame:
+    """Per ``by`` group ``n``: the ordered pairs of rows (a, b) in which, for every
+    ``(end, start)`` of ``dims``, ``end`` of a is below ``start`` of b.
+
+    Both are whole numbers from 0 to below ``2 ** bits``. No pair is listed: two numbers
+    differ first in one digit, below a common prefix. So every row is counted once for each
+    digit (with two dimensions, each pair of digits), and rows with the same prefixes meet as
+    a small table of counts by digit. A group of any size thus becomes many small ones.
+    """
+    levels, axes = -(-bits // DIGIT_BITS), range(len(dims))
+    ends = F.struct(F.lit(1).alias("ends"), F.lit(0).alias("starts"), *[end.cast("long").alias(f"v{d}") for d, (end, _) in enumerate(dims)])
+    starts = F.struct(F.lit(0).alias("ends"), F.lit(1).alias("starts"), *[start.cast("long").alias(f"v{d}") for d, (_, start) in enumerate(dims)])
+    rows = boxes.select(by, F.inline(F.array(ends, starts)))
+    for d in axes:
+        rows = (rows.withColumn(f"level{d}", F.explode(F.sequence(F.lit(0), F.lit(levels - 1))))
+                .withColumn(f"v{d}", F.expr(f"shiftright(v{d}, {DIGIT_BITS} * level{d})")))
+    at = [f"{c}{d}" for d in axes for c in ("level", "v")]
+    cells = rows.groupBy(by, *at).agg(F.sum("ends").alias("ends"), F.sum("starts").alias("starts"))
+    digits = [F.col(f"v{d}").bitwiseAND((1 << DIGIT_BITS) - 1).alias(f"digit{d}") for d in axes]
+    prefixes = [F.shiftright(f"v{d}", DIGIT_BITS).alias(f"prefix{d}") for d in axes]
+    # At most 2 ** DIGIT_BITS entries per dimension.
+    tables = (cells.groupBy(by, *[f"level{d}" for d in axes], *prefixes)
+              .agg(F.collect_list(F.when(F.col("ends") > 0, F.struct("ends", *digits))).alias("a"),
+                   F.collect_list(F.when(F.col("starts") > 0, F.struct("starts", *digits))).alias("b")))
+    below = " and ".join(f"x.digit{d} < y.digit{d}" for d in axes)
+    n = F.expr(f"""aggregate(b, 0L, (total, y) -> total
+        + y.starts * aggregate(a, 0L, (s, x) -> s + if({below}, x.ends, 0L)))""")
+    return tables.where((F.size("a") > 0) & (F.size("b") > 0)).groupBy(by).agg(F.sum(n).alias("n"))
+
+
+def mean_overlaps(boxes: DataFrame, by: str = "scene") -> DataFrame:
+    """Per group: ordered overlapping pairs (as ``overlap_pairs`` lists them), rectangles, and
+    pairs divided by rectangles rounded down.
+
+    The pairs are counted, not listed, so the cost follows the rectangles. Corners are whole
+    numbers. A rectangle with a missing corner, or one that ends before it starts, overlaps
+    nothing and counts as a rectangle only.
+    """
+    valid = boxes.where("xmin <= xmax and ymin <= ymax").select(by, *BOX_COLS)
+    low_x, low_y, high_x, high_y = valid.agg(F.min("xmin"), F.min("ymin"), F.max("xmax"), F.max("ymax")).first()
     n = boxes.groupBy(by).agg(F.count(F.lit(1)).alias("n"))
-    return (n.join(p, by, "left")
-            .select(by, F.coalesce(F.col("pairs"), F.lit(0)).cast("long").alias("pairs"), "n",
-                    F.floor(F.coalesce(F.col("pairs"), F.lit(0)) / F.col("n")).cast("long").alias("mean")))
+    if low_x is None:
+        return n.select(by, F.lit(0).cast("long").alias("pairs"), "n", F.lit(0).cast("long").alias("mean"))
+    bits = max(1, int(high_x - low_x).bit_length(), int(high_y - low_y).bit_length())
+    x = F.col("xmax").cast("long") - low_x, F.col("xmin").cast("long") - low_x
+    up = F.col("ymax").cast("long") - low_y, F.col("ymin").cast("long") - low_y
+    down = F.lit(high_y) - F.col("ymin").cast("long"), F.lit(high_y) - F.col("ymax").cast("long")
+    # Apart are pairs that x or y separates; those that both do are counted twice. Each
+    # separation has a mirror image with the pair in the other order.
+    terms = [valid.groupBy(by).agg(F.expr("count(*) * count(*)").alias("n"))]
+    for sign, dims in ((-2, [x]), (-2, [up]), (2, [x, up]), (2, [x, down])):
+        terms.append(count_separated(valid, by, dims, bits).select(by, (F.col("n") * sign).alias("n")))
+    pairs = reduce(DataFrame.unionAll, terms).groupBy(F.col(by).alias("_by")).agg(F.sum("n").alias("pairs"))
+    return (n.join(pairs, F.col(by).eqNullSafe(F.col("_by")), "left")
+            .select(by, F.coalesce("pairs", F.lit(0)).cast("long").alias("pairs"), "n")
+            .withColumn("mean", F.expr("pairs div n")))

@@ -19,8 +19,7 @@ def box_overlap_pairs(spark: SparkSession, base: str) -> DataFrame:
 
 def box_mean_overlaps(spark: SparkSession, base: str) -> DataFrame:
     """Per scene: overlapping ordered pairs, boxes, and their integer quotient."""
-    boxes = _boxes(spark, base)
-    return spatial.mean_overlaps(boxes, spatial.overlap_pairs(boxes))
+    return spatial.mean_overlaps(_boxes(spark, base))
 
 
 # ------------------------------------------------ DuckDB statements of the results

@@ -16,7 +16,7 @@ def test_touching_boxes_count(spark):
     df = spark.createDataFrame([(1, 1, 0, 0, 2, 2), (1, 2, 2, 2, 3, 3), (1, 3, 5, 5, 6, 6)], COLS)
     pairs = spatial.overlap_pairs(df)
     assert sorted((r.left_id, r.right_id) for r in pairs.collect()) == [(1, 1), (1, 2), (2, 1), (2, 2), (3, 3)]
-    mean = spatial.mean_overlaps(df, pairs).collect()
+    mean = spatial.mean_overlaps(df).collect()
     assert [(r.pairs, r.n, r.mean) for r in mean] == [(5, 3, 1)]
 
 
@@ -50,6 +50,29 @@ def test_pairs_equal_brute_force(spark, cell):
     assert got == _brute(rows)
 
 
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_counts_equal_brute_force(spark, seed):
+    rows = _boxes(seed, 200)
+    got = {r.scene: (r.pairs, r.n, r.mean) for r in spatial.mean_overlaps(spark.createDataFrame(rows, COLS)).collect()}
+    for scene in range(3):
+        pairs, n = sum(p[0] == scene for p in _brute(rows)), sum(r[0] == scene for r in rows)
+        assert got[scene] == (pairs, n, pairs // n)
+
+
+def test_counts_of_odd_boxes(spark):
+    # A missing corner, a box that ends before it starts, one without a scene; then none at all.
+    rows = [(1, 1, 0, 0, 2, 2), (1, 2, None, 0, 2, 2), (1, 3, 2, 0, 1, 2), (None, 4, -5, -5, -5, -5)]
+    df = spark.createDataFrame(rows, COLS)
+    assert {r.scene: (r.pairs, r.n, r.mean) for r in spatial.mean_overlaps(df).collect()} == {1: (1, 3, 0), None: (1, 1, 1)}
+    assert spatial.mean_overlaps(df.limit(0)).collect() == []
+
+
+def test_a_pile_of_boxes_is_counted_without_pairs(spark):
+    # 30,000 boxes that all overlap: 900 million pairs.
+    df = spark.range(30_000).selectExpr("1 as scene", "id as box_id", "cast(id as int) as xmin", "0 as ymin", "cast(id + 40000 as int) as xmax", "5 as ymax")
+    assert [tuple(r) for r in spatial.mean_overlaps(df).collect()] == [(1, 900_000_000, 30_000, 30_000)]
+
+
 def test_plan_has_no_cartesian_product(spark):
     df = spark.createDataFrame(_boxes(1, 30), COLS)
     plan = spatial.overlap_pairs(df, cell=50)._jdf.queryExecution().executedPlan().toString()

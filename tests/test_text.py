@@ -41,6 +41,13 @@ def test_token_self_join_sizes(rankings):
     assert sorted(tuple(r) for r in chunked.collect()) == sorted(tuple(r) for r in text.token_self_join(lines).collect())
 
 
+def test_token_join_splits_in_several_steps(spark):
+    lines = spark.createDataFrame([("a " * 50 + "b",), ("b c",)], "line string")
+    rows = text.token_self_join(lines, chunk_rows=7, fan_out=3)
+    assert {r.token: r["count"] for r in rows.groupBy("token").count().collect()} == {"a": 2500, "b": 4, "c": 1}
+    assert text.token_self_join(lines.limit(0)).collect() == []
+
+
 def test_integer_tokens_merge(spark):
     lines = spark.createDataFrame([("1 2 3 4 5 6 2 32",), ("07 7",)], "line string")
     got = {r.token: r.n for r in text.count_int_tokens(lines).collect()}
