@@ -18,6 +18,7 @@ from pyspark.sql.types import (
 
 from tessera.operators import activity as act
 from tessera.operators import features as feat
+from tessera.operators.recommend import recommend_songs
 from tessera.plans._sql import (
     ARTIST_ACTIONS,
     ARTIST_DAILY_PLAYS,
@@ -26,7 +27,7 @@ from tessera.plans._sql import (
     compact_date,
 )
 from tessera.session import output_path, path_tag
-from tessera.sources.music import log_day_between, typed_calendar, typed_songs
+from tessera.sources.music import PLAY, log_day_between, typed_calendar, typed_songs, valid_actions
 from tessera.sources.sinks import read_table_at, write_delimited, write_table
 from tessera.sources.tables import read_table
 
@@ -280,6 +281,16 @@ def song_trend(spark: SparkSession, base: str) -> DataFrame:
     return act.artist_trend(actions, songs, song=top["song_id"])
 
 
+def song_recommendations(spark: SparkSession, base: str) -> DataFrame:
+    """Ten new songs for every user with plays before August 2015, learnt from these plays
+    alone, and whether the user played them from August on."""
+    actions, songs = _actions(spark, base).where(F.col("action_type") == PLAY), _songs(spark, base)
+    chosen = recommend_songs(valid_actions(actions, end="2015-07-31"), songs)
+    later = valid_actions(actions, start="2015-08-01").select("user_id", "song_id", F.lit(True).alias("played")).distinct()
+    return (chosen.join(later, ["user_id", "song_id"], "left")
+            .select("user_id", "place", "song_id", F.coalesce("played", F.lit(False)).alias("played")))
+
+
 # ------------------------------------------------ DuckDB statements of the results
 
 ARTIST_TREND_SQL = f"""
