@@ -8,6 +8,8 @@ then downsample negatives, then split, then fit.
 from __future__ import annotations
 
 from pyspark import StorageLevel
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import StandardScaler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
@@ -16,8 +18,9 @@ from tessera.operators import evaluation as ev
 from tessera.operators import ml
 from tessera.plans._sql import compact_date
 from tessera.session import ensure_checkpoint_dir, output_path, path_tag
-from tessera.sources.sinks import write_delimited
+from tessera.sources.sinks import write_delimited, write_lines, write_table
 from tessera.sources.tables import read_table
+from tessera.sources.text import VectorLines, read_lines
 
 DOWNSAMPLE_RATIO, DOWNSAMPLE_SEED = 1.0, 42
 SPLIT_SEED, TRAIN_SHARE = 11, 0.8
@@ -144,6 +147,61 @@ def classifier_scoring(spark: SparkSession, base: str, model_kind: str = "logist
     return write_delimited(out, path)
 
 
+SAMPLE_KEYS = ("user_id", "song_id", "artist_id", "ds")
+TRAINING_LINES = VectorLines(size=10, has_label=True)
+SCORING_LINES = VectorLines(size=10, keys=SAMPLE_KEYS)
+
+
+def train_from_text(spark: SparkSession, lines: str, model_path: str) -> DataFrame:
+    """Fit the logistic classifier on the text files at ``lines`` (``TRAINING_LINES``), save it
+    with its scaling at ``model_path``, and return the bad lines with their reasons.
+
+    Features are standardized over all good lines; then negatives are thinned to about the
+    number of positives by a hash of the line. Without a good line of each label there is
+    nothing to learn, which is an error.
+    """
+    parsed = TRAINING_LINES.parse(read_lines(spark, lines))
+    good = ml.to_vector(parsed.where("reason is null and label in (0, 1)"), out="raw").persist(StorageLevel.MEMORY_AND_DISK)
+    balance = ml.class_balance(good).first()
+    if not balance["positives"] or not balance["negatives"]:
+        raise ValueError(f"training lines need both labels: {balance['positives']} positive, {balance['negatives']} negative")
+    scaler = StandardScaler(withMean=True, inputCol="raw", outputCol="fv").fit(good)
+    kept = ml.downsample_negatives(good, DOWNSAMPLE_RATIO, DOWNSAMPLE_SEED, key="value")
+    rows = ml.stable_layout(scaler.transform(kept), ["value"]).select("fv", F.col("label").alias("y"))
+    model = ml.CLASSIFIERS["logistic"]().fit(rows)
+    good.unpersist()
+    PipelineModel([scaler, model]).write().overwrite().save(model_path)
+    reason = F.coalesce("reason", F.when(F.col("label").isin(0, 1), None).otherwise("label is not 0 or 1"))
+    return parsed.select("value", reason.alias("reason")).where("reason is not null")
+
+
+def score_text(spark: SparkSession, lines: str, model_path: str) -> tuple[DataFrame, DataFrame]:
+    """The 0/1 ``prediction`` of the saved model for every good line of the text files at
+    ``lines`` (``SCORING_LINES``) with its keys, and the bad lines with their reasons."""
+    parsed = SCORING_LINES.parse(read_lines(spark, lines))
+    scored = PipelineModel.load(model_path).transform(ml.to_vector(parsed.where("reason is null"), out="raw"))
+    return (scored.select(*SAMPLE_KEYS, F.col("prediction").cast("int").alias("prediction")),
+            parsed.where("reason is not null").select("value", "reason"))
+
+
+def classifier_from_text_files(spark: SparkSession, base: str) -> DataFrame:
+    """Write the samples as text files, train and save a classifier from the files alone, and
+    predict the samples it was not trained on with the saved model.
+
+    Bad lines go to a quarantine table, predictions to comma-separated files.
+    """
+    path = output_path(spark, "classifier_from_text", path_tag(base))
+    samples = ml.stratified_split(_samples(spark, base), SPLIT_SEED, TRAIN_SHARE)
+    in_training = F.col("label").isNotNull() & (F.col("split") == "train")
+    write_lines(samples.where(in_training), TRAINING_LINES.render(), f"{path}/training")
+    write_lines(samples.where(~in_training), SCORING_LINES.render(), f"{path}/scoring")
+    untrained = train_from_text(spark, f"{path}/training", f"{path}/model")
+    predictions, unscored = score_text(spark, f"{path}/scoring", f"{path}/model")
+    bad = untrained.withColumn("file", F.lit("training")).unionByName(unscored.withColumn("file", F.lit("scoring")))
+    write_table(bad, f"{path}/quarantine")
+    return write_delimited(predictions, f"{path}/predictions")
+
+
 def prediction_totals(spark: SparkSession, base: str) -> DataFrame:
     """Baseline 0/1 predictions of the unlabelled samples summed per artist and day."""
     from tessera.functions.columns import parse_compact_date

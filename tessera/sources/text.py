@@ -12,6 +12,7 @@ bad number or a short row; the lenient readers drop rows of the wrong arity.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -103,6 +104,46 @@ def read_vectors(spark: SparkSession, paths: str | Sequence[str], sep: str = r"
     return read_lines(spark, paths).select(*cols)
 
 
+@dataclass(frozen=True)
+class VectorLines:
+    """A comma-separated text layout, one row per line: text keys, a label if there is one,
+    and a vector of ``size`` numbers.
+
+    Keys are percent-encoded, so they come back unchanged whatever they hold, and a line
+    never breaks: files can be cut anywhere between lines. A NULL key is written ``\\N``.
+    """
+
+    size: int
+    keys: tuple[str, ...] = ()
+    has_label: bool = False
+
+    def render(self, features: str = "features", label: str = "label") -> Column:
+        """The line of a row; numbers come back bit for bit."""
+        fields = [F.coalesce(F.url_encode(k), F.lit("\\N")) for k in self.keys]
+        if self.has_label:
+            fields.append(F.coalesce(F.col(label).cast("string"), F.lit("")))
+        return F.concat_ws(",", *fields, F.array_join(F.col(features), ",", ""))
+
+    def parse(self, lines: DataFrame, col: str = "value") -> DataFrame:
+        """``lines`` with their keys, ``label``, ``features`` and ``reason``, which says why a
+        line cannot be used and is NULL for a good one: it has another number of fields, or
+        a label or value that is not a finite number. The other new columns of a bad line
+        may be NULL."""
+        start = len(self.keys) + self.has_label
+        numbers = F.slice("_fields", start + 1 - self.has_label, self.size + self.has_label)
+        finite = F.forall(numbers, lambda v: v.rlike(f"^{NUMBER}\\z") & (F.abs(v.try_cast("double")) < float("inf")))
+        split = lines.withColumn("_fields", F.split(F.coalesce(col, F.lit("")), ",", -1))
+        parsed = split.withColumn("reason", F.when(F.size("_fields") != start + self.size, "wrong number of fields")
+                                  .when(~finite, "not a finite number"))
+        for i, key in enumerate(self.keys):
+            raw = F.get("_fields", F.lit(i))
+            parsed = parsed.withColumn(key, F.when(raw != "\\N", F.try_url_decode(raw)))
+        if self.has_label:
+            parsed = parsed.withColumn("label", F.get("_fields", F.lit(start - 1)).try_cast("double"))
+        vector = F.transform(F.slice("_fields", start + 1, self.size), lambda v: v.try_cast("double"))
+        return parsed.withColumn("features", vector).drop("_fields")
+
+
 NUMBER = r"-?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?"
 POINT_SCHEMA = "label DOUBLE, features ARRAY<DOUBLE>"
 
