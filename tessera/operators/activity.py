@@ -114,6 +114,35 @@ def entity_day_grid(entities: DataFrame, days: DataFrame, key: str = "artist_id"
     return entities.select(key, F.explode(every).alias("ds"))
 
 
+def artist_audience(actions: DataFrame, songs: DataFrame, window_days: int = 7) -> DataFrame:
+    """Per artist and observed log day, different users with a play of the artist: that day
+    (``listeners``), over the last ``window_days`` observed days (``week_listeners``), for the
+    first time (``new_listeners``) and so far (``total_listeners``).
+
+    Days and artists are those of ``artist_trend``; plays without a user do not count. A user
+    is in the trailing count from a play until the window has passed or the next play takes
+    over. So each play adds one to the count and takes one off later, and running sums
+    replace a distinct count for every window.
+    """
+    days = observed_days(actions)
+    # One row a calendar day at most.
+    number = F.broadcast(days.select("ds", F.row_number().over(Window.orderBy("ds")).alias("day")))
+    heard = (valid_actions(actions).where((F.col("action_type") == PLAY) & F.col("user_id").isNotNull())
+             .select("song_id", "user_id", "ds").distinct()
+             .join(song_artists(songs), "song_id").select("artist_id", "user_id", "ds").distinct().join(number, "ds"))
+    own = Window.partitionBy("artist_id", "user_id").orderBy("day")
+    spans = heard.select("artist_id", "day", F.lead("day").over(own).alias("next"), (F.row_number().over(own) == 1).cast("int").alias("new"))
+    changes = (spans.select("artist_id", F.inline(F.array(
+                   F.struct("day", F.lit(1).alias("listeners"), "new", F.lit(1).alias("change")),
+                   F.struct(F.least("next", F.col("day") + window_days).alias("day"), F.lit(0).alias("listeners"), F.lit(0).alias("new"), F.lit(-1).alias("change")))))
+               .groupBy("artist_id", "day").agg(*[F.sum(c).alias(c) for c in ("listeners", "new", "change")]))
+    daily = (entity_day_grid(songs.select("artist_id").distinct(), days).join(number, "ds")
+             .join(changes, ["artist_id", "day"], "left").fillna(0, ["listeners", "new", "change"]))
+    totals = running_totals(daily, ["artist_id"], "ds", ["new", "change"])
+    return totals.select("artist_id", "ds", "listeners", F.col("cum_change").alias("week_listeners"),
+                         F.col("new").alias("new_listeners"), F.col("cum_new").alias("total_listeners"))
+
+
 def artist_trend(actions: DataFrame, songs: DataFrame, window_days: int = 7,
                  artist: str | None = None, song: str | None = None) -> DataFrame:
     """Per artist and observed log day: daily counts, running totals and trailing

@@ -24,6 +24,7 @@ from tessera.sources.text import VectorLines, read_lines
 
 DOWNSAMPLE_RATIO, DOWNSAMPLE_SEED = 1.0, 42
 SPLIT_SEED, TRAIN_SHARE = 11, 0.8
+SAMPLE_KEYS = ("user_id", "song_id", "artist_id", "ds")
 
 
 def _samples(spark: SparkSession, base: str) -> DataFrame:
@@ -127,10 +128,9 @@ def classifier_evaluation(spark: SparkSession, base: str) -> DataFrame:
     return spark_.createDataFrame(parts, "model string, error double, accuracy double")
 
 
-def classifier_scoring(spark: SparkSession, base: str, model_kind: str = "logistic") -> DataFrame:
-    """Fit a classifier (``logistic``, ``l1`` or ``tree``) on all downsampled labelled samples and write a 0/1
-    prediction with its four keys for every unlabelled sample."""
-    samples = _samples(spark, base)
+def score_unlabelled(samples: DataFrame, model_kind: str) -> DataFrame:
+    """Fit a classifier (``logistic``, ``l1`` or ``tree``) on all downsampled labelled samples
+    and give every unlabelled one with its four keys a 0/1 ``prediction``."""
     labelled = _labelled(samples)
     scaler = ml.fit_scaler(labelled)
     kept = ml.downsample_negatives(scaler.transform(labelled), DOWNSAMPLE_RATIO, DOWNSAMPLE_SEED)
@@ -141,13 +141,32 @@ def classifier_scoring(spark: SparkSession, base: str, model_kind: str = "logist
     train.unpersist()
     unlabelled = samples.where(F.col("label").isNull())
     scored = model.transform(ml.to_vector(scaler.transform(unlabelled)))
-    out = scored.select("sample_id", "user_id", "song_id", "artist_id", "ds",
-                        F.col("prediction").cast("int").alias("prediction"))
+    return scored.select("sample_id", *SAMPLE_KEYS, F.col("prediction").cast("int").alias("prediction"))
+
+
+def classifier_scoring(spark: SparkSession, base: str, model_kind: str = "logistic") -> DataFrame:
+    """Write the predictions of a classifier for every unlabelled sample with its four keys."""
     path = output_path(spark, "classifier_scoring", path_tag(base))
-    return write_delimited(out, path)
+    return write_delimited(score_unlabelled(_samples(spark, base), model_kind), path)
+
+
+def best_classifier_scoring(spark: SparkSession, base: str) -> DataFrame:
+    """Score every unlabelled sample with the classifier of the least test error (the first
+    listed on a tie), refitted on all labelled samples.
+
+    Writes the test error of each classifier, the predictions with their keys as
+    comma-separated text, and the predicted plays per artist and day.
+    """
+    path = output_path(spark, "best_classifier_scoring", path_tag(base))
+    errors = classifier_evaluation(spark, base)
+    write_table(errors.select("model", "error"), f"{path}/errors")
+    tried = [(r["model"], r["error"]) for r in errors.collect()]  # three rows
+    model, error = min(tried, key=lambda t: float("inf") if t[1] is None else t[1])
+    scored = write_delimited(score_unlabelled(_samples(spark, base), model), f"{path}/predictions")
+    write_table(scored.groupBy("artist_id", "ds").agg(F.sum("prediction").alias("predicted")), f"{path}/totals")
+    return scored.select("sample_id", *SAMPLE_KEYS, F.lit(model).alias("model"), F.lit(error).cast("double").alias("error"), "prediction")
 
 
-SAMPLE_KEYS = ("user_id", "song_id", "artist_id", "ds")
 TRAINING_LINES = VectorLines(size=10, has_label=True)
 SCORING_LINES = VectorLines(size=10, keys=SAMPLE_KEYS)
 

@@ -61,6 +61,11 @@ def artist_trend(spark: SparkSession, base: str) -> DataFrame:
     return act.artist_trend(_actions(spark, base), _songs(spark, base))
 
 
+def artist_audience_report(spark: SparkSession, base: str) -> DataFrame:
+    """Different listeners of every artist: each day, in the trailing week, new, and so far."""
+    return act.artist_audience(_actions(spark, base), _songs(spark, base))
+
+
 def daily_action_counts(spark: SparkSession, base: str) -> DataFrame:
     """Plays, downloads and collects per artist and log day (0 for absent types)."""
     return _activity(spark, base)
@@ -322,6 +327,27 @@ WINDOW w1 AS (PARTITION BY artist_id ORDER BY ds ROWS BETWEEN UNBOUNDED PRECEDIN
        w7 AS (PARTITION BY artist_id ORDER BY ds ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)
 """
 
+ARTIST_AUDIENCE_REPORT_SQL = f"""
+WITH days AS (
+  SELECT ds, row_number() OVER (ORDER BY ds) AS day
+  FROM (SELECT DISTINCT {compact_date('ds')} AS ds FROM song_actions) WHERE ds IS NOT NULL),
+heard AS (
+  SELECT DISTINCT s.artist_id, v.user_id, v.d AS ds
+  FROM ({VALID_ACTIONS}) v JOIN songs s USING (song_id) WHERE v.action_type = 1),
+numbered AS (
+  SELECT h.*, d.day, min(d.day) OVER (PARTITION BY artist_id, user_id) AS first_day
+  FROM heard h JOIN days d USING (ds)),
+artists AS (SELECT DISTINCT artist_id FROM songs)
+SELECT a.artist_id, d.ds,
+       count(DISTINCT n.user_id) FILTER (WHERE n.day = d.day) AS listeners,
+       count(DISTINCT n.user_id) FILTER (WHERE n.day > d.day - 7) AS week_listeners,
+       count(DISTINCT n.user_id) FILTER (WHERE n.first_day = d.day) AS new_listeners,
+       count(DISTINCT n.user_id) AS total_listeners
+FROM artists a CROSS JOIN days d
+LEFT JOIN numbered n ON n.artist_id = a.artist_id AND n.day <= d.day
+GROUP BY a.artist_id, d.ds
+"""
+
 DAILY_ACTION_COUNTS_SQL = f"""
 SELECT artist_id, ds,
        count(*) FILTER (WHERE action_type = 1) AS plays,

@@ -12,6 +12,7 @@ from tests.oracle import check_against_sql
 
 CASES = [
     ("artist_trend", music.ARTIST_TREND_SQL, False),
+    ("artist_audience_report", music.ARTIST_AUDIENCE_REPORT_SQL, False),
     ("daily_action_counts", music.DAILY_ACTION_COUNTS_SQL, False),
     ("observed_days", music.OBSERVED_DAYS_SQL, True),
     ("plays_per_song", music.PLAYS_PER_SONG_SQL, True),

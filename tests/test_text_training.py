@@ -1,4 +1,4 @@
-"""Training and scoring from text files: the layout's round trip, bad lines, and the job."""
+"""Training and scoring: the text layout, bad lines, jobs from text files, choice of a model."""
 
 import pytest
 from pyspark.sql import functions as F
@@ -52,3 +52,20 @@ def test_one_label_cannot_be_learnt(spark, tmp_path):
     lines.write.text(str(tmp_path / "one"))
     with pytest.raises(ValueError, match="both labels"):
         classifiers.train_from_text(spark, str(tmp_path / "one"), str(tmp_path / "model"))
+
+
+def test_best_classifier_scores_every_unlabelled_sample(spark, odd_dir):
+    got = classifiers.best_classifier_scoring(spark, odd_dir).cache()
+    samples = read_table(spark, odd_dir, "play_samples")
+    keys = ["sample_id", *classifiers.SAMPLE_KEYS]
+    unlabelled = samples.where("label is null").select(*keys)
+    assert sorted(got.select(*keys).collect()) == sorted(unlabelled.collect())
+    path = output_path(spark, "best_classifier_scoring", path_tag(odd_dir))
+    errors = {r.model: r.error for r in spark.read.parquet(f"{path}/errors").collect()}
+    chosen, = got.select("model", "error").distinct().collect()
+    assert list(errors) and chosen.error == errors[chosen.model] == min(errors.values()) < 0.5
+    # The labels depend on the features alike in both parts, so the model predicts either class.
+    plain = classifiers.score_unlabelled(samples, chosen.model)
+    assert sorted(plain.select("sample_id", "prediction").collect()) == sorted(got.select("sample_id", "prediction").collect())
+    assert {r.prediction for r in got.collect()} == {0, 1}
+    assert spark.read.parquet(f"{path}/totals").agg(F.sum("predicted")).first()[0] == got.where("prediction = 1").count()
