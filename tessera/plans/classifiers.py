@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from tessera.operators import evaluation as ev
-from tessera.operators import ml
+from tessera.operators import ml, replay
 from tessera.plans._sql import compact_date
 from tessera.session import ensure_checkpoint_dir, output_path, path_tag
 from tessera.sources.sinks import write_delimited, write_lines, write_table
@@ -221,6 +221,14 @@ def classifier_from_text_files(spark: SparkSession, base: str) -> DataFrame:
     return write_delimited(predictions, f"{path}/predictions")
 
 
+def repeat_play_prediction(spark: SparkSession, base: str) -> DataFrame:
+    """For every user and song with an action before July 2015, how likely the user plays the
+    song in July or August, and whether they did. Learnt from May and June."""
+    actions = read_table(spark, base, "song_actions")
+    scores = replay.replay_scores(actions, ("2015-05-01", "2015-06-30"), "2015-07-01")
+    return replay.with_outcome(scores, replay.players(actions, "2015-07-01", "2015-08-31"))
+
+
 def prediction_totals(spark: SparkSession, base: str) -> DataFrame:
     """Baseline 0/1 predictions of the unlabelled samples summed per artist and day."""
     from tessera.functions.columns import parse_compact_date
