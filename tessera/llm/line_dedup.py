@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.buffers import SpanHasher, Texts, is_space, lines, lower_ascii, mix, rows_of, slices
-from tessera.llm.scratch import documents
+from tessera.llm.scratch import documents, unused_name
 from tessera.llm.seen import SharedHashes, shared_hashes
 
 FILTER_BITS = 27
@@ -115,7 +115,7 @@ def drop_shared_lines(docs: DataFrame, min_documents: int = 10, min_length: int
             .groupBy(F.col("doc_id").alias("lost_doc"), F.col("text_hash").alias("lost_hash"))
             .agg(F.collect_set(F.struct("line", F.col("doc_id").eqNullSafe(F.col("first_doc")).alias("first"))).alias("lost_lines")))
     joined = (docs.join(lost, docs.doc_id.eqNullSafe(lost.lost_doc) & (F.xxhash64(docs.text) == lost.lost_hash), "left")
-              .select(*[docs[c] for c in docs.columns], "lost_lines"))
+              .select(*[docs[c] for c in docs.columns], lost.lost_lines.alias(unused_name("lost_lines", docs.columns))))
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
     at = docs.columns.index("text")
     return joined.mapInArrow(lambda b: _rebuilt(b, at, min_length, keep_first), f"{schema}, n_lines long, n_dropped long")

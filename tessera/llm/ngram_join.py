@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.buffers import SpanHasher, Texts, lower_ascii, mix, slices, words
-from tessera.llm.scratch import documents, kept, staged
+from tessera.llm.scratch import documents, kept, staged, unused_name
 from tessera.llm.seen import SharedHashes, shared_hashes
 from tessera.operators.graph import connected_components
 
@@ -270,10 +270,10 @@ def one_of_each_component(docs: DataFrame, measure: Measure | None = None) -> Da
     found = linked_components(docs.select(name.alias("doc_id"), "text"), measure)
     lost = (found.where(~F.col("doc_id").eqNullSafe(F.col("component_id")) & F.col("doc_id").isNotNull())
             .select(F.col("doc_id.doc_id").alias("lost_doc"), F.col("doc_id.text_hash").alias("lost_hash")).distinct())
-    same = Window.partitionBy("doc_id", text_hash).orderBy(F.lit(1))
+    same, copy = Window.partitionBy("doc_id", text_hash).orderBy(F.lit(1)), unused_name("copy", docs.columns)
     return (docs.join(lost, (docs.doc_id == lost.lost_doc) & (F.xxhash64(docs.text) == lost.lost_hash), "left_anti")
-            .select(*docs.columns, F.row_number().over(same).alias("__copy"))
-            .where((F.col("__copy") == 1) | F.col("doc_id").isNull()).drop("__copy"))
+            .select(*docs.columns, F.row_number().over(same).alias(copy))
+            .where((F.col(copy) == 1) | F.col("doc_id").isNull()).drop(copy))
 
 
 def corpus_links(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.buffers import SpanHasher, Texts, mix, ranges, slices
-from tessera.llm.scratch import documents
+from tessera.llm.scratch import documents, unused_name
 from tessera.llm.seen import SharedHashes, shared_hashes
 
 LENGTH = 50
@@ -370,7 +370,7 @@ def drop_repeated_bytes(docs: DataFrame, length: int = LENGTH, filter_bits: int
              .groupBy(F.col("doc").alias("cut_doc"), F.col("text_hash").alias("cut_hash"))
              .agg(F.collect_list(F.struct("low", "high")).alias("cut_spans")))
     joined = (docs.join(spans, (doc == spans.cut_doc) & (F.xxhash64(docs.text) == spans.cut_hash), "left")
-              .select(*[docs[c] for c in docs.columns], "cut_spans"))
+              .select(*[docs[c] for c in docs.columns], spans.cut_spans.alias(unused_name("cut_spans", docs.columns))))
     schema = ", ".join(f"`{f.name}` {'binary' if f.name == 'text' and not characters else f.dataType.simpleString()}" for f in docs.schema)
     at = docs.columns.index("text")
     return joined.mapInArrow(lambda b: _cut(b, at, characters), f"{schema}, n_bytes long, n_removed long, n_spans long")

@@ -23,6 +23,14 @@ def find_package(spark: SparkSession) -> None:
         spark.sparkContext.environment["PYTHONPATH"] = os.pathsep.join(filter(None, [known, folder]))
 
 
+def unused_name(name: str, columns: list[str]) -> str:
+    """``name``, made longer until no column has it (Spark ignores the case of names)."""
+    taken = {c.lower() for c in columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def documents(spark: SparkSession, folder: str) -> DataFrame:
     """The ``documents`` table of a folder."""
     find_package(spark)

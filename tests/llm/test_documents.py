@@ -6,6 +6,7 @@ import zlib
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tessera.llm import licenses, line_dedup, ngram_join, quality, ranked_search, repeated_bytes, toxicity
@@ -114,6 +115,18 @@ def test_near_duplicates_keep_other_texts_of_a_repeated_id(make):
     assert sorted((r.doc_id, r.text) for r in got) == sorted({*rows} - {(2, copied)})
 
 
+@pytest.mark.parametrize("stage", ["line dedup", "near duplicates", "repeated passages"])
+def test_stages_keep_columns_named_like_their_own(spark, make, stage):
+    names = ["lost_lines", "Lost_Doc", "lost_hash", "Cut_Spans", "cut_doc", "cut_hash", "copy", "Copy_", "text_hash", "doc", "first_doc", "line", "set_a"]
+    docs = make([(i, f"A line of its own, number {i}.\nThe same words stand here in every one of them.") for i in range(12)])
+    for i, name in enumerate(names):
+        docs = docs.withColumn(name, F.lit(i))
+    got = dict(corpus_pipeline.STAGES)[stage](spark, docs, "")
+    assert got.columns == docs.columns
+    rows = got.collect()
+    assert rows and all([r[n] for n in names] == [*range(len(names))] for r in rows)
+
+
 def test_a_text_with_many_copies_reaches_packing_once(spark, make):
     text = "The old mill stands by the river and nobody has opened its door.\nIts wheel turned for the last time in a dry summer."
     docs = make([(i, text) for i in range(12)] + [(50, "Another text that nothing else repeats, not even in part.")])
