@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tessera.functions.columns import (
@@ -226,3 +226,41 @@ def weekly_chart(actions: DataFrame, songs: DataFrame, size: int = 100) -> DataF
     return chart.select("week_start", "song_id", "artist_id", "plays", "place",
                         F.when(week_before, F.lag("place").over(by_song)).alias("previous_place"),
                         F.row_number().over(by_song).alias("weeks_on_chart"))
+
+
+def listening_sessions(actions: DataFrame, gap: int = 1_800) -> DataFrame:
+    """One row per listening session: a longest run of one user's ``typed_actions`` rows in
+    which each comes at most ``gap`` seconds after the one before. Actions without an
+    instant belong to no session; those without a user count as one user's.
+
+    A day's instants of a user are cut into runs first, so no task sorts all that a busy
+    user ever did; runs that go on over midnight are joined afterwards.
+    """
+    timed = (actions.where("action_ts is not null")
+             .groupBy("user_id", F.unix_seconds("action_ts").alias("at"), "song_id")
+             .agg(F.count(F.lit(1)).alias("actions"), F.count_if(F.col("action_type") == PLAY).alias("plays")))
+
+    def started(begin: str, end: str, rows: WindowSpec) -> Column:
+        new = F.coalesce(F.col(begin) - F.lag(end).over(rows) > gap, F.lit(True))
+        return F.when(new, F.col(begin))
+
+    def latest(begin: str, rows: WindowSpec) -> Column:
+        return F.max(begin).over(rows.rowsBetween(Window.unboundedPreceding, 0))
+
+    day = Window.partitionBy("user_id", F.floor(F.col("at") / 86_400)).orderBy("at")
+    runs = (timed.select("user_id", "at").distinct()
+            .withColumn("begin", started("at", "at", day)).withColumn("run", latest("begin", day)))
+    user = Window.partitionBy("user_id").orderBy("run")
+    sessions = (runs.groupBy("user_id", "run").agg(F.max("at").alias("until"))
+                .withColumn("begin", started("run", "until", user)).withColumn("session", latest("begin", user)))
+
+    def joined(rows: DataFrame, found: DataFrame, key: str) -> DataFrame:
+        found = found.select(F.col("user_id").alias("owner"), F.col(key).alias("place"), "session")
+        return rows.join(found, F.col("user_id").eqNullSafe(F.col("owner")) & (F.col(key) == F.col("place"))).drop("owner", "place")
+
+    placed = joined(runs.select("user_id", "at", "run"), sessions, "run")
+    songs = (joined(timed, placed, "at").groupBy("user_id", "session", "song_id")
+             .agg(F.min("at").alias("first"), F.max("at").alias("last"), F.sum("actions").alias("actions"), F.sum("plays").alias("plays")))
+    return songs.groupBy("user_id", "session").agg(
+        F.timestamp_seconds(F.min("first")).alias("session_start"), F.timestamp_seconds(F.max("last")).alias("session_end"),
+        F.sum("actions").alias("actions"), F.sum("plays").alias("plays"), F.count(F.lit(1)).alias("songs")).drop("session")

@@ -11,10 +11,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from tessera.operators import activity as act
-from tessera.plans import ingest
+from tessera.plans import ingest, streams
 from tessera.sources.weblog import parse_visits, valid_visits
 from tessera.streaming import actions as sa
 from tessera.streaming import visits as sv
+from tests.oracle import check_against_sql
 
 
 def _arrivals(source_file, parts, folder):
@@ -142,3 +143,51 @@ def test_a_batch_stopped_while_replacing_days_loses_nothing(spark, staged, small
     want = sorted(tuple(r) for r in act.artist_daily_plays(act.artist_day_activity(stored, songs)).collect())
     got = sorted(tuple(r) for r in spark.read.parquet(f"{out}/t").select("artist_id", "ds", "plays").collect())
     assert got == want
+
+
+def _sessions(rows, gap=1_800):
+    """Sessions of (user, song, second, type, ds) rows, one after another."""
+    out, last = [], {}
+    for user, song, at, kind, _ in sorted(set(rows), key=lambda r: (r[2], r)):
+        if at - last.get(user, (-gap - 1, None))[0] > gap:
+            out.append([user, at, at, 0, 0, set()])
+            last[user] = (at, out[-1])
+        row = last[user][1]
+        row[2], row[3], row[4] = at, row[3] + 1, row[4] + (kind == 1)
+        row[5].add(song)
+        last[user] = (at, row)
+    return sorted((u, a, b, n, p, len(s)) for u, a, b, n, p, s in out)
+
+
+def test_late_actions_prolong_and_join_sessions(spark, tmp_path):
+    midnight = 1_430_438_400
+    # Arrivals of (user, song, second, type, log day).
+    arrivals = [
+        [("a", "x", midnight - 1_000, 1, "20150501"), ("a", "x", midnight + 3_000, 1, "20150501"),
+         ("b", "y", midnight + 1_800, 1, "20150501"), ("b", "y", midnight, 2, "20150501"), ("b", "y", midnight + 3_601, 3, "20150501")],
+        [("a", "z", midnight + 10_000, 1, "20150501"), ("a", "x", midnight - 1_000, 1, "20150501")],
+        # Joins the first two sessions of "a" over midnight, so the second day loses one.
+        [("a", "y", midnight + 700, 2, "20150502"), ("a", "y", midnight + 1_200, 1, "20150503")],
+        [("c", "x", midnight - 90_000, 1, "20150503")],
+    ]
+    schema = "user_id string, song_id string, gmt_create long, action_type int, ds string"
+    landing, seen = tmp_path / "landing", []
+    for i, rows in enumerate(arrivals):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(str(landing))
+        seen += rows
+        stream = sa.source(spark, str(landing), spark.read.parquet(str(landing)).schema)
+        sa.listening_sessions_stream(stream, str(tmp_path / "a"), str(tmp_path / "t"), str(tmp_path / "c")).awaitTermination()
+        got = [(r.user_id, int(r.session_start.timestamp()), int(r.session_end.timestamp()), r.actions, r.plays, r.songs)
+               for r in sa.stored_sessions(spark, str(tmp_path / "t")).collect()]
+        assert sorted(got) == _sessions(seen), i
+
+
+def test_sessions_over_arrivals_match_sql(spark, staged, small_dir):
+    raw, paths, _ = staged
+    out = tempfile.mkdtemp(prefix="out-")
+    _run_in_two_phases(spark, raw, paths, lambda s: sa.listening_sessions_stream(s, f"{out}/a", f"{out}/t", f"{out}/c"))
+    check_against_sql(sa.stored_sessions(spark, f"{out}/t"), small_dir, streams.LISTENING_SESSIONS_SQL)
+
+
+def test_sessions_match_sql_on_odd_rows(spark, odd_dir):
+    check_against_sql(streams.streaming_listening_sessions(spark, odd_dir), odd_dir, streams.LISTENING_SESSIONS_SQL)
