@@ -11,12 +11,13 @@ sides, so adaptive execution can split the partition of a hub vertex.
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.session import ensure_checkpoint_dir
+from tessera.session import ensure_checkpoint_dir, output_path
 
 DAMPING = 0.85
 BASE_RANK = 0.15
@@ -195,6 +196,97 @@ def triangle_count(edges: DataFrame) -> DataFrame:
             .select("id", F.coalesce(F.col("triangles"), F.lit(0)).cast("long").alias("triangles")))
 
 
+def _arcs(edges: DataFrame) -> DataFrame:
+    """Both directions of each distinct undirected pair (u, v), with weight 1."""
+    pairs = _undirected_pairs(edges)
+    one = F.lit(1).cast("long").alias("w")
+    return pairs.select(F.col("a").alias("u"), F.col("b").alias("v"), one).union(
+        pairs.select(F.col("b").alias("u"), F.col("a").alias("v"), one))
+
+
+def modularity(edges: DataFrame, division: DataFrame, name: str = "community") -> float:
+    """How much more of the simple undirected graph lies inside the groups of ``division``
+    (``id`` and ``name``) than their degrees lead to expect: the sum of
+    e/m - (d/2m)^2 over all groups."""
+    u, v = (division.select(F.col("id").alias(end), F.col(name).alias(f"of_{end}")) for end in "uv")
+    ends = _arcs(edges).join(u, "u").join(v, "v")
+    groups = ends.groupBy("of_u").agg(F.sum("w").alias("degree"), F.count_if(F.col("of_u") == F.col("of_v")).alias("inside"))
+    total = ends.agg(F.sum("w").alias("total"))
+    found = groups.join(F.broadcast(total)).agg(  # one row
+        F.sum(F.col("inside") / F.col("total") - (F.col("degree") / F.col("total")) ** 2)).first()[0]
+    return found or 0.0
+
+
+def _stored(df: DataFrame, folder: str) -> DataFrame:
+    """Write ``df`` to a new table in ``folder`` and read it back. Unlike a checkpoint's, its size
+    is then known to Spark: estimates multiplied in the joins of each round would grow without end."""
+    path = f"{folder}/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def _moved(arcs: DataFrame, degrees: DataFrame, total: int, rounds: int, least: float, folder: str) -> DataFrame:
+    """Vertices (``u``) with the group (``group``) they have moved to, one round after another.
+
+    In a round half of the vertices may move, each to the neighbouring group that gains most
+    modularity. If all moved at once, neighbours would change places for ever.
+    """
+    state = degrees.withColumn("group", F.col("u"))
+    n, quiet = state.count(), 0
+    for i in range(rounds):
+        size = state.groupBy("group").agg(F.sum("degree").alias("size"))
+        near = (arcs.where("u <> v").join(state.select(F.col("u").alias("v"), "group"), "v")
+                .groupBy("u", "group").agg(F.sum("w").alias("links")))
+        stay = state.select("u", "group", F.lit(0).cast("long").alias("links"))
+        own = state.select("u", "degree", F.col("group").alias("now"))
+        options = (near.union(stay).groupBy("u", "group").agg(F.sum("links").alias("links"))
+                   .join(own, "u").join(size, "group"))
+        others = F.col("size") - F.when(F.col("group") == F.col("now"), F.col("degree")).otherwise(0)
+        gain = F.col("links") - F.col("degree") * others / F.lit(float(total))
+        best = (options.withColumn("gain", gain).groupBy("u", "degree", "now").agg(
+            F.max_by("group", F.struct("gain", -F.col("group"))).alias("best"), F.max("gain").alias("most"),
+            F.max(F.when(F.col("group") == F.col("now"), F.col("gain"))).alias("kept")))
+        turn = F.pmod(F.xxhash64("u", F.lit(i // 2)), F.lit(2)) == i % 2
+        moves = turn & (F.col("most") > F.col("kept") + 1e-9)
+        state = _stored(best.select("u", "degree", F.when(moves, F.col("best")).otherwise(F.col("now")).alias("group"),
+                                    moves.alias("moved")), folder)
+        moved = state.where("moved").count()
+        state = state.drop("moved")
+        quiet = quiet + 1 if moved <= least * n else 0
+        if quiet == 2:  # both halves have had their turn
+            break
+    return state.select("u", "group")
+
+
+def communities(edges: DataFrame, levels: int = 5, rounds: int = 8, least: float = 0.01) -> DataFrame:
+    """Groups of vertices with many edges among themselves, sought for high ``modularity``:
+    ``id`` and ``community``, the smallest id in the group.
+
+    Vertices move between the groups of their neighbours; then each group becomes one vertex
+    of a smaller graph, on which the same is done (Blondel et al., "Fast unfolding of
+    communities in large networks", 2008). A level ends after ``rounds``, or when at most the
+    share ``least`` of its vertices still moves; the search ends when a level joins nothing.
+    Direction, repeated edges and self-loops do not matter; a vertex with self-loops only is
+    left out. The same edges give the same groups.
+    """
+    folder = output_path(edges.sparkSession, "communities", uuid.uuid4().hex)
+    arcs = _stored(_arcs(edges), folder)
+    total = arcs.count()
+    division = arcs.select(F.col("u").alias("id"), F.col("u").alias("group")).distinct()
+    for _ in range(levels):
+        degrees = _stored(arcs.groupBy("u").agg(F.sum("w").alias("degree")), folder)
+        found = _moved(arcs, degrees, total, rounds, least, folder)
+        division = _stored(division.join(found.select(F.col("u").alias("group"), F.col("group").alias("next")), "group").select(
+            "id", F.col("next").alias("group")), folder)
+        if found.select("group").distinct().count() == degrees.count():
+            break
+        u, v = (found.select(F.col("u").alias(end), F.col("group").alias(f"of_{end}")) for end in "uv")
+        arcs = _stored(arcs.join(u, "u").join(v, "v").groupBy(F.col("of_u").alias("u"), F.col("of_v").alias("v"))
+                       .agg(F.sum("w").alias("w")), folder)
+    names = division.groupBy("group").agg(F.min("id").alias("community"))
+    return division.join(names, "group").select("id", "community")
+
+
 def label_vertices(values: DataFrame, names: DataFrame, id_col: str = "account_id",
                    name_col: str = "handle", value_cols: tuple[str, ...] = ()) -> DataFrame:
     """Inner join of per-vertex values (keyed ``id``) with vertex names; ids missing on

@@ -70,6 +70,12 @@ def follow_suggestions(spark: SparkSession, base: str) -> DataFrame:
     return g.follow_suggestions(_edges(spark, base), _accounts(spark, base))
 
 
+def follow_communities(spark: SparkSession, base: str) -> DataFrame:
+    """The community of every id in the follower graph, with the handle where there is one."""
+    found = g.communities(_edges(spark, base)).withColumnRenamed("id", "account_id")
+    return found.join(_accounts(spark, base).select("account_id", "handle"), "account_id", "left").select("account_id", "handle", "community")
+
+
 def account_influence_report(spark: SparkSession, base: str) -> DataFrame:
     """Rank, component, triangles and follower counts of every connected account, computed
     from text files: ``src dst`` lines and comma-separated accounts, which it writes first."""

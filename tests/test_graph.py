@@ -5,6 +5,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tessera.operators import graph as g
 from tessera.plans import graphs
@@ -153,3 +154,35 @@ def test_influence_from_text_files_agrees_with_the_single_jobs(spark, small_dir)
     assert all(r.followers == sum(b == i for _, b in pairs) for i, r in list(got.items())[:50])
     triangles = {r.account_id: r.triangles for r in graphs.triangle_count(spark, small_dir).collect()}
     assert {i: r.triangles for i, r in got.items()} == {i: triangles.get(i, 0) for i in got}
+
+
+def test_communities_find_cliques_joined_by_single_edges(spark):
+    cliques = [range(10 * k, 10 * k + 6) for k in range(5)]
+    pairs = [(a, b) for c in cliques for a in c for b in c if a < b] + [(10 * k, 10 * k + 11) for k in range(4)]
+    noise = [(b, a) for a, b in pairs[::3]] + pairs[::4] + [(3, 3), (99, 99)]
+    got = {r.id: r.community for r in g.communities(_edges(spark, pairs + noise)).collect()}
+    assert got == {v: c[0] for c in cliques for v in c}
+    assert g.communities(_edges(spark, [])).count() == 0
+
+
+def test_modularity_against_its_formula(spark):
+    pairs = sorted({(min(p), max(p)) for p in _random_graph(3, 30, 80) if p[0] != p[1]})
+    group = {v: v % 4 for p in pairs for v in p}
+    m, want = len(pairs), 0
+    for k in range(4):
+        inside = sum(group[a] == group[b] == k for a, b in pairs)
+        degree = sum((group[a] == k) + (group[b] == k) for a, b in pairs)
+        want += inside / m - (degree / (2 * m)) ** 2
+    division = spark.createDataFrame([*group.items()], "id long, community long")
+    assert g.modularity(_edges(spark, pairs + pairs[:9]), division) == pytest.approx(want)
+
+
+def test_communities_beat_components(spark, odd_dir):
+    edges = g.edges_of(spark.read.parquet(f"{odd_dir}/follows.parquet"))
+    found = graphs.follow_communities(spark, odd_dir).withColumnRenamed("account_id", "id").checkpoint()
+    parts = g.connected_components(edges).checkpoint()
+    assert g.modularity(edges, found) >= g.modularity(edges, parts, "component") + 0.1
+    both = found.join(parts, "id")
+    assert both.count() == found.count() == found.select("id").distinct().count()
+    assert both.groupBy("community").agg(F.count_distinct("component").alias("n")).where("n > 1").count() == 0
+    assert found.groupBy("community").agg(F.min("id").alias("least")).where("least <> community").count() == 0
