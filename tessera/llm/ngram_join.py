@@ -26,7 +26,10 @@ from tessera.llm.scratch import documents, kept, staged, unused_name
 from tessera.llm.seen import SharedHashes, shared_hashes
 from tessera.operators.graph import connected_components
 
-FILTER_BITS = 28
+#: The filter of shared keys has 2 ** bits places: the least, and the most that a worker holds.
+FILTER_BITS, MOST_FILTER_BITS = 28, 30
+#: Keys are compared with so many bits more, and so many of them (about) by one task.
+KEY_DETAIL, TASK_KEYS = 10, 8_000_000
 BLOCK_SHINGLES = 1_000_000
 BLOCK_SETS = 1_500
 FRAGMENT = 2_048
@@ -208,23 +211,39 @@ def _links(table: pa.Table, percent: int) -> pa.Table:
     return pa.table({"src": names[other], "dst": names[root[other]]})
 
 
+def _shared_keys(docs: DataFrame, measure: Measure, least_bits: int) -> SharedHashes:
+    """Tests which keys sets may share with others.
+
+    A set can do without a third of its keys. As long as fewer than that seem to be shared by
+    chance, a text like no other keeps none; beyond, it would keep hundreds. So the filter holds
+    shared keys only, and has more places for a larger corpus.
+    """
+    def keys(batches):
+        for _, texts in slices(batches, "text"):
+            yield _all_keys(shingle_sets(texts, measure.words), measure.percent)
+
+    words = docs.agg(F.sum(F.char_length("text") - F.char_length(F.replace("text", F.lit(" "))) + 1)).first()[0] or 0
+    # Over all size classes, a set has about this many keys for each n-gram.
+    total = int(words * 3.4 * (100 - measure.percent) / measure.percent)
+    bits = max(least_bits, min(MOST_FILTER_BITS, (total // 2).bit_length()))
+    parts = 1 << max(6, (total // TASK_KEYS).bit_length())
+    return shared_hashes(docs.select("text"), keys, bits, probes=1, detail=KEY_DETAIL, parts=parts)
+
+
 def linked_components(docs: DataFrame, measure: Measure | None = None, filter_bits: int = FILTER_BITS) -> DataFrame:
     """Per row ``n_shingles`` (distinct n-grams) and ``component_id``: the smallest
     ``doc_id`` among all documents reachable by links, itself included.
 
     Case of A-Z does not count. A row without words has no n-grams and links with nothing;
     its component is its own id. Rows with the same n-grams are linked. Repeated rows all
-    stay; extra columns are ignored.
+    stay; extra columns are ignored. The filter of shared keys has ``filter_bits`` bits at least,
+    and more for a large corpus.
     """
     measure = measure or Measure()
     docs = docs.select("doc_id", "text")
     kind = docs.schema["doc_id"].dataType.simpleString()
 
-    def keys(batches):
-        for _, texts in slices(batches, "text"):
-            yield _all_keys(shingle_sets(texts, measure.words), measure.percent)
-
-    shared = shared_hashes(docs.select("text"), keys, filter_bits, probes=1)
+    shared = _shared_keys(docs, measure, filter_bits)
     rows = staged(docs.mapInArrow(lambda b: _set_rows(b, measure, shared),
                                   f"doc_id {kind}, n_shingles long, set_a long, set_b long, keys array<long>"), "shingle-sets")
 

@@ -86,6 +86,20 @@ def test_linked_sets_keep_a_common_key(percent):
     assert linked > 500
 
 
+def test_texts_like_no_other_keep_no_keys_however_many_there_are(make, monkeypatch):
+    staged, seen = ngram_join.staged, []
+
+    def watched(df, name):
+        seen.append(staged(df, name))
+        return seen[-1]
+
+    monkeypatch.setattr(ngram_join, "staged", watched)
+    docs = make([(i, " ".join(f"w{i}x{j}" for j in range(300))) for i in range(60)])  # made-up words, each used once
+    # With so few bits, even these texts have more keys than the filter has places.
+    assert ngram_join.linked_components(docs, filter_bits=10).where("doc_id <> component_id").count() == 0
+    assert seen[0].agg(F.sum(F.size("keys"))).first()[0] == 0
+
+
 @pytest.mark.parametrize("keep_first", [False, True])
 def test_shared_lines(make, keep_first):
     rows = [r for r in TEXTS if r[0] is not None]
