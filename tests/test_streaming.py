@@ -191,3 +191,21 @@ def test_sessions_over_arrivals_match_sql(spark, staged, small_dir):
 
 def test_sessions_match_sql_on_odd_rows(spark, odd_dir):
     check_against_sql(streams.streaming_listening_sessions(spark, odd_dir), odd_dir, streams.LISTENING_SESSIONS_SQL)
+
+
+def _shuffles(df):
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange ")
+
+
+def test_sessions_over_midnight_are_joined_without_moving_all_actions_again(spark):
+    day = 86_400  # made-up plays: within a day, over midnight, over a whole day, and just too far apart
+    plays = [("a", "x", 100 * day + 40_000), ("a", "x", 100 * day + 41_000), ("a", "y", 101 * day - 600), ("a", "y", 101 * day + 600),
+             ("b", "x", 101 * day - 901), ("b", "x", 101 * day + 900), *[("c", f"s{i % 7}", 100 * day + 1_800 * i) for i in range(100)]]
+    rows = spark.createDataFrame([(u, s, t, 1) for u, s, t in plays], "user_id string, song_id string, at long, action_type int")
+    found = act.listening_sessions(rows.selectExpr("user_id", "song_id", "timestamp_seconds(at) AS action_ts", "action_type"))
+    got = sorted(found.selectExpr("user_id", "unix_seconds(session_start)", "unix_seconds(session_end)", "actions", "songs").collect())
+    assert [tuple(r) for r in got] == [
+        ("a", 100 * day + 40_000, 100 * day + 41_000, 2, 1), ("a", 101 * day - 600, 101 * day + 600, 2, 1),
+        ("b", 101 * day - 901, 101 * day - 901, 1, 1), ("b", 101 * day + 900, 101 * day + 900, 1, 1),
+        ("c", 100 * day, 100 * day + 1_800 * 99, 100, 7)]
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1
