@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import text
 from tessera.plans import guests, web
+from tessera.session import output_path, path_tag
 from tessera.sources.weblog import parse_visits
 from tests.oracle import check_against_sql
 
@@ -88,6 +89,18 @@ def test_web_jobs_match_sql(spark, odd_dir, name):
     check_against_sql(getattr(web, name)(spark, odd_dir), odd_dir, getattr(web, name.upper() + "_SQL"))
 
 
+def test_joined_tokens_are_all_written_and_take_little_room(spark, tmp_path):
+    folder = str(tmp_path)
+    spark.createDataFrame([(f"u{i}", 7, 8) for i in range(700)], "url string, page_rank int, avg_duration int").write.parquet(f"{folder}/page_ranks.parquet")
+    rows = web.token_self_join(spark, folder)
+    path = output_path(spark, "token_self_join", path_tag(folder))
+    lines = {r.value: r["count"] for r in spark.read.text(path).groupBy("value").count().collect()}
+    assert lines == {"(7,(1,2))": 490_000, "(8,(1,2))": 490_000, **{f"(u{i},(1,2))": 1 for i in range(700)}}
+    assert rows.count() == sum(lines.values())
+    size = spark.read.format("binaryFile").load(path).agg(F.sum("length")).first()[0]
+    assert size < sum(lines.values())
+
+
 @pytest.mark.parametrize("name", ["guest_zodiac_signs", "guest_zodiac_histogram", "guest_count"])
 def test_guest_jobs_match_sql(spark, odd_dir, name):
     check_against_sql(getattr(guests, name)(spark, odd_dir), odd_dir, getattr(guests, name.upper() + "_SQL"))
