@@ -209,3 +209,11 @@ def test_sessions_over_midnight_are_joined_without_moving_all_actions_again(spar
         ("b", 101 * day - 901, 101 * day - 901, 1, 1), ("b", 101 * day + 900, 101 * day + 900, 1, 1),
         ("c", 100 * day, 100 * day + 1_800 * 99, 100, 7)]
     assert found._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1
+
+
+def test_arriving_actions_are_shuffled_once(spark, small_dir, monkeypatch):
+    written = []
+    monkeypatch.setattr(sa, "_table_exists", lambda *a: False)
+    monkeypatch.setattr("pyspark.sql.readwriter.DataFrameWriter.parquet", lambda self, path: written.append(self._df))
+    sa._store_new(spark.read.parquet(f"{small_dir}/song_actions.parquet").where("song_id is not null"), "unused")
+    assert _shuffles(written[0]) == 1
