@@ -20,7 +20,7 @@ from pyspark.sql.types import (
 )
 
 from tessera.session import output_path, path_tag
-from tessera.sources.music import action_rejection_reason, typed_actions, typed_songs
+from tessera.sources.music import action_rejection_reason, distinct_by_day, typed_actions, typed_songs
 from tessera.sources.sinks import read_table_at, write_table
 from tessera.sources.tables import read_table
 
@@ -49,7 +49,7 @@ RAW_ACTION_COLS = ("user_id", "song_id", "gmt_create", "action_type", "ds")
 def split_actions(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(distinct valid rows typed, rejected raw rows with a ``reason``)."""
     tagged = raw.select(*RAW_ACTION_COLS, action_rejection_reason().alias("reason"))
-    valid = typed_actions(tagged.where(F.col("reason").isNull()).select(*RAW_ACTION_COLS).distinct())
+    valid = typed_actions(distinct_by_day(tagged.where(F.col("reason").isNull()).select(*RAW_ACTION_COLS)))
     rejected = tagged.where(F.col("reason").isNotNull())
     return valid, rejected
 
@@ -60,8 +60,7 @@ def action_log_ingest(spark: SparkSession, base: str) -> DataFrame:
     valid, rejected = split_actions(read_table(spark, base, "song_actions"))
     tag = path_tag(base)
     table = output_path(spark, "actions", tag, "table")
-    # Rebalance by day: AQE sizes the write tasks, splitting heavy days, merging light ones.
-    write_table(valid.hint("rebalance", "ds"), table, partition_by=["ds"])
+    write_table(valid, table, partition_by=["ds"])
     write_table(rejected, output_path(spark, "actions", tag, "quarantine"))
     return read_table_at(spark, table, ACTION_SCHEMA)
 

@@ -217,3 +217,11 @@ def test_arriving_actions_are_shuffled_once(spark, small_dir, monkeypatch):
     monkeypatch.setattr("pyspark.sql.readwriter.DataFrameWriter.parquet", lambda self, path: written.append(self._df))
     sa._store_new(spark.read.parquet(f"{small_dir}/song_actions.parquet").where("song_id is not null"), "unused")
     assert _shuffles(written[0]) == 1
+
+
+def test_the_day_table_is_shuffled_once(spark, small_dir, monkeypatch):
+    written = []
+    monkeypatch.setattr(ingest, "write_table", lambda df, *a, **k: written.append(df))
+    monkeypatch.setattr(ingest, "read_table_at", lambda *a: None)
+    ingest.action_log_ingest(spark, small_dir)
+    assert _shuffles(written[0]) == 1
