@@ -217,6 +217,7 @@ def test_arriving_actions_are_shuffled_once(spark, small_dir, monkeypatch):
     monkeypatch.setattr("pyspark.sql.readwriter.DataFrameWriter.parquet", lambda self, path: written.append(self._df))
     sa._store_new(spark.read.parquet(f"{small_dir}/song_actions.parquet").where("song_id is not null"), "unused")
     assert _shuffles(written[0]) == 1
+    assert written[0].inputFiles()  # and not a copy of the rows that took a shuffle of its own
 
 
 def test_the_day_table_is_shuffled_once(spark, small_dir, monkeypatch):
