@@ -14,7 +14,9 @@ from __future__ import annotations
 import uuid
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.session import ensure_checkpoint_dir, output_path
@@ -71,44 +73,72 @@ def pagerank_fixed(edges: DataFrame, rounds: int = 10, checkpoint_every: int = 5
     return ranks
 
 
-def _summed(parts: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.union, parts).groupBy("id").agg(F.sum("delta").alias("delta"))
+def _least_rest(products: np.ndarray) -> np.ndarray:
+    """How much of each step but the last to add, so that the least is left to send on.
+
+    ``products`` are the scalar products of the steps, each of which is what the one before it
+    sends on. Adding a step takes it away from what is left and puts the next one in its place.
+    """
+    n = len(products) - 1
+    change = np.eye(n + 1, n) - np.eye(n + 1, n, -1)
+    normal = change.T @ products @ change
+    size = np.sqrt(np.maximum(np.diag(normal), 0))
+    size[size == 0] = 1
+    return np.linalg.lstsq(normal / np.outer(size, size), change.T @ products[:, 0] / size, rcond=1e-12)[0] / size
 
 
-def pagerank_converged(edges: DataFrame, tol: float = 1e-5, max_rounds: int = 500) -> DataFrame:
+def pagerank_converged(edges: DataFrame, tol: float = 1e-5, max_rounds: int = 500, steps: int = 10) -> DataFrame:
     """Unnormalised PageRank: the solution of ``r(v) = 0.15 + 0.85 * sum r(u) / outdeg(u)``
     over every vertex of the graph, ranks at vertices without out-edges not redistributed.
 
-    Computed by delta propagation: every vertex starts with delta 0.15; each round a
-    vertex whose delta exceeds ``tol`` sends ``delta * w`` along its out-edges and the
-    received sum times 0.85 becomes its next delta. The rank is 0.15 plus all deltas
-    received. Only vertices still moving take part in a round, each round's deltas
-    are checkpointed (cutting the lineage) and summed up now and then. Ranks that still
-    move after ``max_rounds`` are an error.
+    Every vertex starts with 0.15 to send on. A round sends it along the out-edges, times 0.85;
+    adding up all rounds would give the rank, but what circulates fades slowly. So after
+    ``steps`` rounds they are added with weights that leave the least to send on (reduced rank
+    extrapolation; Sidi, "Vector Extrapolation Methods with Applications", 2017), and the next
+    rounds start from that. Weights that leave more than plain addition are not used. The end
+    is reached when no vertex has more than ``tol`` left: every rank is then within the share
+    ``tol / 0.15`` of the solution. Ranks not there after ``max_rounds`` are an error.
     """
-    spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
-    w = _weighted_edges(edges).checkpoint(eager=True)
-    vertices = (edges.select(F.col("src").alias("id"))
-                .union(edges.select(F.col("dst").alias("id"))).distinct())
-
-    delta = vertices.select("id", F.lit(BASE_RANK).alias("delta")).checkpoint(eager=True)
-    received = []
-    for _ in range(max_rounds):
-        active = delta.where(F.col("delta") > tol)
-        if active.isEmpty():
-            break
-        delta = (w.join(active, w.src == active.id)
-                 .groupBy(F.col("dst").alias("id"))
-                 .agg((F.lit(DAMPING) * F.sum(F.col("delta") * F.col("w"))).alias("delta"))
-                 .checkpoint(eager=True))
-        received.append(delta)
-        if len(received) == 8:  # what has arrived so far becomes one row per vertex
-            received = [_summed(received).checkpoint(eager=True)]
-    else:
-        raise RuntimeError(f"ranks still change by more than {tol} after {max_rounds} rounds")
-    start = vertices.select("id", F.lit(BASE_RANK).alias("delta"))
-    return _summed([start, *received]).withColumnRenamed("delta", "rank")
+    ensure_checkpoint_dir(edges.sparkSession)
+    # Dealt by source once and kept, so that a round moves only what is sent and not the edges.
+    parts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    w = _weighted_edges(edges).repartition(parts, "src").persist(StorageLevel.MEMORY_AND_DISK)
+    w.count()
+    state = (edges.select(F.col("src").alias("id")).union(edges.select(F.col("dst").alias("id"))).distinct()
+             .select("id", F.lit(0.0).alias("rank"), F.lit(BASE_RANK).alias("rest")).checkpoint(eager=True))
+    for done in range(0, max_rounds, steps):
+        n = min(steps, max_rounds - done)
+        sent = [state.select("id", F.col("rest").alias("delta"))]
+        for _ in range(n):
+            last = sent[-1].where("delta <> 0")
+            sent.append(w.join(last, w.src == last.id).groupBy(F.col("dst").alias("id"))
+                        .agg((F.lit(DAMPING) * F.sum(F.col("delta") * F.col("w"))).alias("delta")).checkpoint(eager=True))
+        columns = [state.select("id", F.lit(-1).alias("step"), F.col("rank").alias("delta")),
+                   *[d.select("id", F.lit(i).alias("step"), "delta") for i, d in enumerate(sent)]]
+        names = [f"d{i}" for i in range(n + 1)]
+        table = (reduce(DataFrame.union, columns).groupBy("id")
+                 .agg(*[F.sum(F.when(F.col("step") == i, F.col("delta")).otherwise(0.0)).alias(name)
+                        for i, name in enumerate(["rank", *names], -1)]).checkpoint(eager=True))
+        pairs = [(i, j) for i in range(n + 1) for j in range(i, n + 1)]
+        products = np.zeros((n + 1, n + 1))
+        for (i, j), value in zip(pairs, table.agg(*[F.sum(F.col(names[i]) * F.col(names[j])) for i, j in pairs]).first(), strict=True):
+            products[i, j] = products[j, i] = value or 0.0  # no vertex, no sum
+
+        def added(weights: np.ndarray) -> tuple[Column, Column]:
+            left = np.append(0.0, weights) - np.append(weights, 0.0)
+            left[0] += 1
+            return tuple(reduce(Column.__add__, [F.col(name) * F.lit(float(c)) for name, c in zip(names, by, strict=True)])
+                         for by in (np.append(weights, 0.0), left))
+
+        plain, best = added(np.ones(n)), added(_least_rest(products))
+        left = table.agg(*[f(F.abs(rest)) for _, rest in (plain, best) for f in (F.sum, F.max)]).first()
+        (gain, rest), most = (best, left[3]) if (left[2] or 0) < (left[0] or 0) else (plain, left[1])
+        state = table.select("id", (F.col("rank") + gain).alias("rank"), rest.alias("rest"))
+        if (most or 0) <= tol:
+            w.unpersist()
+            # What is left is part of the rank as well.
+            return state.select("id", (F.col("rank") + F.col("rest")).alias("rank"))
+    raise RuntimeError(f"ranks still change by more than {tol} after {max_rounds} rounds")
 
 
 def _undirected_pairs(edges: DataFrame) -> DataFrame:

@@ -123,6 +123,19 @@ def test_pagerank_converged_against_linear_solve(spark):
     assert max(abs(got[v] - exact[ix[v]]) / exact[ix[v]] for v in ids) < 1e-3
 
 
+def test_pagerank_of_a_graph_where_rank_keeps_circulating_needs_few_rounds(spark):
+    # Everyone follows 0 and two others, so nothing gets lost and plain rounds fade by 0.85 each.
+    rnd = random.Random(3)
+    pairs = [(v, u) for v in range(1, 300) for u in (0, rnd.randrange(300), rnd.randrange(300))] + [(0, 1), (0, 2)]
+    got = {r.id: r.rank for r in g.pagerank_converged(_edges(spark, pairs), max_rounds=30).collect()}
+    out = np.bincount([a for a, _ in pairs])
+    m = np.zeros((300, 300))
+    for a, b in pairs:
+        m[b, a] += 1 / out[a]
+    exact = np.linalg.solve(np.eye(300) - 0.85 * m, np.full(300, 0.15))
+    assert [got[v] for v in range(300)] == pytest.approx(exact.tolist(), rel=1e-4)
+
+
 @pytest.mark.parametrize("name,sql", [
     ("follower_adjacency", graphs.FOLLOWER_ADJACENCY_SQL),
     ("pagerank_fixed_rounds", graphs.PAGERANK_FIXED_ROUNDS_SQL),
