@@ -19,10 +19,13 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.operators.recommend import ranked
 from tessera.session import ensure_checkpoint_dir, output_path
 
 DAMPING = 0.85
 BASE_RANK = 0.15
+#: Ids whose followers and followed accounts are never paired for suggestions; at most 2 ** HUBS rankings.
+HUBS = 8
 
 
 def edges_of(follows: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
@@ -326,12 +329,18 @@ def label_vertices(values: DataFrame, names: DataFrame, id_col: str = "account_i
     return (values.join(named, "id")
             .select(F.col("id").alias(id_col), name_col, *cols))
 
+
 def follow_suggestions(edges: DataFrame, accounts: DataFrame, size: int = 10) -> DataFrame:
     """For every account the ``size`` accounts it does not follow that most of those it follows
     do follow (``common``); the smaller id first on a tie.
 
     Repeated edges and accounts count once, self-loops not at all. The ids in between need
     not be in ``accounts``.
+
+    Each id in between pairs its followers with those it follows, and a few hubs have most of
+    these pairs. Accounts that follow the same hubs share one ranking of what these follow. An
+    account with n followed ids needs its first n + 1 + ``size`` entries at most, since all others
+    come after ``size`` allowed ones. Only the pairs of the other ids are listed.
     """
     ensure_checkpoint_dir(edges.sparkSession)
     known = accounts.where("account_id is not null").groupBy("account_id").agg(F.min("handle").alias("handle"))
@@ -340,8 +349,27 @@ def follow_suggestions(edges: DataFrame, accounts: DataFrame, size: int = 10) ->
     ids = known.select("account_id")
     first = follows.join(ids, follows.src == ids.account_id, "left_semi").select(F.col("src").alias("account_id"), F.col("dst").alias("mid"))
     second = follows.join(ids, follows.dst == ids.account_id, "left_semi").select(F.col("src").alias("mid"), F.col("dst").alias("suggested_id"))
-    common = (first.join(second, "mid").where("account_id <> suggested_id")
-              .groupBy("account_id", "suggested_id").agg(F.count(F.lit(1)).alias("common")))
+    pairs = (first.groupBy("mid").agg(F.count(F.lit(1)).alias("n")).join(second.groupBy("mid").agg(F.count(F.lit(1)).alias("m")), "mid"))
+    hubs = [r.mid for r in pairs.orderBy(F.desc(F.col("n") * F.col("m")), "mid").limit(HUBS).collect()]
+
+    # The hubs that an account follows, and those that follow it, as bits.
+    bits = reduce(lambda rest, hub: F.when(F.col("mid") == hub[1], 1 << hub[0]).otherwise(rest), enumerate(hubs), F.lit(0))
+    asking = first.groupBy("account_id").agg(F.bit_or(bits).alias("follows_hubs"), F.count(F.lit(1)).alias("n"))
+    offered = second.groupBy("suggested_id").agg(F.bit_or(bits).alias("of_hubs"))
+    shared = F.bit_count(F.col("follows_hubs").bitwiseAND(F.col("of_hubs")))
+
+    sets = asking.where("follows_hubs <> 0").select("follows_hubs").distinct()
+    entries = (offered.where("of_hubs <> 0").join(F.broadcast(sets), shared > 0)  # fewer than 2 ** HUBS sets
+               .select("follows_hubs", "suggested_id", shared.alias("by_hubs")))
+    rankings = ranked(entries, ["follows_hubs"], [F.desc("by_hubs"), "suggested_id"])
+    by_hubs = (asking.where("follows_hubs <> 0")
+               .select("account_id", "follows_hubs", F.explode(F.sequence(F.lit(1).cast("long"), F.col("n") + 1 + size)).alias("rank"))
+               .join(rankings, ["follows_hubs", "rank"]).select("account_id", "suggested_id", F.lit(0).alias("one"), "by_hubs"))
+    listed = (first.where(bits == 0).join(asking, "account_id")
+              .join(second.where(bits == 0).join(offered, "suggested_id"), "mid")
+              .select("account_id", "suggested_id", F.lit(1).alias("one"), shared.alias("by_hubs")))
+    common = (listed.union(by_hubs).where("account_id <> suggested_id").groupBy("account_id", "suggested_id")
+              .agg((F.sum("one") + F.max("by_hubs")).alias("common")))
     already = follows.select(F.col("src").alias("account_id"), F.col("dst").alias("suggested_id"))
     best = Window.partitionBy("account_id").orderBy(F.desc("common"), "suggested_id")
     top = (common.join(already, ["account_id", "suggested_id"], "left_anti")

@@ -2,6 +2,7 @@
 properties on generated graphs, and the jobs against DuckDB statements."""
 
 import random
+import time
 
 import numpy as np
 import pytest
@@ -158,6 +159,33 @@ def test_suggestions_match_sql_on_odd_rows(spark, odd_dir):
     check_against_sql(graphs.follow_suggestions(spark, odd_dir), odd_dir, graphs.FOLLOW_SUGGESTIONS_SQL)
 
 
+def test_suggestions_around_a_hub_do_not_pair_all_its_neighbours(spark):
+    # 400 million pairs of a follower of 0 and an account that 0 follows.
+    edges = (spark.range(20_000, 60_000).select(F.col("id").alias("src"), F.lit(0).cast("long").alias("dst"))
+             .union(spark.range(1, 10_001).select(F.lit(0).cast("long"), "id")))
+    accounts = spark.range(60_000).select(F.col("id").alias("account_id"), F.col("id").cast("string").alias("handle"))
+    start = time.monotonic()
+    got = g.follow_suggestions(edges, accounts).groupBy("place", "suggested_id", "handle", "common").count().collect()
+    assert sorted(map(tuple, got)) == [(i, i, str(i), 1, 40_000) for i in range(1, 11)]
+    assert time.monotonic() - start < 100
+
+
+@pytest.mark.parametrize("hubs", [1, 3, 8])
+def test_suggestions_equal_plain_counts(spark, monkeypatch, hubs):
+    monkeypatch.setattr(g, "HUBS", hubs)
+    rnd = random.Random(hubs)
+    pairs = [(rnd.randrange(60), int(60 * rnd.random() ** 3)) for _ in range(400)] + [(int(60 * rnd.random() ** 3), rnd.randrange(60)) for _ in range(200)]
+    accounts = [(i, f"n{i}") for i in range(60) if i % 7]
+    follows = {v: {b for a, b in pairs if a == v != b} for v in range(60)}
+    want = set()
+    for a, _ in accounts:
+        common = {c: sum(c in follows[m] for m in follows[a]) for c, _ in accounts if c != a and c not in follows[a]}
+        best = sorted((-n, c) for c, n in common.items() if n)[:10]
+        want |= {(a, i, c, f"n{c}", -n) for i, (n, c) in enumerate(best, 1)}
+    got = g.follow_suggestions(_edges(spark, pairs), spark.createDataFrame(accounts, "account_id long, handle string")).collect()
+    assert len(got) == len(want) and set(map(tuple, got)) == want
+
+
 def test_influence_from_text_files_agrees_with_the_single_jobs(spark, small_dir):
     got = {r.account_id: r for r in graphs.account_influence_report(spark, small_dir).collect()}
     for job, column in ((graphs.pagerank_converged, "rank"), (graphs.connected_components, "component")):
