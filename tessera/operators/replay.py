@@ -11,6 +11,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.functions.columns import packed_id, unpacked_id
 from tessera.operators import ml
 from tessera.session import ensure_checkpoint_dir
 from tessera.sources.music import COLLECT, DOWNLOAD, PLAY, compact, valid_actions
@@ -20,45 +21,36 @@ PAIR = ["user_id", "song_id"]
 RECENT_DAYS = 14
 
 
-def pair_features(actions: DataFrame, day: str, recent_days: int = RECENT_DAYS) -> DataFrame:
+def pair_features(actions: DataFrame, day: str, end: str | None = None, recent_days: int = RECENT_DAYS) -> DataFrame:
     """``features`` of every user and song with a valid action before ``day`` (``yyyy-MM-dd``),
-    from these actions alone.
+    from these actions alone, and ``played``: whether the user plays the song from ``day`` to
+    ``end`` (both included; false without an ``end``).
 
-    They are logarithms of counts: the pair's plays, recent plays, downloads, collects, active
+    The features are logarithms of counts: the pair's plays, recent plays, downloads, collects, active
     days and days since the last action; the user's plays, songs and days since their last
     action; the song's users and recent plays.
     """
-    known = valid_actions(actions.where(F.col("ds") < compact(day)))
-    age = F.datediff(F.lit(day).cast("date"), "ds")
-    a = F.col("action_type")
-    pairs = known.groupBy(*PAIR).agg(
-        F.count_if(a == PLAY).alias("plays"), F.count_if((a == PLAY) & (age <= recent_days)).alias("recent"),
-        F.count_if(a == DOWNLOAD).alias("downloads"), F.count_if(a == COLLECT).alias("collects"),
-        F.size(F.collect_set("ds")).alias("days"), F.min(age).alias("idle")).checkpoint(eager=True)
+    rows = valid_actions(actions.where(F.col("ds") <= compact(end) if end else F.col("ds") < compact(day)))
+    start = F.lit(day).cast("date")
+    age, before, a = F.datediff(start, "ds"), F.col("ds") < start, F.col("action_type")
+    # The outcome is found with the counts, so that no wide row has to meet it later.
+    pairs = rows.groupBy(*PAIR).agg(
+        F.count_if(before & (a == PLAY)).alias("plays"), F.count_if(before & (a == PLAY) & (age <= recent_days)).alias("recent"),
+        F.count_if(before & (a == DOWNLOAD)).alias("downloads"), F.count_if(before & (a == COLLECT)).alias("collects"),
+        F.size(F.collect_set(F.when(before, F.col("ds")))).alias("days"), F.min(F.when(before, age)).alias("idle"),
+        F.bool_or(~before & (a == PLAY)).alias("played")).where("idle is not null").checkpoint(eager=True)
     users = pairs.groupBy("user_id").agg(F.sum("plays").alias("user_plays"), F.count(F.lit(1)).alias("user_songs"), F.min("idle").alias("user_idle"))
     songs = pairs.groupBy("song_id").agg(F.count(F.lit(1)).alias("song_users"), F.sum("recent").alias("song_recent"))
     names = ["plays", "recent", "downloads", "collects", "days", "idle", "user_plays", "user_songs", "user_idle", "song_users", "song_recent"]
     # A missing user id is a user like any other.
     joined = (pairs.join(users.withColumnRenamed("user_id", "_user"), F.col("user_id").eqNullSafe(F.col("_user"))).join(songs, "song_id"))
-    return joined.select(*PAIR, F.array(*[F.log1p(F.col(c).cast("double")) for c in names]).alias("features"))
+    return joined.select(*PAIR, F.array(*[F.log1p(F.col(c).cast("double")) for c in names]).alias("features"), "played")
 
 
-def players(actions: DataFrame, start: str, end: str) -> DataFrame:
-    """The users and songs with a play from ``start`` to ``end`` (both days included)."""
-    plays = valid_actions(actions, start, end).where(F.col("action_type") == PLAY)
-    return plays.select(*PAIR).distinct().withColumn("played", F.lit(True))
-
-
-def with_outcome(pairs: DataFrame, outcome: DataFrame) -> DataFrame:
-    """``pairs`` with ``played``: true for those in ``outcome``, else false."""
-    later = outcome.select(*[F.col(c).alias(f"_{c}") for c in PAIR], "played")
-    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in PAIR]
-    return pairs.join(later, same, "left").select(*pairs.columns, F.coalesce("played", F.lit(False)).alias("played"))
-
-
-def replay_scores(actions: DataFrame, learn: tuple[str, str], day: str) -> DataFrame:
+def replay_scores(actions: DataFrame, learn: tuple[str, str], day: str, end: str | None = None) -> DataFrame:
     """``score`` (0 to 1) of every user and song with an action before ``day``: how likely the
-    user plays the song in the weeks from that day on.
+    user plays the song in the weeks from that day on. With an ``end`` also ``played``: whether
+    they do until then.
 
     ``learn`` is an earlier day and the last day of its outcome, which must lie before
     ``day``. So nothing from ``day`` on can change a score. Without any pair to learn from
@@ -67,12 +59,16 @@ def replay_scores(actions: DataFrame, learn: tuple[str, str], day: str) -> DataF
     ensure_checkpoint_dir(actions.sparkSession)
     if learn[1] >= day:
         raise ValueError(f"the outcome to learn from ends on {learn[1]}, not before {day}")
-    train = with_outcome(pair_features(actions, learn[0]), players(actions, *learn)).withColumn("y", F.col("played").cast("double"))
+    # The ids are most of what the joins below move.
+    actions = actions.withColumns({c: packed_id(c) for c in PAIR})
+    ids = [unpacked_id(c).alias(c) for c in PAIR]
+    train = pair_features(actions, *learn).withColumn("y", F.col("played").cast("double"))
     train = ml.stable_layout(ml.to_vector(train), PAIR).select("fv", "y").persist()
-    rows = ml.to_vector(pair_features(actions, day))
+    rows = ml.to_vector(pair_features(actions, day, end))
+    outcome = ["played"] if end else []
     if train.isEmpty():
-        return rows.select(*PAIR, F.lit(0.5).alias("score"))
+        return rows.select(*ids, F.lit(0.5).alias("score"), *outcome)
     model = LogisticRegression(featuresCol="fv", labelCol="y", regParam=1e-4, maxIter=100).fit(train)
     train.unpersist()
     # Rounded, as the order in which a cluster adds up can change the last digits.
-    return model.transform(rows).select(*PAIR, F.round(vector_to_array("probability")[1], 9).alias("score"))
+    return model.transform(rows).select(*ids, F.round(vector_to_array("probability")[1], 9).alias("score"), *outcome)

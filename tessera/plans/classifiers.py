@@ -225,8 +225,7 @@ def repeat_play_prediction(spark: SparkSession, base: str) -> DataFrame:
     """For every user and song with an action before July 2015, how likely the user plays the
     song in July or August, and whether they did. Learnt from May and June."""
     actions = read_table(spark, base, "song_actions")
-    scores = replay.replay_scores(actions, ("2015-05-01", "2015-06-30"), "2015-07-01")
-    return replay.with_outcome(scores, replay.players(actions, "2015-07-01", "2015-08-31"))
+    return replay.replay_scores(actions, ("2015-05-01", "2015-06-30"), "2015-07-01", "2015-08-31")
 
 
 def prediction_totals(spark: SparkSession, base: str) -> DataFrame:

@@ -115,3 +115,12 @@ def test_digits_before_a_line_end_are_no_number(spark):
     assert [r[0] for r in df.select(int_or_default("s")).collect()] == [9999, 9999, 12, 9999]
     assert [r[0] for r in df.select(strict_int("s")).collect()] == [None, None, 12, None]
     assert [r[0] for r in df.select(parse_compact_date("s")).collect()] == [None] * 4
+
+
+def test_packed_ids_come_back_and_hex_ones_are_short(spark):
+    ids = ["00ff", "ab" * 16, "abc", "AB", "", "ab\n", "é", " a", None]
+    df = spark.createDataFrame([(v,) for v in ids], "v string").select("v", c.packed_id("v").alias("p"))
+    rows = df.select("v", "p", c.unpacked_id("p").alias("back")).collect()
+    assert [r.back for r in rows] == ids
+    assert len({r.p and bytes(r.p) for r in rows}) == len(ids)
+    assert len(rows[1].p) == 17
