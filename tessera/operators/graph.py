@@ -98,7 +98,8 @@ def pagerank_converged(edges: DataFrame, tol: float = 1e-5, max_rounds: int = 50
     adding up all rounds would give the rank, but what circulates fades slowly. So after
     ``steps`` rounds they are added with weights that leave the least to send on (reduced rank
     extrapolation; Sidi, "Vector Extrapolation Methods with Applications", 2017), and the next
-    rounds start from that. Weights that leave more than plain addition are not used. The end
+    rounds start from that. Weights that leave more than plain addition are not used, nor
+    any after fewer rounds. The end
     is reached when no vertex has more than ``tol`` left: every rank is then within the share
     ``tol / 0.15`` of the solution. Ranks not there after ``max_rounds`` are an error.
     """
@@ -135,7 +136,7 @@ def pagerank_converged(edges: DataFrame, tol: float = 1e-5, max_rounds: int = 50
 
         plain, best = added(np.ones(n)), added(_least_rest(products))
         left = table.agg(*[f(F.abs(rest)) for _, rest in (plain, best) for f in (F.sum, F.max)]).first()
-        (gain, rest), most = (best, left[3]) if (left[2] or 0) < (left[0] or 0) else (plain, left[1])
+        (gain, rest), most = (best, left[3]) if n == steps and (left[2] or 0) < (left[0] or 0) else (plain, left[1])
         state = table.select("id", (F.col("rank") + gain).alias("rank"), rest.alias("rest"))
         if (most or 0) <= tol:
             w.unpersist()
