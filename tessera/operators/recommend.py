@@ -34,6 +34,23 @@ def ranked(rows: DataFrame, by: list[str], order: list[F.Column | str]) -> DataF
             .drop("_id", "_part", "_before", "_place", "_first"))
 
 
+def _unplayed(users: DataFrame, played: DataFrame, rankings: DataFrame, size: int) -> DataFrame:
+    """``users`` (``user``, ``audience``) with the first ``size`` ranks (``ranks``) of their
+    audience's ranking that none of the user's ``played`` songs (``user, audience, song``) has.
+
+    If the i-th of a user's songs in the ranking has rank r, then r - i free ranks come before
+    it. So the k-th free rank is k plus the number of songs with fewer than k before them.
+    """
+    in_order = Window.partitionBy("user").orderBy("rank")
+    before = (played.join(rankings.select("audience", "song", "rank"), ["audience", "song"]).select("user", "rank")
+              .withColumn("free", F.col("rank") - F.row_number().over(in_order)))
+    taken = before.groupBy("user").agg(F.array(*[F.count_if(F.col("free") < k) for k in range(1, size + 1)]).alias("taken"))
+    length = rankings.groupBy("audience").agg(F.max("rank").alias("length"))
+    free = F.transform(F.coalesce("taken", F.array_repeat(F.lit(0).cast("long"), size)), lambda n, k: n + k + 1)
+    return (users.join(taken, "user", "left").join(length, "audience", "left")
+            .withColumn("ranks", F.filter(free, lambda r: r <= F.coalesce("length", F.lit(0)))).drop("taken", "length"))
+
+
 def recommend_songs(plays: DataFrame, songs: DataFrame, size: int = 10,
                     min_listeners: int = MIN_LISTENERS) -> DataFrame:
     """``size`` songs (``user_id, place, song_id``) for every user of ``plays``
@@ -44,32 +61,42 @@ def recommend_songs(plays: DataFrame, songs: DataFrame, size: int = 10,
     listeners; then all others by all their listeners. Ties go to the song with more
     listeners overall, then to the smaller id.
 
-    A user with n played songs needs the first n + ``size`` entries of a ranking at most. So
-    the work grows with the plays, and users never meet the whole catalog.
+    Only the ranks of played songs are looked up, and numbers stand for users, songs and
+    artists. So the work grows with the plays, and users never meet the whole catalog.
     """
     ensure_checkpoint_dir(plays.sparkSession)
-    catalog = songs.where("song_id is not null").groupBy("song_id").agg(F.min("artist_id").alias("artist_id"))
-    played = (plays.where("user_id is not null").join(catalog, "song_id")
-              .groupBy("user_id", "song_id", "artist_id").agg(F.count(F.lit(1)).alias("n")).checkpoint(eager=True))
-    by_artist = played.groupBy("user_id", "artist_id").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("songs"))
+    # Numbered in the order of artists, each of which has the number of its first song.
+    catalog = (songs.where("song_id is not null").groupBy("song_id").agg(F.min("artist_id").alias("artist_id"))
+               .orderBy("artist_id", "song_id").withColumn("song", F.monotonically_increasing_id()).checkpoint(eager=True))
+    artists = catalog.where("artist_id is not null").groupBy("artist_id").agg(F.min("song").alias("artist"))
+    numbers = catalog.join(artists, "artist_id", "left").select("song_id", "song", "artist")
+    played = (plays.where("user_id is not null").select("user_id", "song_id").join(numbers, "song_id")
+              .groupBy("user_id", "song", "artist").agg(F.count(F.lit(1)).alias("n")).checkpoint(eager=True))
     # Of equally played artists the one with the smaller id.
-    users = (by_artist.groupBy("user_id").agg(F.max("n").alias("most"), F.sum("songs").alias("songs"))
-             .join(by_artist.select("user_id", "artist_id", "n"), "user_id").where("n = most")
-             .groupBy("user_id", "songs").agg(F.min("artist_id").alias("audience")).checkpoint(eager=True))
-
-    listeners = catalog.join(played.groupBy("song_id").agg(F.count(F.lit(1)).alias("listeners")), "song_id", "left").fillna(0, ["listeners"])
-    near = (played.join(users, "user_id").where("audience is not null").groupBy("audience", "song_id").agg(F.count(F.lit(1)).alias("near"))
-            .where(F.col("near") >= min_listeners).join(listeners, "song_id"))
-    # The second step has one row per song of the catalog.
-    entries = (near.select(F.lit(0).alias("step"), "audience", "song_id", "near", "listeners")
-               .unionAll(listeners.select(F.lit(1), F.lit(""), "song_id", F.lit(0).cast("long"), "listeners")))
-    rankings = ranked(entries, ["step", "audience"], [F.desc("near"), F.desc("listeners"), "song_id"]).select("step", "audience", "rank", "song_id")
-
-    wanted = (users.select("user_id", F.inline(F.array(
-                  F.struct(F.lit(0).alias("step"), F.coalesce("audience", F.lit("")).alias("audience"), "songs"),
-                  F.struct(F.lit(1).alias("step"), F.lit("").alias("audience"), "songs"))))
-              .select("user_id", "step", "audience", F.explode(F.sequence(F.lit(1).cast("long"), F.col("songs") + size)).alias("rank")))
-    fresh = (wanted.join(rankings, ["step", "audience", "rank"]).join(played.select("user_id", "song_id"), ["user_id", "song_id"], "left_anti")
-             .groupBy("user_id", "song_id").agg(F.min(F.struct("step", "rank")).alias("at")))
-    best = Window.partitionBy("user_id").orderBy("at")
-    return fresh.select("user_id", F.row_number().over(best).alias("place"), "song_id").where(F.col("place") <= size)
+    users = (played.groupBy("user_id", "artist").agg(F.sum("n").alias("n")).groupBy("user_id")
+             .agg(F.min(F.struct(-F.col("n"), F.col("artist").isNull(), "artist"))["artist"].alias("audience"))
+             .withColumn("user", F.monotonically_increasing_id()).checkpoint(eager=True))
+    played = played.join(users, "user_id").select("user", "audience", "song").checkpoint(eager=True)
+
+    listeners = (catalog.select("song", "song_id").join(played.groupBy("song").agg(F.count(F.lit(1)).alias("listeners")), "song", "left")
+                 .fillna(0, ["listeners"]))
+    near = (played.where("audience is not null").groupBy("audience", "song").agg(F.count(F.lit(1)).alias("near"))
+            .where(F.col("near") >= min_listeners).join(listeners, "song"))
+    # The ranking of everyone, -1, has one row per song of the catalog.
+    everyone = F.lit(-1).cast("long").alias("audience")
+    entries = (near.select("audience", "song", "song_id", "near", "listeners")
+               .unionAll(listeners.select(everyone, "song", "song_id", F.lit(0).cast("long"), "listeners")))
+    rankings = (ranked(entries, ["audience"], [F.desc("near"), F.desc("listeners"), "song_id"])
+                .select("audience", "rank", "song", "song_id").checkpoint(eager=True))
+
+    first = _unplayed(users, played, rankings, size).checkpoint(eager=True)
+    chosen = first.select("user", "user_id", "audience", F.posexplode("ranks").alias("at", "rank")).join(rankings, ["audience", "rank"])
+    # Where the audience has too few songs, the others come from the ranking of everyone.
+    short = first.where(F.size("ranks") < size).select("user", "user_id", F.size("ranks").alias("had"), everyone)
+    known = (played.select("user", "song").join(short.select("user"), "user", "left_semi")
+             .union(chosen.join(short.select("user"), "user", "left_semi").select("user", "song")).withColumn("audience", everyone))
+    rest = (_unplayed(short, known, rankings, size)
+            .select("user_id", "audience", "had", F.posexplode("ranks").alias("at", "rank")).withColumn("at", F.col("at") + F.col("had"))
+            .where(F.col("at") < size).join(rankings, ["audience", "rank"]))
+    return (chosen.select("user_id", "at", "song_id").union(rest.select("user_id", "at", "song_id"))
+            .select("user_id", (F.col("at") + 1).alias("place"), "song_id"))

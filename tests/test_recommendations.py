@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from tessera.operators import recommend
 from tessera.operators.recommend import ranked, recommend_songs
 from tessera.plans import music
 from tessera.sources.music import valid_actions
@@ -83,3 +84,14 @@ def test_later_plays_change_no_choice(spark, odd_dir, tmp_path):
     a, b = (music.song_recommendations(spark, d).select("user_id", "place", "song_id").collect() for d in (odd_dir, str(tmp_path)))
     assert sorted(a) == sorted(b)
     assert len(a) > 0
+
+
+def test_free_ranks_are_found_from_played_ones(spark):
+    """Users who played much get as few rows as others, and each free rank is right."""
+    rankings = spark.createDataFrame([(a, r, a * 100 + r) for a, n in ((1, 40), (2, 3)) for r in range(1, n + 1)],
+                                     "audience long, rank long, song long")
+    played = {1: (1, set(range(1, 40)) - {7, 20}), 2: (1, {2, 3, 5, 30}), 3: (2, {1}), 4: (2, set()), 5: (None, set()), 6: (2, {1, 2, 3})}
+    users = spark.createDataFrame([(u, a) for u, (a, _) in played.items()], "user long, audience long")
+    songs = spark.createDataFrame([(u, a, a * 100 + r) for u, (a, ranks) in played.items() for r in ranks], "user long, audience long, song long")
+    found = {r.user: r.ranks for r in recommend._unplayed(users, songs, rankings, 4).collect()}
+    assert found == {1: [7, 20, 40], 2: [1, 4, 6, 7], 3: [2, 3], 4: [1, 2, 3], 5: [], 6: []}
