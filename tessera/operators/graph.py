@@ -1,7 +1,8 @@
 """Graph algorithms on edge DataFrames (``src``, ``dst`` BIGINT).
 
 All of them are joins and aggregates: nothing collects a vertex's neighbourhood
-into one task except ``adjacency``, whose output is that list. Iterative
+into one task except ``adjacency``, whose output is that list, and ``triangle_count``,
+whose lists are short. Iterative
 algorithms checkpoint their state every few rounds into the session's
 checkpoint folder, which cuts the lineage and survives lost executors.
 Parallel edges are pre-aggregated into a multiplicity, so a repeated follow
@@ -201,8 +202,9 @@ def triangle_count(edges: DataFrame) -> DataFrame:
     """Triangles through each vertex of the simple undirected graph (zeros kept).
 
     Edges are oriented from the lower to the higher (degree, id), so every vertex
-    has at most about sqrt(2m) out-neighbours. Wedges u->v->w come from one join on
-    v and are closed by a join with the edge u->w; each triangle is found once.
+    has at most about sqrt(2m) out-neighbours. For each edge u->v, the out-neighbours
+    that both have close a triangle; each triangle is found once. They travel as one list
+    per edge, not as a row for every path u->v->w.
     """
     ensure_checkpoint_dir(edges.sparkSession)
     pairs = _undirected_pairs(edges)
@@ -216,15 +218,16 @@ def triangle_count(edges: DataFrame) -> DataFrame:
         F.when(a_first, F.col("a")).otherwise(F.col("b")).alias("u"),
         F.when(a_first, F.col("b")).otherwise(F.col("a")).alias("v"),
     ).checkpoint(eager=True)
-    first = oriented.select(F.col("u"), F.col("v").alias("mid"))
-    second = oriented.select(F.col("u").alias("mid"), F.col("v").alias("w"))
-    wedges = first.join(second, "mid")
-    closing = oriented.select(F.col("u"), F.col("v").alias("w"))
-    tri = wedges.join(closing, ["u", "w"])
-    members = (tri.select(F.col("u").alias("id"))
-               .union(tri.select(F.col("mid").alias("id")))
-               .union(tri.select(F.col("w").alias("id"))))
-    counts = members.groupBy("id").agg(F.count(F.lit(1)).alias("triangles"))
+    after = oriented.groupBy("u").agg(F.sort_array(F.collect_list("v")).alias("after")).checkpoint(eager=True)
+    # The larger neighbours of v go to each u before it as one row.
+    met = oriented.join(after.select(F.col("u").alias("v"), F.col("after").alias("after_v")), "v")
+    tri = (met.join(after.where(F.size("after") > 1), "u")
+           .select("u", "v", F.array_intersect("after", "after_v").alias("w")).where(F.size("w") > 0))
+    one = F.lit(1).cast("long")
+    members = tri.select(F.explode(F.concat(
+        F.array(F.struct(F.col("u").alias("id"), F.size("w").cast("long").alias("n")), F.struct(F.col("v").alias("id"), F.size("w").cast("long").alias("n"))),
+        F.transform("w", lambda w: F.struct(w.alias("id"), one.alias("n"))))).alias("m")).select("m.*")
+    counts = members.groupBy("id").agg(F.sum("n").alias("triangles"))
     vertices = deg.select(F.col("v").alias("id"))
     return (vertices.join(counts, "id", "left")
             .select("id", F.coalesce(F.col("triangles"), F.lit(0)).cast("long").alias("triangles")))

@@ -1,6 +1,7 @@
 """Graph algorithms: worked values on the sample follower graph, brute-force
 properties on generated graphs, and the jobs against DuckDB statements."""
 
+import itertools
 import random
 import time
 
@@ -227,3 +228,17 @@ def test_communities_beat_components(spark, odd_dir):
     assert both.count() == found.count() == found.select("id").distinct().count()
     assert both.groupBy("community").agg(F.count_distinct("component").alias("n")).where("n > 1").count() == 0
     assert found.groupBy("community").agg(F.min("id").alias("least")).where("least <> community").count() == 0
+
+
+def test_triangles_of_a_dense_graph_with_a_hub(spark):
+    draw = random.Random(5)
+    rows = [(draw.randrange(25), draw.randrange(25)) for _ in range(160)] + [(99, i) for i in range(25)] + [(200, 201), (300, 300)]
+    pairs = {frozenset(r) for r in rows if r[0] != r[1]}
+    ids = sorted(set().union(*pairs))
+    want = dict.fromkeys(ids, 0)
+    for three in itertools.combinations(ids, 3):
+        if all(frozenset(p) in pairs for p in itertools.combinations(three, 2)):
+            for i in three:
+                want[i] += 1
+    found = g.triangle_count(spark.createDataFrame(rows, "src long, dst long")).collect()
+    assert sorted((r.id, r.triangles) for r in found) == sorted(want.items())
