@@ -5,6 +5,8 @@ import re
 import zlib
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -241,6 +243,29 @@ def test_search_equals_scoring_every_document(make):
     assert sorted((r.query_id, r["rank"], r.doc_id) for r in got) == sorted(want)
 
 
+def test_search_of_a_shard_for_many_queries_at_once():
+    import random
+
+    pick = random.Random(5)
+    texts = [" ".join(pick.choices("abcdefghijklmnopqrstuvwxyz", k=4) + ["w" + chr(97 + pick.randrange(26)) * pick.randint(1, 9)]) for _ in range(700)]
+    texts += texts[:20]  # equal scores
+    rows = pa.RecordBatch.from_pydict({"shard": pa.array([0] * len(texts), pa.int32()), "doc_id": range(len(texts)), "text": texts})
+    counted = list(ranked_search._counted(iter([rows])))
+    index = next(ranked_search._index(iter(counted))).to_pylist()[0]
+    docs = [dict(zip(r["terms"], r["counts"], strict=True)) for b in counted for r in b.to_pylist()]
+    terms = np.array(sorted({t for d in docs for t in d} | {0}))  # 0 is in no document
+    weights = np.linspace(0.1, 20, len(terms))
+    weight = dict(zip(terms.tolist(), weights.tolist(), strict=True))
+    queries = [np.searchsorted(terms, list(docs[i]) + [0]) for i in range(0, 700, 20)]
+    shard = ranked_search.Shard(index, 5.0, terms, weights)
+    for i, (ids, scores) in zip(range(0, 700, 20), shard.best(queries, 10, np.zeros(len(queries))), strict=True):
+        every = [(-round(sum(weight[t] * d[t] * 2.2 / (d[t] + 1.2 * (0.25 + 0.75 * sum(d.values()) / 5)) for t in docs[i] if t in d), 9), j)
+                 for j, d in enumerate(docs)]
+        want = sorted(every)[:10]
+        assert ids.tolist() == [j for _, j in want]
+        assert scores == pytest.approx([-s for s, _ in want], abs=2e-9)
+
+
 def test_toxicity_on_held_out_documents(spark, make):
     import random
 
